@@ -24,6 +24,7 @@ from recordsmith.functions.rules import (
     UNDEFINED_MARKER,
 )
 from recordsmith.operators.tables import drop_exact_duplicates, map_columns, rename_columns
+from recordsmith.plans import sql_fragments as sql
 from recordsmith.session import default_location, use_utc
 from recordsmith.sinks.tables import read_table, replace_table
 from recordsmith.sources.documents import table_path
@@ -175,7 +176,7 @@ def quarantine_application_rows(spark: SparkSession, tables_dir: str,
     offending column names; the lines are written whole to a quarantine table."""
     lines = read_applicant_lines(spark, tables_dir)
     flagged = lines.withColumn("bad_columns", bad_columns(lines)).where(F.size("bad_columns") > 0)
-    location = quarantine or default_location(spark, "quarantine", "applications")
+    location = quarantine or default_location(spark, "quarantine", "applications", tables_dir)
     replace_table(flagged, location, skip_empty=False)
     stored = read_table(spark, location)
     return stored.select(*LINE_KEY, "bad_columns")
@@ -262,7 +263,124 @@ def load_applications(spark: SparkSession, tables_dir: str, target: str | None =
     """
     use_utc(spark)
     cleaned = clean_applications(dedupe_applicant_lines(spark, tables_dir))
-    location = target or default_location(spark, "warehouse", "applications")
+    location = target or default_location(spark, "warehouse", "applications", tables_dir)
     if replace_table(cleaned, location) is None:
         return cleaned
     return read_table(spark, location)
+
+
+# DuckDB reference SQL for the jobs above, over the exports registered as views.
+
+def _lines_sql(select: str) -> str:
+    return f"WITH {sql.applicant_lines_cte()} {select}"
+
+
+def _day_first_sql(x: str, as_text: bool) -> str:
+    pattern = "'^([0-9]{2})/([0-9]{2})/([0-9]{2,4})'"
+    day = f"TRY_CAST(regexp_extract({x}, {pattern}, 1) AS INTEGER)"
+    month = f"TRY_CAST(regexp_extract({x}, {pattern}, 2) AS INTEGER)"
+    year_text = f"regexp_extract({x}, {pattern}, 3)"
+    year_num = f"TRY_CAST({year_text} AS INTEGER)"
+    year = (f"(CASE WHEN length({year_text}) = 2 THEN (CASE WHEN {year_num} < 25 THEN 2000 + {year_num} "
+            f"ELSE 1900 + {year_num} END) ELSE {year_num} END)")
+    value = sql.real_date(year, month, day)
+    ok = f"(regexp_matches({x}, {pattern}) AND {year} <= {dates.LAST_VALID_YEAR} AND {value} IS NOT NULL)"
+    if as_text:
+        return f"(CASE WHEN {ok} THEN printf('%02d/%02d/%d', {day}, {month}, {year}) END)"
+    return f"(CASE WHEN {ok} AND {value} >= DATE '{dates.EARLIEST_DATE}' THEN {value} END)"
+
+
+def _zero_pad_sql(x: str, width: int = 8) -> str:
+    t = sql.strip(x)
+    digits = f"coalesce(nullif(ltrim(regexp_extract({t}, '^[+-]?([0-9]+)', 1), '0'), ''), '0')"
+
+    def pad(d: str, n: int) -> str:
+        return f"(CASE WHEN length({d}) < {n} THEN lpad({d}, {n}, '0') ELSE {d} END)"
+
+    negative = f"(starts_with({t}, '-') AND {digits} <> '0')"
+    return (f"(CASE WHEN regexp_matches({t}, '^[+-]?[0-9]+(\\.0*)?$') THEN (CASE WHEN {negative} "
+            f"THEN '-' || {pad(digits, width - 1)} ELSE {pad(digits, width)} END) END)")
+
+
+_HEADERS = ", ".join(APPLICANT_HEADERS)
+
+ALIGNED_APPLICANT_LINES_SQL = _lines_sql(f"SELECT {_HEADERS} FROM lines")
+
+DISTINCT_APPLICANT_LINES_SQL = _lines_sql(f"SELECT DISTINCT {_HEADERS} FROM lines")
+
+RENAMED_APPLICANT_LINES_SQL = _lines_sql(
+    "SELECT export, linha, " + ", ".join(f"{h} AS {_renamed(h)}" for h in APPLICANT_HEADERS) + " FROM lines")
+
+NULLIFIED_APPLICANT_LINES_SQL = _lines_sql(
+    "SELECT export, linha, " + ", ".join(f"{sql.present(h)} AS {h}" for h in APPLICANT_HEADERS) + " FROM lines")
+
+UPPER_CASE_ISSUERS_SQL = _lines_sql(
+    f"SELECT export, linha, upper({sql.present('orgao_expedidor')}) AS orgaoExpedidor FROM lines")
+
+_EMPLOYMENT_KEY = f"lower({sql.strip(sql.present('esta_empregado'))})"
+EMPLOYMENT_FLAGS_SQL = _lines_sql(
+    f"SELECT export, linha, CASE WHEN {_EMPLOYMENT_KEY} = 'sim' THEN 'Sim' "
+    f"WHEN {_EMPLOYMENT_KEY} = 'nao' THEN 'Nao' END AS estaEmpregado FROM lines")
+
+_COUNTRY_KEY = f"lower({sql.strip(sql.present('pais'))})"
+_COUNTRY = (f"(CASE WHEN regexp_matches({_COUNTRY_KEY}, '^[^{sql.WHITE[1:-1]}]+@[^{sql.WHITE[1:-1]}]+$') "
+            f"THEN {sql.quote(NOT_INFORMED_COUNTRY)} WHEN {_COUNTRY_KEY} IN ('brazil', 'brasilien') THEN 'brasil' "
+            f"ELSE {_COUNTRY_KEY} END)")
+COUNTRIES_SQL = _lines_sql(f"SELECT export, linha, {sql.sentence(_COUNTRY)} AS pais FROM lines")
+
+TITLE_CASED_ADDRESSES_SQL = _lines_sql(
+    "SELECT export, linha, "
+    + ", ".join(f"{sql.title(sql.present(h))} AS {_renamed(h)}" for h in APPLICANT_TITLE_CASE_COLUMNS)
+    + " FROM lines")
+
+PADDED_POSTCODES_SQL = _lines_sql(f"SELECT export, linha, {_zero_pad_sql(sql.present('cep'))} AS cep FROM lines")
+
+VALIDATED_DATE_TEXTS_SQL = _lines_sql(
+    "SELECT export, linha, "
+    + ", ".join(f"{_day_first_sql(sql.present(h), True)} AS {_renamed(h)}" for h in APPLICANT_DATE_COLUMNS)
+    + " FROM lines")
+
+CLEAN_DATES_SQL = _lines_sql(
+    "SELECT export, linha, "
+    + ", ".join(f"{_day_first_sql(sql.present(h), False)} AS {_renamed(h)}" for h in APPLICANT_DATE_COLUMNS)
+    + " FROM lines")
+
+_SIGNED = f"replace({sql.present('data_assinatura_distrato')}, ',', '')"
+TERMINATION_TIMES_SQL = _lines_sql(
+    f"SELECT export, linha, CASE WHEN regexp_matches({_SIGNED}, "
+    "'^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$') "
+    f"THEN try_strptime({_SIGNED}, '%d/%m/%Y %H:%M:%S') END AS dataAssinaturaDistrato FROM lines")
+
+
+def _quality_sql(label: str, table: str) -> str:
+    return (f"SELECT '{label}' AS export, column_name, count(*) AS lines, "
+            f"count(*) FILTER (WHERE {sql.missing('v')}) AS missing, "
+            f"count(*) FILTER (WHERE v = '{UNDEFINED_MARKER}') AS undefined_cells "
+            f"FROM {table} UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(* EXCLUDE (linha)))) "
+            "GROUP BY column_name")
+
+
+EXPORT_QUALITY_SQL = " UNION ALL ".join(_quality_sql(label, name) for label, name in EXPORTS)
+
+STAGE_FUNNEL_SQL = _lines_sql(
+    f"SELECT {sql.present('etapa')} AS etapa, {sql.title(sql.present('status_da_inscricao'))} AS statusInscricao, "
+    f"count(*) AS applications FROM (SELECT DISTINCT {_HEADERS} FROM lines) GROUP BY ALL")
+
+_NUMBER = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+_BOOLEAN = "('true', 'false', 't', 'f', 'yes', 'no', 'y', 'n', '1', '0')"
+
+
+def _bad_sql(h: str) -> str:
+    if h in APPLICANT_DOUBLE_COLUMNS:
+        test = f"NOT regexp_matches({h}, {_NUMBER})"
+    else:
+        test = f"lower(trim({h})) NOT IN {_BOOLEAN}"
+    return f"CASE WHEN NOT {sql.missing(h)} AND {test} THEN '{h}' END"
+
+
+_BAD = "list_filter([" + ", ".join(
+    _bad_sql(h) for h in APPLICANT_HEADERS if h in APPLICANT_DOUBLE_COLUMNS + APPLICANT_BOOLEAN_COLUMNS
+) + "], lambda x: x IS NOT NULL)"
+QUARANTINED_LINES_SQL = _lines_sql(
+    f"SELECT export, linha, bad_columns FROM (SELECT export, linha, {_BAD} AS bad_columns FROM lines) "
+    "WHERE len(bad_columns) > 0")

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from recordsmith.functions import dates, values
 from recordsmith.plans import education, grades
+from recordsmith.plans import sql_fragments as sql
 from recordsmith.plans.education import latest_documents
 from recordsmith.session import use_utc
 from recordsmith.sources.documents import (
@@ -158,3 +159,59 @@ def students_per_bootcamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     students = document_fields(_latest(spark, tables_dir, "student_docs", "IdEstudante"),
                                ["IdBootcamp"], keep=())
     return students.groupBy("IdBootcamp").agg(F.count(F.lit(1)).alias("students"))
+
+
+# DuckDB reference SQL for the jobs above, over the collections registered as views.
+
+def _field(name: str, doc: str = "doc") -> str:
+    return sql.json_text(doc, name)
+
+
+_ALL_DOCUMENTS = " UNION ALL ".join(f"SELECT '{c}' AS collection, _id, doc FROM {c}" for c in COLLECTIONS)
+_KEY_PATH = "'$.\"' || k || '\"'"
+
+FIELD_COVERAGE_SQL = (
+    f"SELECT collection, k AS field, {sql.json_kind_name(f'json_type(doc, {_KEY_PATH})')} AS json_type, "
+    f"count(*) AS documents FROM (SELECT collection, doc, unnest(json_keys(doc)) AS k FROM ({_ALL_DOCUMENTS})) "
+    "GROUP BY ALL")
+
+_ENTRY = (f"k || chr(1) || {sql.json_kind_name(f'json_type(doc, {_KEY_PATH})')} || chr(1) || "
+          f"coalesce(json_extract_string(doc, {_KEY_PATH}), chr(2))")
+DOCUMENT_COPIES_SQL = (
+    "SELECT collection, min(_id) AS first_id, count(*) AS copies FROM "
+    f"(SELECT collection, _id, array_to_string(list_sort(list_transform(json_keys(doc), lambda k: {_ENTRY})), "
+    f"chr(3)) AS content FROM ({_ALL_DOCUMENTS})) GROUP BY collection, content")
+
+DOCUMENT_DATES_SQL = " UNION ALL ".join(
+    f"SELECT collection, _id, field, raw, parsed, strftime(parsed, '%Y-%m-%d %H:%M:%S') AS iso_text FROM "
+    f"(SELECT '{c}' AS collection, _id, '{f}' AS field, {_field(f)} AS raw, "
+    f"{sql.lenient_timestamp(_field(f))} AS parsed FROM {c} WHERE {sql.json_kind('doc', f)} = 'VARCHAR')"
+    for c, f in DATE_FIELDS)
+
+_WANTED = " UNION ".join(
+    f"SELECT {_field('IdEstudante')} AS IdEstudante, '{r}' AS ref, {_field(r)} AS ref_value FROM student_docs"
+    for r, _ in REFERENCES)
+_CARRIED = " UNION ALL ".join(f"SELECT '{r}' AS ref, {_field(r)} AS v FROM {c}" for r, c in REFERENCES)
+ORPHAN_REFERENCES_SQL = (
+    f"SELECT IdEstudante, ref, ref_value FROM ({_WANTED}) w WHERE ref_value IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM ({_CARRIED}) c WHERE c.ref = w.ref AND c.v = w.ref_value)")
+
+STAR_VIEW_SQL = (
+    "WITH s AS (SELECT " + ", ".join(f"{_field(n)} AS {n}" for n in
+                                     ["IdEstudante", "nome", "IdBootcamp", "IdNotas", "IdFormacao"])
+    + f" FROM {sql.latest('student_docs', 'IdEstudante')}), "
+    f"b AS (SELECT {_field('IdBootcamp')} AS b_id, {_field('bootcampNome')} AS bootcampNome "
+    f"FROM {sql.latest('bootcamp_docs', 'IdBootcamp')}), "
+    f"g AS (SELECT {_field('IdNotas')} AS g_id, {sql.grade(_field('nota'), sql.json_kind('doc', 'nota'))} AS nota, "
+    f"{_field('disciplina')} AS disciplina FROM {sql.latest('grade_docs', 'IdNotas')}), "
+    f"e AS (SELECT {_field('IdFormacao')} AS e_id, "
+    f"{sql.clean_label(sql.null_token(_field('curso')))} AS curso, "
+    f"{sql.clean_label(sql.null_token(_field('instituicao')))} AS instituicao "
+    f"FROM {sql.latest('education_docs', 'IdFormacao')}) "
+    "SELECT s.IdEstudante, s.nome, s.IdBootcamp, b.bootcampNome, s.IdNotas, g.nota, g.disciplina, "
+    "s.IdFormacao, e.curso, e.instituicao FROM s LEFT JOIN b ON s.IdBootcamp = b.b_id "
+    "LEFT JOIN g ON s.IdNotas = g.g_id LEFT JOIN e ON s.IdFormacao = e.e_id")
+
+STUDENTS_PER_BOOTCAMP_SQL = (
+    f"SELECT {_field('IdBootcamp')} AS IdBootcamp, count(*) AS students "
+    f"FROM {sql.latest('student_docs', 'IdEstudante')} GROUP BY 1")

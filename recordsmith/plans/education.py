@@ -19,6 +19,7 @@ from recordsmith.functions.rules import (
     field_names,
 )
 from recordsmith.operators.latest import latest_by_key
+from recordsmith.plans import sql_fragments as sql
 from recordsmith.session import default_location, use_utc
 from recordsmith.sinks.tables import (
     append_jdbc,
@@ -115,7 +116,7 @@ def load_education(spark: SparkSession, tables_dir: str, target: str | None = No
     nothing and keeps the previous table."""
     use_utc(spark)
     rows = warehouse_rows(read_collection(spark, tables_dir, COLLECTION))
-    location = target or default_location(spark, "warehouse", "education")
+    location = target or default_location(spark, "warehouse", "education", tables_dir)
     if replace_table(rows, location) is None:
         return rows
     return read_table(spark, location)
@@ -142,11 +143,11 @@ def load_education_relational(spark: SparkSession, tables_dir: str, export: str
     if rows.isEmpty():
         rows.unpersist()
         return rows
-    export_csv(_export_columns(rows), export or default_location(spark, "exports", "education"))
+    export_csv(_export_columns(rows), export or default_location(spark, "exports", "education", tables_dir))
     if jdbc_url:
         append_jdbc(rows, jdbc_url, jdbc_table, jdbc_properties)
     else:
-        append_table(rows, relational or default_location(spark, "relational", "formacao"))
+        append_table(rows, relational or default_location(spark, "relational", "formacao", tables_dir))
     return rows
 
 
@@ -154,7 +155,7 @@ def export_education_csv(spark: SparkSession, tables_dir: str, export: str | Non
     """Publish the relational education rows as a CSV folder with header (dates as
     `yyyy-MM-dd`) and return the export as read back, every column text."""
     rows = _export_columns(relational_rows(read_collection(spark, tables_dir, COLLECTION)))
-    location = export or default_location(spark, "exports", "education")
+    location = export or default_location(spark, "exports", "education", tables_dir)
     if export_csv(rows, location) is None:
         return rows
     return read_csv_export(spark, location, rows.columns)
@@ -172,7 +173,7 @@ def merge_education_latest(spark: SparkSession, tables_dir: str, target: str | N
     use_utc(spark)
     docs = read_collection(spark, tables_dir, COLLECTION)
     rows = warehouse_rows(latest_documents(docs, "IdFormacao"))
-    location = target or default_location(spark, "warehouse", "education_latest")
+    location = target or default_location(spark, "warehouse", "education_latest", tables_dir)
     merge_table(rows, location, ["IdFormacao"])
     return read_table(spark, location)
 
@@ -198,3 +199,65 @@ def education_date_disagreements(spark: SparkSession, tables_dir: str) -> DataFr
 
 EDUCATION_TABLE_COLUMNS = FIELDS
 EDUCATION_RELATIONAL_COLUMNS = field_names(EDUCATION_RELATIONAL_SCHEMA)
+
+
+# DuckDB reference SQL for the jobs above, over the collection registered as a view.
+
+def _field(name: str) -> str:
+    return sql.json_text("doc", name)
+
+
+def _text_only(name: str) -> str:
+    return f"(CASE WHEN {sql.json_kind('doc', name)} <> 'ARRAY' THEN {_field(name)} END)"
+
+
+def _label_sql(fn) -> str:
+    return "SELECT _id, " + ", ".join(f"{fn(n)} AS {n}" for n in EDUCATION_LABELS) + " FROM education_docs"
+
+
+CLEAN_LABELS_SQL = _label_sql(lambda n: sql.clean_label(_text_only(n)))
+REPAIRED_LABELS_SQL = _label_sql(lambda n: sql.mojibake(_text_only(n)))
+NULL_TOKEN_LABELS_SQL = _label_sql(lambda n: sql.null_token(_field(n)))
+REPAIRED_COURSE_LISTS_SQL = (f"SELECT _id, {sql.mojibake(_field('curso'))} AS curso FROM education_docs "
+                             f"WHERE {sql.json_kind('doc', 'curso')} = 'ARRAY'")
+
+
+def _warehouse_columns() -> str:
+    cols = []
+    for n in FIELDS:
+        if n in EDUCATION_LABELS:
+            c = sql.clean_label(sql.null_token(_field(n)))
+        elif n in DATE_FIELDS:
+            c = sql.lenient_timestamp(_field(n))
+        else:
+            c = _field(n)
+        cols.append(f"{c} AS {n}")
+    return ", ".join(cols)
+
+
+def _relational_columns(dates_as_text: bool) -> str:
+    cols = []
+    for n in FIELDS:
+        if n in EDUCATION_LABELS:
+            c = sql.clean_label(_text_only(n))
+        elif n in DATE_FIELDS:
+            c = sql.day_first_date(_field(n))
+            if dates_as_text:
+                c = f"strftime({c}, '%Y-%m-%d')"
+        else:
+            c = _field(n)
+        cols.append(f"{c} AS {n}")
+    return ", ".join(cols)
+
+
+LOADED_EDUCATION_SQL = f"SELECT {_warehouse_columns()} FROM education_docs"
+LATEST_EDUCATION_SQL = f"SELECT {_warehouse_columns()} FROM {sql.latest('education_docs', 'IdFormacao')}"
+RELATIONAL_EDUCATION_SQL = f"SELECT {_relational_columns(False)} FROM education_docs"
+EXPORTED_EDUCATION_SQL = f"SELECT {_relational_columns(True)} FROM education_docs"
+
+DATE_READING_DISAGREEMENTS_SQL = " UNION ALL ".join(
+    f"SELECT * FROM (SELECT _id, '{n}' AS field, {_field(n)} AS raw, "
+    f"CAST({sql.lenient_timestamp(_field(n))} AS DATE) AS lenient_date, "
+    f"{sql.day_first_date(_field(n))} AS dayfirst_date FROM education_docs "
+    f"WHERE {sql.json_kind('doc', n)} = 'VARCHAR') WHERE lenient_date IS DISTINCT FROM dayfirst_date"
+    for n in DATE_FIELDS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from recordsmith.functions import dates, text, values
 from recordsmith.functions.rules import GRADE_SCHEMA, field_names
+from recordsmith.plans import sql_fragments as sql
 from recordsmith.plans.education import latest_documents
 from recordsmith.session import default_location, use_utc
 from recordsmith.sinks.tables import read_table, replace_table
@@ -46,7 +47,7 @@ def load_grades(spark: SparkSession, tables_dir: str, target: str | None = None)
     nothing and keeps the previous table."""
     use_utc(spark)
     rows = warehouse_rows(read_collection(spark, tables_dir, COLLECTION))
-    location = target or default_location(spark, "warehouse", "grades")
+    location = target or default_location(spark, "warehouse", "grades", tables_dir)
     if replace_table(rows, location) is None:
         return rows
     return read_table(spark, location)
@@ -68,7 +69,7 @@ def conform_grade_types(spark: SparkSession, tables_dir: str, quarantine: str |
                      F.when(present("dataInscricao") & stamp.isNull(), F.lit("dataInscricao")))
     checked = f.select("_id", "doc", F.filter(checks, lambda x: x.isNotNull()).alias("bad_fields"))
     replace_table(checked.where(F.size("bad_fields") > 0),
-                  quarantine or default_location(spark, "quarantine", "grades"), skip_empty=False)
+                  quarantine or default_location(spark, "quarantine", "grades", tables_dir), skip_empty=False)
     return checked.select("_id", "bad_fields")
 
 
@@ -98,3 +99,43 @@ def approx_median_grade_by_discipline(spark: SparkSession, tables_dir: str,
     sheets = latest_grade_sheets(spark, tables_dir).where(F.col("nota").isNotNull())
     return sheets.groupBy("disciplina").agg(
         F.percentile_approx("nota", 0.5, accuracy).alias("median_nota"))
+
+
+# DuckDB reference SQL for the jobs above, over the collections registered as views.
+
+def _field(name: str) -> str:
+    return sql.json_text("doc", name)
+
+
+_GRADE = sql.grade(_field("nota"), sql.json_kind("doc", "nota"))
+
+
+def _grade_columns() -> str:
+    cols = []
+    for n in FIELDS:
+        c = _field(n)
+        if n == "nota":
+            c = _GRADE
+        elif n == "dataInscricao":
+            c = sql.lenient_timestamp(c)
+        cols.append(f"{c} AS {n}")
+    return ", ".join(cols)
+
+
+LOADED_GRADES_SQL = f"SELECT {_grade_columns()} FROM grade_docs"
+
+
+def _bad(n: str, converted: str) -> str:
+    return f"CASE WHEN {_field(n)} IS NOT NULL AND {_field(n)} <> '' AND {converted} IS NULL THEN '{n}' END"
+
+
+GRADE_TYPE_PROBLEMS_SQL = (
+    f"SELECT _id, list_filter([{_bad('nota', _GRADE)}, "
+    f"{_bad('dataInscricao', sql.lenient_timestamp(_field('dataInscricao')))}], lambda x: x IS NOT NULL) "
+    "AS bad_fields FROM grade_docs")
+
+DISCIPLINE_GRADE_SUMMARY_SQL = (
+    f"SELECT disciplina, count(*) AS grades, count(nota) AS valid_grades, avg(nota) AS mean_nota FROM "
+    f"(SELECT {sql.mojibake(_field('disciplina'))} AS disciplina, "
+    f"CASE WHEN {_GRADE} BETWEEN {GRADE_MIN} AND {GRADE_MAX} THEN {_GRADE} END AS nota "
+    f"FROM {sql.latest('grade_docs', 'IdNotas')}) GROUP BY disciplina")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recordsmith.functions import text, values
 from recordsmith.operators.components import connected_components
 from recordsmith.operators.similarity import similar_item_pairs
+from recordsmith.plans import sql_fragments as sql
 from recordsmith.sources.exports import read_applicant_lines
 
 # Near-duplicate names: Jaccard index of character 3-gram sets at or above 0.8.
@@ -73,3 +74,11 @@ def approx_distinct_applicants_by_uf(spark: SparkSession, tables_dir: str, rsd:
     state = F.upper(text.strip_space(values.nullify(F.col("uf"))))
     people = lines.select(state.alias("uf"), tax_id(F.col("cpf2")).alias("cpf")).where(F.col("cpf").isNotNull())
     return people.groupBy("uf").agg(F.approx_count_distinct("cpf", rsd).cast("double").alias("approx_applicants"))
+
+
+# DuckDB reference SQL: the exact distinct count the estimate approximates.
+_CPF = f"regexp_replace({sql.present('cpf2')}, '[^0-9]', '', 'g')"
+DISTINCT_APPLICANTS_BY_UF_SQL = (
+    f"WITH {sql.applicant_lines_cte()} SELECT upper({sql.strip(sql.present('uf'))}) AS uf, "
+    f"CAST(count(DISTINCT {_CPF}) AS DOUBLE) AS approx_applicants FROM lines "
+    f"WHERE regexp_matches({_CPF}, '^[0-9]{{11}}$') GROUP BY 1")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from recordsmith.functions import dates, text, values
 from recordsmith.functions.rules import STUDENT_SCHEMA, field_names, field_types
+from recordsmith.plans import sql_fragments as sql
 from recordsmith.plans.education import latest_documents
 from recordsmith.session import default_location, use_utc
 from recordsmith.sinks.tables import merge_table, read_table, replace_table
@@ -61,7 +62,7 @@ def conform_student_types(spark: SparkSession, tables_dir: str, quarantine: str
     checked = document_fields(docs, typed, keep=("_id", "doc")).select(
         "_id", "doc", bad_fields(typed).alias("bad_fields"))
     replace_table(checked.where(F.size("bad_fields") > 0),
-                  quarantine or default_location(spark, "quarantine", "students"), skip_empty=False)
+                  quarantine or default_location(spark, "quarantine", "students", tables_dir), skip_empty=False)
     return checked.select("_id", "bad_fields")
 
 
@@ -85,7 +86,7 @@ def load_students(spark: SparkSession, tables_dir: str, target: str | None = Non
     nothing and keeps the previous table."""
     use_utc(spark)
     rows = warehouse_rows(read_collection(spark, tables_dir, COLLECTION))
-    location = target or default_location(spark, "warehouse", "students")
+    location = target or default_location(spark, "warehouse", "students", tables_dir)
     if replace_table(rows, location) is None:
         return rows
     return read_table(spark, location)
@@ -97,7 +98,7 @@ def merge_students_latest(spark: SparkSession, tables_dir: str, target: str | No
     use_utc(spark)
     docs = read_collection(spark, tables_dir, COLLECTION)
     rows = warehouse_rows(latest_documents(docs, "IdEstudante"))
-    location = target or default_location(spark, "warehouse", "students_latest")
+    location = target or default_location(spark, "warehouse", "students_latest", tables_dir)
     merge_table(rows, location, ["IdEstudante"])
     return read_table(spark, location)
 
@@ -127,3 +128,54 @@ def duplicate_students_by_cpf(spark: SparkSession, tables_dir: str) -> DataFrame
     grouped = pairs.groupBy("cpf").agg(F.count(F.lit(1)).alias("students"),
                                        F.array_sort(F.collect_list("IdEstudante")).alias("student_ids"))
     return grouped.where(F.col("students") >= 2)
+
+
+# DuckDB reference SQL for the jobs above, over the collections registered as views.
+
+def _field(name: str) -> str:
+    return sql.json_text("doc", name)
+
+
+PARSED_STUDENTS_SQL = "SELECT _id, " + ", ".join(f"{_field(n)} AS {n}" for n in FIELDS) + " FROM student_docs"
+
+STRIPPED_TAX_IDS_SQL = "SELECT _id, " + ", ".join(
+    f"CASE WHEN {sql.json_kind('doc', n)} = 'VARCHAR' THEN replace(replace({_field(n)}, '.', ''), '-', '') "
+    f"ELSE {_field(n)} END AS {n}" for n in TAX_ID_FIELDS) + " FROM student_docs"
+
+
+def _student_columns() -> str:
+    cols = []
+    for n in FIELDS:
+        c = _field(n)
+        if n in TAX_ID_FIELDS:
+            c = f"replace(replace({c}, '.', ''), '-', '')"
+        elif n == "filhos":
+            c = sql.whole_number(c)
+        elif n == "dataNascimento":
+            c = sql.lenient_timestamp(c)
+        cols.append(f"{c} AS {n}")
+    return ", ".join(cols)
+
+
+LOADED_STUDENTS_SQL = f"SELECT {_student_columns()} FROM student_docs"
+
+LATEST_STUDENTS_SQL = f"SELECT {_student_columns()} FROM {sql.latest('student_docs', 'IdEstudante')}"
+
+
+def _bad(n: str, converted: str) -> str:
+    return f"CASE WHEN {_field(n)} IS NOT NULL AND {_field(n)} <> '' AND {converted} IS NULL THEN '{n}' END"
+
+
+STUDENT_TYPE_PROBLEMS_SQL = (
+    "SELECT _id, list_filter([" + _bad("filhos", sql.whole_number(_field("filhos"))) + ", "
+    + _bad("dataNascimento", sql.lenient_timestamp(_field("dataNascimento")))
+    + "], lambda x: x IS NOT NULL) AS bad_fields FROM student_docs")
+
+_CPF_KIND = sql.json_kind("doc", "cpf")
+_CPF = (f"(CASE WHEN {_CPF_KIND} = 'VARCHAR' THEN regexp_replace({_field('cpf')}, '[^0-9]', '', 'g') "
+        f"WHEN {sql.json_kind_name(_CPF_KIND)} = 'number' THEN (CASE WHEN regexp_matches({_field('cpf')}, '^[0-9]+$') "
+        f"AND length({_field('cpf')}) < 11 THEN lpad({_field('cpf')}, 11, '0') ELSE {_field('cpf')} END) END)")
+SHARED_TAX_IDS_SQL = (
+    f"SELECT cpf, count(DISTINCT id) AS students, list(DISTINCT id ORDER BY id) AS student_ids FROM "
+    f"(SELECT {_CPF} AS cpf, {_field('IdEstudante')} AS id FROM student_docs) "
+    "WHERE regexp_matches(cpf, '^[0-9]{11}$') AND id IS NOT NULL GROUP BY cpf HAVING count(DISTINCT id) >= 2")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -57,6 +58,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(os.path.join(storage_root(spark), "checkpoints"))
 
 
-def default_location(spark: SparkSession, kind: str, name: str) -> str:
-    """`<storage root>/<kind>/<name>`, e.g. the warehouse table `warehouse/bootcamp`."""
+def default_location(spark: SparkSession, kind: str, name: str, source: str | None = None) -> str:
+    """`<storage root>/<kind>/<name>`, e.g. the warehouse table `warehouse/bootcamps`.
+
+    With `source`, the folder name also carries a digest of the source location, so
+    jobs run over different inputs never write into (or merge into) one another's
+    tables, while reruns over the same input find their previous output.
+    """
+    if source is not None:
+        digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+        name = f"{name}-{digest}"
     return os.path.join(storage_root(spark), kind, name)

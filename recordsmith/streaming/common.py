@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
@@ -30,8 +27,7 @@ def stream_location(spark: SparkSession, job: str, source: str) -> str:
     rerun over the same source resumes where the previous run stopped."""
     from recordsmith.session import default_location
 
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return default_location(spark, "streams", f"{job}-{digest}")
+    return default_location(spark, "streams", job, source)
 
 
 def prefer_rocksdb_state(spark: SparkSession) -> None:

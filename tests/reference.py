@@ -1,0 +1,54 @@
+"""Compare a job's rows with its DuckDB reference SQL over the same Parquet tables."""
+
+import datetime as dt
+import glob
+import math
+import os
+
+import duckdb
+
+
+def duckdb_rows(folder, sql):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return ("f", None if math.isnan(v) else round(v, 9))
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return ("t", v.isoformat())
+    if isinstance(v, dt.date):
+        return ("d", v.isoformat())
+    if isinstance(v, (list, tuple)):
+        return ("l", tuple(_norm(x) for x in v))
+    if v is None:
+        return ("n", "")
+    if isinstance(v, bool):
+        return ("b", v)
+    if isinstance(v, int):
+        return ("i", v)
+    return ("s", v)
+
+
+def normalized(rows):
+    return sorted(tuple(_norm(x) for x in r) for r in rows)
+
+
+def assert_same_rows(spark_df, folder, sql):
+    names, expected = duckdb_rows(folder, sql)
+    assert [n.lower() for n in spark_df.columns] == [n.lower() for n in names], (spark_df.columns, names)
+    got = normalized(tuple(r) for r in spark_df.collect())
+    want = normalized(expected)
+    if got != want:
+        missing = [r for r in want if r not in got][:5]
+        extra = [r for r in got if r not in want][:5]
+        raise AssertionError(f"{len(got)} rows vs {len(want)} expected; missing {missing}; extra {extra}")
