@@ -112,3 +112,9 @@ def stream_daily_document_counts(spark: SparkSession, tables_dir: str, target: s
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(query)
     return read_table(spark, target)
+
+
+# DuckDB reference SQL: what the daily counts hold once every document has arrived.
+DAILY_DOCUMENT_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS collection, CAST(epoch_ms(1000 * ('0x' || substr(_id, 1, 8))::BIGINT) AS DATE) "
+    f"AS insert_day, count(*) AS documents FROM {c} GROUP BY 2" for c in COLLECTIONS)
