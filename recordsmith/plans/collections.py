@@ -58,12 +58,14 @@ def content_key(doc: str = "doc"):
 
     Each field becomes (name, JSON type, value text); the sorted list is hashed with
     SHA-256. Values keep their JSON text, so `1` and `1.0` differ, as do `"1"` and
-    `1`, and a null field differs from an absent one.
+    `1`, and a null field differs from an absent one. The document is parsed twice
+    (text values and typed values) and the two entry lists, which share the
+    document's key order, are zipped, so no parse is repeated per field.
     """
-    text_map = F.from_json(F.col(doc), _TEXT_MAP)
-    variant_map = F.from_json(F.col(doc), _VARIANT_MAP)
-    fields = F.transform(F.map_keys(text_map), lambda k: F.struct(
-        k.alias("k"), json_type(variant_map[k]).alias("t"), text_map[k].alias("v")))
+    texts = F.map_entries(F.from_json(F.col(doc), _TEXT_MAP))
+    typed = F.map_entries(F.from_json(F.col(doc), _VARIANT_MAP))
+    fields = F.transform(F.arrays_zip(texts.alias("t"), typed.alias("v")), lambda e: F.struct(
+        e["t"]["key"].alias("k"), json_type(e["v"]["value"]).alias("t"), e["t"]["value"].alias("v")))
     return F.sha2(F.to_json(F.array_sort(fields)), 256)
 
 
