@@ -82,12 +82,15 @@ def document_fields(df: DataFrame, fields: Sequence[str], typed: Iterable[str] =
     typed = list(typed)
     text_schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
     parsed = [F.col(k) for k in keep] + [F.from_json(F.col(doc), text_schema).alias("__fields")]
-    cols = [F.col(k) for k in keep] + [F.col("__fields")[f].alias(f) for f in fields]
+    cols = [F.col(k).alias(k) for k in keep] + [F.col("__fields")[f].alias(f) for f in fields]
     if typed:
         variant_schema = T.StructType([T.StructField(f, T.VariantType()) for f in typed])
         parsed.append(F.from_json(F.col(doc), variant_schema).alias("__types"))
         cols += [json_type(F.col("__types")[f]).alias(json_type_column(f)) for f in typed]
-    return df.select(*parsed).select(*cols)
+    # The fields leave through a one-row generator: Catalyst never pushes a filter on
+    # generated columns below the generator, so a later filter on a field cannot
+    # re-run the JSON parse; each document is parsed once.
+    return df.select(*parsed).select(F.inline(F.array(F.struct(*cols))))
 
 
 def json_field(doc: Column | str, field: str) -> Column:
