@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from recordsmith.functions import text, values
 from recordsmith.functions.rules import NOT_INFORMED
 from recordsmith.plans.applications import with_clean_course
+from recordsmith.session import ensure_checkpoint_dir
 from recordsmith.sources.exports import read_applicant_lines
 
 COURSE = "cursoFormacao"
@@ -82,7 +83,10 @@ def course_area_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every applicant line with its course, its given area, the area the model
     predicts from the course name, and the area to use: the given one, else the
     predicted one. Lines without a course name get no prediction."""
-    courses = applicant_courses(spark, tables_dir).cache()
+    ensure_checkpoint_dir(spark)
+    # Training reads the labelled lines several times; checkpointing computes the
+    # course cleaning once and keeps the lineage short.
+    courses = applicant_courses(spark, tables_dir).checkpoint()
     known = courses.where(F.col(AREA).isNotNull() & (F.col(COURSE) != NOT_INFORMED))
     model = fit_course_area_model(known)
     scored = predict_area(model, courses.where(F.col(COURSE) != NOT_INFORMED))

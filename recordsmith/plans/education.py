@@ -20,7 +20,7 @@ from recordsmith.functions.rules import (
 )
 from recordsmith.operators.latest import latest_by_key
 from recordsmith.plans import sql_fragments as sql
-from recordsmith.session import default_location, use_utc
+from recordsmith.session import default_location, ensure_checkpoint_dir, use_utc
 from recordsmith.sinks.tables import (
     append_jdbc,
     append_table,
@@ -136,13 +136,16 @@ def load_education_relational(spark: SparkSession, tables_dir: str, export: str
 
     Appends are not idempotent: each run adds all rows again. With `jdbc_url` the rows
     go to a database table over JDBC; otherwise to a Parquet table folder. Both writes
-    are skipped when the collection is empty. The cleaned rows are cached for the two
-    writes and returned.
+    are skipped when the collection is empty. The cleaned rows are checkpointed once for
+    the two writes and returned.
     """
-    rows = relational_rows(read_collection(spark, tables_dir, COLLECTION)).persist()
+    ensure_checkpoint_dir(spark)
+    rows = relational_rows(read_collection(spark, tables_dir, COLLECTION))
     if rows.isEmpty():
-        rows.unpersist()
         return rows
+    # Computed once into the shared checkpoint folder and reused by both writes and the
+    # result; a lost executor does not force the cleaning to run again.
+    rows = rows.checkpoint()
     export_csv(_export_columns(rows), export or default_location(spark, "exports", "education", tables_dir))
     if jdbc_url:
         append_jdbc(rows, jdbc_url, jdbc_table, jdbc_properties)

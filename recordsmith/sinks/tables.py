@@ -94,6 +94,18 @@ def replace_table(df: DataFrame, path: str, skip_empty: bool = True, fmt: str =
     return os.path.join(path, version)
 
 
+def load_if_nonempty(df: DataFrame, load, *args, **kwargs) -> bool:
+    """Run `load(df, *args, **kwargs)` only when `df` has rows; return whether it ran.
+
+    An empty source then never replaces, appends to or exports over existing data.
+    The emptiness check reads at most one row.
+    """
+    if df.isEmpty():
+        return False
+    load(df, *args, **kwargs)
+    return True
+
+
 def replace_catalog_table(df: DataFrame, name: str) -> None:
     """Replace a catalog table in one transaction, for catalogs with atomic
     create-or-replace (table formats such as Delta or Iceberg)."""

@@ -7,6 +7,8 @@ their export label and `linha`.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +44,27 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructTy
     return reader.csv(paths if isinstance(paths, str) else list(paths))
 
 
+def snake_case_header(header: str) -> str:
+    """`Está empregado?` -> `esta_empregado`: accents removed, lower case, runs of
+    other characters as one underscore."""
+    plain = unicodedata.normalize("NFKD", header).encode("ascii", "ignore").decode("ascii")
+    return re.sub(r"[^a-z0-9]+", "_", plain.lower()).strip("_")
+
+
+def read_export_csv(spark: SparkSession, path: str, rename: dict[str, str] | None = None,
+                    multi_line: bool = True) -> DataFrame:
+    """One applicant export as written by the selection system: a CSV with a header,
+    whose first column is a row number whatever its header says. The first column
+    becomes `linha`; the other headers become snake case, then pass through `rename`
+    (for exports whose headers differ from the declared ones). Every value is text."""
+    frame = read_csv(spark, path, multi_line=multi_line)
+    names = [ROW_NUMBER] + [snake_case_header(c) for c in frame.columns[1:]]
+    frame = frame.toDF(*names)
+    if rename:
+        frame = frame.withColumnsRenamed({k: v for k, v in rename.items() if k in frame.columns})
+    return frame
+
+
 def align_exports(frames: Sequence[tuple[str, DataFrame]], headers: Sequence[str] = APPLICANT_HEADERS,
                   keep_row_number: bool = True) -> DataFrame:
     """Stack exports by header name into the declared column order.

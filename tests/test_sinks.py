@@ -55,3 +55,11 @@ def test_csv_export_round_trip(spark, scratch_dir):
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
     sinks.export_csv(df.where("c1 = 'x'"), path)
     assert [tuple(r) for r in sinks.read_csv_export(spark, path, df.columns).collect()] == [rows[1]]
+
+
+def test_load_if_nonempty(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "guarded")
+    empty = spark.createDataFrame([], "id int")
+    assert sinks.load_if_nonempty(empty, sinks.append_table, path) is False
+    assert sinks.load_if_nonempty(spark.createDataFrame([(1,)], "id int"), sinks.append_table, path) is True
+    assert spark.read.parquet(path).count() == 1
