@@ -16,8 +16,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     (columns `node`, `key`), so two nodes are connected when they share a key, and
     connections chain. Each round is two aggregations over the node-key edges: every
     key takes the smallest label of its nodes, then every node the smallest label of
-    its keys. A label moves one node-key-node hop per round, so the loop ends after
-    about as many rounds as the longest shortest path in a component. Each round's
+    its keys, and then the label of the node its label names (pointer jumping), so a
+    label crosses a long chain in far fewer rounds than the chain has links. Each round's
     labels are checkpointed to the shared checkpoint folder, which keeps the lineage
     short and lets a lost executor recompute from the last round only.
 
@@ -34,9 +34,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     for _ in range(max_rounds):
         key_label = links.join(labels, "n").groupBy("k").agg(F.min("c").alias("kc"))
         node_label = links.join(key_label, "k").groupBy("n").agg(F.min("kc").alias("nc"))
-        updated = (labels.join(node_label, "n", "left")
-                   .select("n", F.least("c", F.coalesce("nc", "c")).alias("c"),
-                           (F.coalesce(F.col("nc") < F.col("c"), F.lit(False))).alias("moved"))
+        spread = labels.join(node_label, "n", "left").select(
+            "n", "c", F.least("c", F.coalesce("nc", "c")).alias("s"))
+        # Pointer jumping: a node also takes the label of the node it now points to, so
+        # on long chains a label travels much further than one hop per round.
+        target = spread.select(F.col("n").alias("t"), F.col("s").alias("ts"))
+        updated = (spread.join(target, spread["s"] == target["t"], "left")
+                   .select("n", F.least("s", F.coalesce("ts", "s")).alias("next"), "c")
+                   .select("n", F.col("next").alias("c"), (F.col("next") < F.col("c")).alias("moved"))
                    .checkpoint())
         moved = updated.where("moved").limit(1).count()
         labels = updated.select("n", "c")
