@@ -5,7 +5,7 @@ import os
 import pytest
 from reference import assert_same_rows, duckdb_rows
 
-from recordsmith.plans import bootcamps, collections, education, grades, identity, students
+from recordsmith.plans import bootcamps, collections, education, grades, identity, reports, students
 
 CASES = [
     (students.parse_student_documents, students.PARSED_STUDENTS_SQL),
@@ -33,6 +33,8 @@ CASES = [
     (collections.orphan_references, collections.ORPHAN_REFERENCES_SQL),
     (collections.student_star_view, collections.STAR_VIEW_SQL),
     (collections.students_per_bootcamp, collections.STUDENTS_PER_BOOTCAMP_SQL),
+    (reports.bootcamp_status_counts, reports.BOOTCAMP_STATUS_COUNTS_SQL),
+    (reports.applicant_funnel_by_state, reports.APPLICANT_FUNNEL_BY_STATE_SQL),
 ]
 
 
