@@ -160,3 +160,31 @@ def insert_day(object_id: Column | str) -> Column:
     """UTC calendar day of an object id's insert time."""
     seconds = F.conv(F.substring(_col(object_id), 1, 8), 16, 10).cast("bigint")
     return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+
+
+# Object ids are 24 hex digits (96 bits); as two 48-bit halves they fit an exact
+# DECIMAL(29, 0) number that orders like the id text.
+_HALF = 2 ** 48
+
+
+def object_id_number(object_id: Column | str) -> Column:
+    """Exact DECIMAL(29, 0) value of a 24-hex-digit object id, ordered like its text.
+
+    Fixed-width, so aggregates such as `min` over it run as hash aggregates, where the
+    same aggregate over the id text needs a sort-based one.
+    """
+    c = _col(object_id)
+    hi = F.conv(F.substring(c, 1, 12), 16, 10).cast("decimal(29,0)")
+    lo = F.conv(F.substring(c, 13, 12), 16, 10).cast("decimal(29,0)")
+    return (hi * F.lit(_HALF).cast("decimal(29,0)") + lo).cast("decimal(29,0)")
+
+
+def object_id_text(number: Column | str) -> Column:
+    """The 24 lower-case hex digits of an `object_id_number` value."""
+    n = _col(number)
+    half = F.lit(_HALF).cast("decimal(29,0)")
+    low = F.pmod(n, half)
+    hi = ((n - low) / half).cast("bigint")
+    lo = low.cast("bigint")
+    return F.lower(F.concat(F.lpad(F.conv(hi.cast("string"), 10, 16), 12, "0"),
+                            F.lpad(F.conv(lo.cast("string"), 10, 16), 12, "0")))

@@ -74,13 +74,16 @@ def dedupe_document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents sharing that content (1 when unique).
 
     Grouping is on a fixed-size content hash rather than the document text, so the
-    shuffle carries 32 bytes per document after map-side partial aggregation.
+    shuffle carries 32 bytes per document after map-side partial aggregation, and the
+    smallest id is kept as an exact fixed-width number so that the aggregate is a
+    hash aggregate.
     """
     docs = _all_documents(spark, tables_dir)
-    return (docs.select("collection", "_id", content_key().alias("content"))
+    return (docs.select("collection", dates.object_id_number("_id").alias("id_number"),
+                        content_key().alias("content"))
             .groupBy("collection", "content")
-            .agg(F.min("_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
-            .select("collection", "first_id", "copies"))
+            .agg(F.min("id_number").alias("first_number"), F.count(F.lit(1)).alias("copies"))
+            .select("collection", dates.object_id_text("first_number").alias("first_id"), "copies"))
 
 
 def parse_document_dates(spark: SparkSession, tables_dir: str) -> DataFrame:

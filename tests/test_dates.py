@@ -61,3 +61,13 @@ def test_insert_day(spark):
     got = column_values(spark, ["65babea60100000000000000"], dates.insert_day)
     expected = dt.datetime.fromtimestamp(int("65babea6", 16), dt.timezone.utc).date()
     assert got == [expected]
+
+
+def test_object_id_number_round_trip_and_order(spark):
+    ids = ["65babea60100000000000000", "000000000000000000000000", "ffffffffffffffffffffffff",
+           "65babea60100000000000001", "0000000000ff000000000000"]
+    df = spark.createDataFrame([(i,) for i in ids], "id string")
+    rows = df.select("id", dates.object_id_text(dates.object_id_number("id")).alias("back"),
+                     dates.object_id_number("id").alias("n")).collect()
+    assert all(r.id == r.back for r in rows)
+    assert [r.id for r in sorted(rows, key=lambda r: r.n)] == sorted(ids)
