@@ -26,7 +26,7 @@ from recordsmith.functions.rules import (
 from recordsmith.operators.tables import drop_exact_duplicates, map_columns, rename_columns
 from recordsmith.plans import sql_fragments as sql
 from recordsmith.session import default_location, use_utc
-from recordsmith.sinks.tables import read_table, replace_table
+from recordsmith.sinks.tables import refresh_from_source, replace_table
 from recordsmith.sources.documents import table_path
 from recordsmith.sources.exports import EXPORT, EXPORTS, ROW_NUMBER, read_applicant_lines
 
@@ -177,8 +177,7 @@ def quarantine_application_rows(spark: SparkSession, tables_dir: str,
     lines = read_applicant_lines(spark, tables_dir)
     flagged = lines.withColumn("bad_columns", bad_columns(lines)).where(F.size("bad_columns") > 0)
     location = quarantine or default_location(spark, "quarantine", "applications", tables_dir)
-    replace_table(flagged, location, skip_empty=False)
-    stored = read_table(spark, location)
+    stored = spark.read.parquet(replace_table(flagged, location, skip_empty=False))
     return stored.select(*LINE_KEY, "bad_columns")
 
 
@@ -262,11 +261,10 @@ def load_applications(spark: SparkSession, tables_dir: str, target: str | None =
     Returns the table as committed (or the cleaned rows when there was nothing to load).
     """
     use_utc(spark)
-    cleaned = clean_applications(dedupe_applicant_lines(spark, tables_dir))
+    raw = read_applicant_lines(spark, tables_dir, keep_row_number=False)
+    cleaned = clean_applications(drop_exact_duplicates(raw))
     location = target or default_location(spark, "warehouse", "applications", tables_dir)
-    if replace_table(cleaned, location) is None:
-        return cleaned
-    return read_table(spark, location)
+    return refresh_from_source(raw, cleaned, location)
 
 
 # DuckDB reference SQL for the jobs above, over the exports registered as views.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recordsmith.functions.rules import BOOTCAMP_SCHEMA, field_names
 from recordsmith.plans import sql_fragments as sql
 from recordsmith.session import default_location
-from recordsmith.sinks.tables import read_table, replace_table
+from recordsmith.sinks.tables import refresh_from_source
 from recordsmith.sources.documents import document_fields, read_collection
 
 COLLECTION = "bootcamp_docs"
@@ -22,11 +22,9 @@ def warehouse_rows(docs: DataFrame) -> DataFrame:
 def load_bootcamps(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Daily full reload of the warehouse bootcamp table. An empty collection loads
     nothing, and a failed run leaves the previous table current."""
-    rows = warehouse_rows(read_collection(spark, tables_dir, COLLECTION))
+    docs = read_collection(spark, tables_dir, COLLECTION)
     location = target or default_location(spark, "warehouse", "bootcamps", tables_dir)
-    if replace_table(rows, location) is None:
-        return rows
-    return read_table(spark, location)
+    return refresh_from_source(docs, warehouse_rows(docs), location)
 
 
 # DuckDB reference SQL for the load above, over the collection registered as a view.

@@ -27,8 +27,7 @@ from recordsmith.sinks.tables import (
     export_csv,
     merge_table,
     read_csv_export,
-    read_table,
-    replace_table,
+    refresh_from_source,
 )
 from recordsmith.sources.documents import (
     document_fields,
@@ -115,11 +114,9 @@ def load_education(spark: SparkSession, tables_dir: str, target: str | None = No
     """Daily full reload of the warehouse education table; an empty collection loads
     nothing and keeps the previous table."""
     use_utc(spark)
-    rows = warehouse_rows(read_collection(spark, tables_dir, COLLECTION))
+    docs = read_collection(spark, tables_dir, COLLECTION)
     location = target or default_location(spark, "warehouse", "education", tables_dir)
-    if replace_table(rows, location) is None:
-        return rows
-    return read_table(spark, location)
+    return refresh_from_source(docs, warehouse_rows(docs), location)
 
 
 def _export_columns(rows: DataFrame) -> DataFrame:
@@ -140,8 +137,9 @@ def load_education_relational(spark: SparkSession, tables_dir: str, export: str
     the two writes and returned.
     """
     ensure_checkpoint_dir(spark)
-    rows = relational_rows(read_collection(spark, tables_dir, COLLECTION))
-    if rows.isEmpty():
+    docs = read_collection(spark, tables_dir, COLLECTION)
+    rows = relational_rows(docs)
+    if docs.isEmpty():
         return rows
     # Computed once into the shared checkpoint folder and reused by both writes and the
     # result; a lost executor does not force the cleaning to run again.
@@ -177,8 +175,7 @@ def merge_education_latest(spark: SparkSession, tables_dir: str, target: str | N
     docs = read_collection(spark, tables_dir, COLLECTION)
     rows = warehouse_rows(latest_documents(docs, "IdFormacao"))
     location = target or default_location(spark, "warehouse", "education_latest", tables_dir)
-    merge_table(rows, location, ["IdFormacao"])
-    return read_table(spark, location)
+    return spark.read.parquet(merge_table(rows, location, ["IdFormacao"]))
 
 
 def education_date_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:

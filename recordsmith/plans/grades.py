@@ -10,7 +10,7 @@ from recordsmith.functions.rules import GRADE_SCHEMA, field_names
 from recordsmith.plans import sql_fragments as sql
 from recordsmith.plans.education import latest_documents
 from recordsmith.session import default_location, use_utc
-from recordsmith.sinks.tables import read_table, replace_table
+from recordsmith.sinks.tables import refresh_from_source, replace_table
 from recordsmith.sources.documents import document_fields, json_type_column, read_collection
 
 COLLECTION = "grade_docs"
@@ -46,11 +46,9 @@ def load_grades(spark: SparkSession, tables_dir: str, target: str | None = None)
     """Daily full reload of the warehouse grade table; an empty collection loads
     nothing and keeps the previous table."""
     use_utc(spark)
-    rows = warehouse_rows(read_collection(spark, tables_dir, COLLECTION))
+    docs = read_collection(spark, tables_dir, COLLECTION)
     location = target or default_location(spark, "warehouse", "grades", tables_dir)
-    if replace_table(rows, location) is None:
-        return rows
-    return read_table(spark, location)
+    return refresh_from_source(docs, warehouse_rows(docs), location)
 
 
 def conform_grade_types(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:

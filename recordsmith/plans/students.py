@@ -10,7 +10,7 @@ from recordsmith.functions.rules import STUDENT_SCHEMA, field_names, field_types
 from recordsmith.plans import sql_fragments as sql
 from recordsmith.plans.education import latest_documents
 from recordsmith.session import default_location, use_utc
-from recordsmith.sinks.tables import merge_table, read_table, replace_table
+from recordsmith.sinks.tables import merge_table, refresh_from_source, replace_table
 from recordsmith.sources.documents import document_fields, json_type_column, read_collection
 
 COLLECTION = "student_docs"
@@ -85,11 +85,9 @@ def load_students(spark: SparkSession, tables_dir: str, target: str | None = Non
     """Daily full reload of the warehouse student table; an empty collection loads
     nothing and keeps the previous table."""
     use_utc(spark)
-    rows = warehouse_rows(read_collection(spark, tables_dir, COLLECTION))
+    docs = read_collection(spark, tables_dir, COLLECTION)
     location = target or default_location(spark, "warehouse", "students", tables_dir)
-    if replace_table(rows, location) is None:
-        return rows
-    return read_table(spark, location)
+    return refresh_from_source(docs, warehouse_rows(docs), location)
 
 
 def merge_students_latest(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -99,8 +97,7 @@ def merge_students_latest(spark: SparkSession, tables_dir: str, target: str | No
     docs = read_collection(spark, tables_dir, COLLECTION)
     rows = warehouse_rows(latest_documents(docs, "IdEstudante"))
     location = target or default_location(spark, "warehouse", "students_latest", tables_dir)
-    merge_table(rows, location, ["IdEstudante"])
-    return read_table(spark, location)
+    return spark.read.parquet(merge_table(rows, location, ["IdEstudante"]))
 
 
 def normalized_cpf(value: Column, kind: Column) -> Column:

@@ -94,6 +94,21 @@ def replace_table(df: DataFrame, path: str, skip_empty: bool = True, fmt: str =
     return os.path.join(path, version)
 
 
+def refresh_from_source(source: DataFrame, rows: DataFrame, path: str) -> DataFrame:
+    """Daily full refresh: replace the table at `path` with `rows` unless `source`, the
+    raw input they are cleaned from, is empty; then nothing is written and the previous
+    table stays current.
+
+    Emptiness is checked on the source scan (it reads at most one row) rather than on
+    the cleaned rows, whose plan may contain shuffles. Returns the committed rows as
+    stored, or the (empty) cleaned rows when the load was skipped.
+    """
+    if source.isEmpty():
+        return rows
+    version = replace_table(rows, path, skip_empty=False)
+    return rows.sparkSession.read.parquet(version)
+
+
 def load_if_nonempty(df: DataFrame, load, *args, **kwargs) -> bool:
     """Run `load(df, *args, **kwargs)` only when `df` has rows; return whether it ran.
 
