@@ -32,31 +32,26 @@ def similar_text_pairs(texts: DataFrame, text: str = "text", threshold: float =
                        n: int = 3) -> DataFrame:
     """Distinct texts -> (`text_1`, `text_2`, `similarity`) with text_1 < text_2 and a
     Jaccard index of n-gram sets of at least `threshold`."""
-    sets = (texts.select(F.col(text).alias("t")).where(F.col("t").isNotNull()).dropDuplicates()
-            .select("t", ngram_set(F.col("t"), n).alias("g"))
-            .where(F.size("g") > 0)
-            .withColumn("s", F.size("g")))
-    grams = sets.select("t", F.explode("g").alias("gram"))
+    distinct = texts.select(F.col(text).alias("t")).where(F.col("t").isNotNull()).dropDuplicates()
+    grams = distinct.select("t", F.explode(ngram_set(F.col("t"), n)).alias("gram"))
     frequency = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
+    # One row per text: its n-grams from rarest to most common; the set and its size
+    # ride along so candidates can be verified without joining back.
     ordered = (grams.join(frequency, "gram")
-               .groupBy("t").agg(F.array_sort(F.collect_list(F.struct("df", "gram"))).alias("o")))
-    prefixes = (ordered.join(sets, "t")
-                .select("t", "s", F.explode(F.slice(
-                    F.transform("o", lambda x: x["gram"]), 1,
-                    (F.col("s") - _min_overlap(F.col("s"), threshold) + 1).cast("int"))).alias("gram")))
-    left = prefixes.select(F.col("t").alias("t1"), F.col("s").alias("s1"), "gram")
-    right = prefixes.select(F.col("t").alias("t2"), F.col("s").alias("s2"), "gram")
-    candidates = (left.join(right, "gram")
-                  .where((F.col("t1") < F.col("t2"))
-                         & (F.col("s2") >= _min_overlap(F.col("s1"), threshold))
-                         & (F.col("s1") >= _min_overlap(F.col("s2"), threshold)))
-                  .select("t1", "t2").dropDuplicates())
-    a = sets.select(F.col("t").alias("t1"), F.col("g").alias("g1"))
-    b = sets.select(F.col("t").alias("t2"), F.col("g").alias("g2"))
-    scored = (candidates.join(a, "t1").join(b, "t2")
-              .withColumn("inter", F.size(F.array_intersect("g1", "g2")))
-              .withColumn("similarity", F.col("inter") / (F.size("g1") + F.size("g2") - F.col("inter"))))
-    return (scored.where(F.col("similarity") >= threshold)
+               .groupBy("t").agg(F.array_sort(F.collect_list(F.struct("df", "gram"))).alias("o"))
+               .select("t", F.transform("o", lambda x: x["gram"]).alias("g"))
+               .withColumn("s", F.size("g")))
+    prefix_length = (F.col("s") - _min_overlap(F.col("s"), threshold) + 1).cast("int")
+    prefixes = ordered.select("t", "g", "s", F.explode(F.slice("g", 1, prefix_length)).alias("gram"))
+    left = prefixes.select(F.col("t").alias("t1"), F.col("g").alias("g1"), F.col("s").alias("s1"), "gram")
+    right = prefixes.select(F.col("t").alias("t2"), F.col("g").alias("g2"), F.col("s").alias("s2"), "gram")
+    inter = F.size(F.array_intersect("g1", "g2"))
+    scored = (left.join(right, "gram")
+              .where((F.col("t1") < F.col("t2"))
+                     & (F.col("s2") >= _min_overlap(F.col("s1"), threshold))
+                     & (F.col("s1") >= _min_overlap(F.col("s2"), threshold)))
+              .select("t1", "t2", (inter / (F.col("s1") + F.col("s2") - inter)).alias("similarity")))
+    return (scored.where(F.col("similarity") >= threshold).dropDuplicates(["t1", "t2"])
             .select(F.col("t1").alias("text_1"), F.col("t2").alias("text_2"), "similarity"))
 
 
