@@ -39,10 +39,6 @@ def is_real_date(year: Column, month: Column, day: Column) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
-def _date(year: Column, month: Column, day: Column) -> Column:
-    return F.when(is_real_date(year, month, day), F.make_date(year, month, day))
-
-
 def _timestamp_utc(year, month, day, hour, minute, second) -> Column:
     ok = (is_real_date(year, month, day) & hour.between(0, 23) & minute.between(0, 59)
           & second.between(0, 59))

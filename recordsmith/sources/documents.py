@@ -36,20 +36,20 @@ def read_documents(spark: SparkSession, source: str, fmt: str = "json",
                    options: dict[str, str] | None = None) -> DataFrame:
     """A collection from any Spark source as (`_id`, `doc`) rows.
 
-    With `fmt="json"`, `source` holds JSON lines whose objects carry `_id`; every line
-    becomes one row with the remaining fields kept as compact JSON text. Other formats
-    (for example a document-store connector) are passed through and must yield the
-    two columns.
+    With `fmt="json"`, `source` holds JSON lines, one document per line; `doc` is the
+    line's object text exactly as stored (so number formats and value types survive)
+    and `_id` its object id, given as text or in extended JSON as `{"$oid": ...}`.
+    The flattening functions ignore the `_id` field inside `doc`. Other formats (for
+    example a document-store connector) are passed through and must yield the two
+    columns.
     """
     reader = spark.read.options(**(options or {}))
     if fmt != "json":
         return reader.format(fmt).load(source).select(F.col(ID).cast("string"), F.col(DOC))
-    raw = reader.text(source)
-    parsed = F.from_json("value", T.MapType(T.StringType(), T.StringType()))
-    ids = F.get_json_object("value", "$._id")
-    oid = F.coalesce(F.get_json_object("value", "$._id.$oid"), ids)
-    rest = F.map_filter(parsed, lambda k, v: k != ID)
-    return raw.select(oid.alias(ID), F.to_json(rest).alias(DOC))
+    raw = reader.text(source).where(F.trim(F.col("value")) != "")
+    ident = F.from_json(F.col("value"), T.StructType([T.StructField(ID, T.StringType())]))[ID]
+    oid = F.coalesce(F.get_json_object(ident, "$['$oid']"), ident)
+    return raw.select(oid.alias(ID), F.col("value").alias(DOC))
 
 
 def json_type_column(field: str) -> str:
