@@ -62,14 +62,27 @@ def clean_course(c: Column) -> Column:
 
 
 def with_clean_course(df: DataFrame, source: str, target: str) -> DataFrame:
-    """`clean_course` as three projections, so that each long rule chain is computed
-    once per row and its result is shared by the next step's guard and chain."""
+    """Add `target`, the cleaned course name of column `source` (see `clean_course`).
+
+    Course names repeat heavily, so the 114-rule chain runs once per distinct
+    normalised name: the distinct names are found with a partial aggregate (a few rows
+    per partition in the shuffle), cleaned, and joined back on the normalised name.
+    Adaptive execution broadcasts that dictionary once its measured size is below the
+    broadcast threshold, so the lines are not shuffled; a large dictionary is joined
+    with a shuffle instead.
+    """
     key = "__course_key"
+    keyed = df.withColumn(key, text.normalize_key(values.fill_missing(F.col(source), NOT_INFORMED_COUNTRY)))
     fixed = "__course_terms"
-    return (df.withColumn(key, text.normalize_key(values.fill_missing(F.col(source), NOT_INFORMED_COUNTRY)))
-              .withColumn(fixed, text.replace_course_terms(F.col(key)))
-              .withColumn(target, text.title_case(text.expand_course_abbreviations(F.col(fixed))))
-              .drop(key, fixed))
+    dictionary = (keyed.select(key).dropDuplicates()
+                  .withColumn(fixed, text.replace_course_terms(F.col(key)))
+                  .select(key, text.title_case(text.expand_course_abbreviations(F.col(fixed))).alias(target)))
+    out = keyed.drop(target) if target in df.columns else keyed
+    cols = [F.col(c) for c in df.columns if c != target]
+    joined = out.join(dictionary, key, "left")
+    if target in df.columns:
+        return joined.select(*[F.col(target) if c == target else F.col(c) for c in df.columns])
+    return joined.select(*cols, F.col(target))
 
 
 # Jobs over the raw stacked lines.

@@ -94,3 +94,20 @@ def test_clean_country(spark):
     got = column_values(spark, [" BRAZIL ", "Brasilien", "ESTADOS UNIDOS", "someone@example.com", None,
                                 "a b@c", "brasil"], text.clean_country)
     assert got == ["Brasil", "Brasil", "Estados unidos", "Não informado", None, "A b@c", "Brasil"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_course_dictionary_join_equals_per_line_cleaning(spark, data_root, folder):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from recordsmith.functions import values
+    from recordsmith.plans import applications
+    from recordsmith.sources.exports import read_applicant_lines
+
+    lines = read_applicant_lines(spark, os.path.join(data_root, folder)).select(
+        "export", "linha", values.nullify(F.col("curso_de_formacao")).alias("curso"))
+    per_line = lines.select("export", "linha", clean_course(F.col("curso")).alias("c"))
+    joined = applications.with_clean_course(lines, "curso", "c").select("export", "linha", "c")
+    assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, per_line.collect()))
