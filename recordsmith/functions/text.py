@@ -37,16 +37,28 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Marks word starts for `initcap`; a noncharacter that text does not carry.
+_MARK = "\uffff"
+
+
 def title_case(c: Column | str) -> Column:
     """Lower-case, then capitalise every letter that starts the text or follows a
     character without case. White space is kept, so `" centro "` gives `" Centro "`
     and `"d'ávila são-joão 3m"` gives `"D'Ávila São-João 3M"`.
 
-    `initcap` alone only breaks words at spaces; splitting into runs of cased and
-    uncased characters first and capitalising each run gives the per-character rule.
+    `initcap` alone starts words only after spaces. Inserting a marker and a space
+    after every character without case, applying `initcap` and removing the markers
+    gives the per-character rule with native, generated code only. The rare value
+    that already holds the marker character takes an exact slower path: split into
+    runs of cased and uncased characters, `initcap` each run, join.
     """
-    runs = F.regexp_extract_all(F.lower(_col(c)), F.lit(_CASE_RUNS), 1)
-    return F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+    c = _col(c)
+    lowered = F.lower(c)
+    marked = F.regexp_replace(lowered, f"([^{_CASED}])", "$1" + _MARK + " ")
+    fast = F.replace(F.initcap(marked), F.lit(_MARK + " "), F.lit(""))
+    runs = F.regexp_extract_all(lowered, F.lit(_CASE_RUNS), 1)
+    exact = F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+    return F.when(F.instr(c, _MARK) > 0, exact).otherwise(fast)
 
 
 def strip_space(c: Column | str) -> Column:

@@ -111,3 +111,12 @@ def test_course_dictionary_join_equals_per_line_cleaning(spark, data_root, folde
     per_line = lines.select("export", "linha", clean_course(F.col("curso")).alias("c"))
     joined = applications.with_clean_course(lines, "curso", "c").select("export", "linha", "c")
     assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, per_line.collect()))
+
+
+def test_title_case_random_text_matches_python(spark):
+    import random
+
+    rng = random.Random(11)
+    alphabet = "abcxyzÁÉÍÓÚáéíóúÇçÃãÕõÂâÊêÔôÀàÜüßÑñ '-.,/0123456789\t\u00a0²ªºİıǅǆΣσς\uffff"
+    samples = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 24))) for _ in range(400)]
+    assert column_values(spark, samples, text.title_case) == [s.lower().title() for s in samples]
