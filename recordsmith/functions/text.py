@@ -46,9 +46,10 @@ def title_case(c: Column | str) -> Column:
     character without case. White space is kept, so `" centro "` gives `" Centro "`
     and `"d'ávila são-joão 3m"` gives `"D'Ávila São-João 3M"`.
 
-    `initcap` alone starts words only after spaces. Inserting a marker and a space
-    after every character without case, applying `initcap` and removing the markers
-    gives the per-character rule with native, generated code only. The rare value
+    `initcap` alone starts words only after spaces, which is the rule for text of
+    letters and spaces. Otherwise, inserting a marker and a space after every character
+    without case, applying `initcap` and removing the markers gives the per-character
+    rule with native, generated code only. The rare value
     that already holds the marker character takes an exact slower path: split into
     runs of cased and uncased characters, `initcap` each run, join.
     """
@@ -58,7 +59,11 @@ def title_case(c: Column | str) -> Column:
     fast = F.replace(F.initcap(marked), F.lit(_MARK + " "), F.lit(""))
     runs = F.regexp_extract_all(lowered, F.lit(_CASE_RUNS), 1)
     exact = F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
-    return F.when(F.instr(c, _MARK) > 0, exact).otherwise(fast)
+    # Most names hold only letters and spaces; there `initcap` is already the rule.
+    only_words = lowered.rlike(f"^[{_CASED} ]*$")
+    return (F.when(only_words, F.initcap(lowered))
+            .when(F.instr(c, _MARK) > 0, exact)
+            .otherwise(fast))
 
 
 def strip_space(c: Column | str) -> Column:
