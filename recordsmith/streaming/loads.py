@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from recordsmith.functions import dates
@@ -45,15 +46,21 @@ def stream_grade_documents(spark: SparkSession, tables_dir: str, target: str | N
     appended once. Returns the target table.
     """
     use_utc(spark)
+    writer, target = grade_document_writer(spark, tables_dir, target, checkpoint, max_files_per_trigger)
+    _run(writer.trigger(availableNow=True).start(target))
+    return spark.read.parquet(target)
+
+
+def grade_document_writer(spark: SparkSession, tables_dir: str, target: str | None = None,
+                          checkpoint: str | None = None, max_files_per_trigger: int | None = None):
+    """The grade load as a stream writer and its target folder (not started)."""
     base = stream_location(spark, "grade_documents", tables_dir)
     target = target or os.path.join(base, "table")
     checkpoint = checkpoint or os.path.join(base, "checkpoint")
     docs = file_stream(spark, tables_dir, "grade_docs", DOCUMENT_SCHEMA, max_files_per_trigger)
-    rows = grades.warehouse_rows(docs)
-    query = (rows.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(target))
-    _run(query)
-    return spark.read.parquet(target)
+    writer = (grades.warehouse_rows(docs).writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint))
+    return writer, target
 
 
 def line_digest(columns: list[str]):
@@ -68,6 +75,14 @@ def stream_applicant_lines(spark: SparkSession, tables_dir: str, target: str | N
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Collect the lines of both applicant exports as files arrive, keeping each
     distinct line once, across batches and restarts. Returns the target table."""
+    writer, target = applicant_line_writer(spark, tables_dir, target, checkpoint, max_files_per_trigger)
+    _run(writer.trigger(availableNow=True).start(target))
+    return spark.read.parquet(target)
+
+
+def applicant_line_writer(spark: SparkSession, tables_dir: str, target: str | None = None,
+                          checkpoint: str | None = None, max_files_per_trigger: int | None = None):
+    """The distinct-line collection as a stream writer and its target (not started)."""
     prefer_rocksdb_state(spark)
     base = stream_location(spark, "applicant_lines", tables_dir)
     target = target or os.path.join(base, "table")
@@ -77,10 +92,9 @@ def stream_applicant_lines(spark: SparkSession, tables_dir: str, target: str | N
     lines = align_exports(frames, keep_row_number=False)
     distinct = (lines.withColumn("__line", line_digest(APPLICANT_HEADERS))
                 .dropDuplicates(["__line"]).drop("__line"))
-    query = (distinct.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(target))
-    _run(query)
-    return spark.read.parquet(target)
+    writer = (distinct.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint))
+    return writer, target
 
 
 def stream_daily_document_counts(spark: SparkSession, tables_dir: str, target: str | None = None,
@@ -94,6 +108,14 @@ def stream_daily_document_counts(spark: SparkSession, tables_dir: str, target: s
     target table, so a batch that is replayed after a failure writes the same table
     again. Returns the target table.
     """
+    writer, target = document_count_writer(spark, tables_dir, target, checkpoint, max_files_per_trigger)
+    _run(writer.trigger(availableNow=True).start())
+    return read_table(spark, target)
+
+
+def document_count_writer(spark: SparkSession, tables_dir: str, target: str | None = None,
+                          checkpoint: str | None = None, max_files_per_trigger: int | None = None):
+    """The running daily counts as a stream writer and its target (not started)."""
     base = stream_location(spark, "daily_document_counts", tables_dir)
     target = target or os.path.join(base, "table")
     checkpoint = checkpoint or os.path.join(base, "checkpoint")
@@ -108,10 +130,19 @@ def stream_daily_document_counts(spark: SparkSession, tables_dir: str, target: s
     def publish(batch: DataFrame, batch_id: int) -> None:
         replace_table(batch, target, skip_empty=False)
 
-    query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(query)
-    return read_table(spark, target)
+    writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
+              .option("checkpointLocation", checkpoint))
+    return writer, target
+
+
+def start_continuous(writer_factory, spark: SparkSession, tables_dir: str, interval: str = "1 minute",
+                     **options) -> StreamingQuery:
+    """Start one of the writers above as a long-running query that picks up new files
+    every `interval`; it shares its checkpoint with the catch-up run, so the two can be
+    alternated. Example: `start_continuous(grade_document_writer, spark, folder)`."""
+    writer, target = writer_factory(spark, tables_dir, **options)
+    writer = writer.trigger(processingTime=interval)
+    return writer.start() if writer_factory is document_count_writer else writer.start(target)
 
 
 # DuckDB reference SQL: what the daily counts hold once every document has arrived.

@@ -76,3 +76,20 @@ def test_daily_counts_survive_restarts(spark, data_root, landing, scratch_dir):
         got = loads.stream_daily_document_counts(spark, landing, target=target, checkpoint=checkpoint)
     _, want = duckdb_rows(source, loads.DAILY_DOCUMENT_COUNTS_SQL)
     assert normalized(tuple(r) for r in got.collect()) == normalized(want)
+
+
+def test_continuous_start_picks_up_new_files(spark, data_root, landing, scratch_dir):
+    source = os.path.join(data_root, "sf0.01")
+    pending = _split(source, "grade_docs", landing, 2)
+    _publish(pending[0])
+    target, checkpoint = os.path.join(scratch_dir, "grades"), os.path.join(scratch_dir, "cp")
+    query = loads.start_continuous(loads.grade_document_writer, spark, landing, interval="1 second",
+                                   target=target, checkpoint=checkpoint)
+    try:
+        query.processAllAvailable()
+        _publish(pending[1])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    want = grades.warehouse_rows(spark.read.parquet(os.path.join(source, "grade_docs.parquet")))
+    assert _rows(spark.read.parquet(target)) == _rows(want)
