@@ -163,7 +163,10 @@ def merge_table(df: DataFrame, path: str, keys: Sequence[str]) -> str:
     Keys present in `df` take its rows; other keys keep their current rows; new keys
     are inserted. Merging the same input again gives the same table. The rewrite is a
     copy-on-write: one anti join of the current version against the incoming keys,
-    plus a union, written as a new version.
+    plus a union, written as a new version. One writer per table at a time: two
+    concurrent merges both start from the same version and the later commit wins. For
+    very large targets, a table format with row-level `MERGE` (`merge_catalog_table`)
+    rewrites only the files holding matched keys.
     """
     spark = df.sparkSession
     current = read_table(spark, path)
