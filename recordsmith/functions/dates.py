@@ -39,12 +39,6 @@ def is_real_date(year: Column, month: Column, day: Column) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
-def _timestamp_utc(year, month, day, hour, minute, second) -> Column:
-    ok = (is_real_date(year, month, day) & hour.between(0, 23) & minute.between(0, 59)
-          & second.between(0, 59))
-    return F.when(ok, F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC")))
-
-
 def _day_first_parts(c: Column, max_year: int, pivot: int):
     pattern = r"^([0-9]{2})/([0-9]{2})/([0-9]{2,4})"
     day = _int(F.regexp_extract(c, pattern, 1))

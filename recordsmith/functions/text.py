@@ -18,6 +18,7 @@ from recordsmith.functions.rules import (
     MOJIBAKE_RULES,
     NOT_INFORMED_COUNTRY,
 )
+from recordsmith.functions.values import recode
 
 # Letters that have case (lower, upper or title case). Title case starts a new word
 # after any character outside this class: a space, digit, apostrophe or hyphen.
@@ -213,8 +214,6 @@ def clean_country(c: Column | str) -> Column:
     """Trim and lower-case; Brazil variants become `brasil`, e-mail-shaped values the
     not-informed label; then sentence case. Null stays null."""
     key = normalize_key(c)
-    recoded = key
-    for alias, canonical in COUNTRY_ALIASES:
-        recoded = F.when(recoded == alias, F.lit(canonical)).otherwise(recoded)
-    recoded = F.when(is_email_like(key), F.lit(NOT_INFORMED_COUNTRY)).otherwise(recoded)
+    recoded = F.when(is_email_like(key), F.lit(NOT_INFORMED_COUNTRY)).otherwise(
+        recode(key, dict(COUNTRY_ALIASES)))
     return sentence_case(recoded)

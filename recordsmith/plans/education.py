@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from recordsmith.functions import dates, text, values
 from recordsmith.functions.rules import (
     EDUCATION_LABELS,
-    EDUCATION_RELATIONAL_SCHEMA,
     EDUCATION_SCHEMA,
     NOT_INFORMED,
     field_names,
@@ -197,9 +196,6 @@ def education_date_disagreements(spark: SparkSession, tables_dir: str) -> DataFr
             .select("_id", "field", "raw", "lenient_date", "dayfirst_date"))
 
 
-EDUCATION_TABLE_COLUMNS = FIELDS
-EDUCATION_RELATIONAL_COLUMNS = field_names(EDUCATION_RELATIONAL_SCHEMA)
-
 
 # DuckDB reference SQL for the jobs above, over the collection registered as a view.
 

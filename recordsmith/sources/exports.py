@@ -89,8 +89,3 @@ def read_applicant_lines(spark: SparkSession, tables_dir: str, keep_row_number:
     """Both applicant exports stacked: `export`, `linha` and the 46 headers."""
     frames = [(label, spark.read.parquet(table_path(tables_dir, name))) for label, name in EXPORTS]
     return align_exports(frames, keep_row_number=keep_row_number)
-
-
-def line_label(export: str = EXPORT, row_number: str = ROW_NUMBER):
-    """`export:linha`, the text label of an applicant line."""
-    return F.concat(F.col(export), F.lit(":"), F.col(row_number))

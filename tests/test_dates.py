@@ -71,3 +71,9 @@ def test_object_id_number_round_trip_and_order(spark):
                      dates.object_id_number("id").alias("n")).collect()
     assert all(r.id == r.back for r in rows)
     assert [r.id for r in sorted(rows, key=lambda r: r.n)] == sorted(ids)
+
+
+def test_insert_time(spark):
+    got = column_values(spark, ["65babea60100000000000000"], lambda c: dates.format_iso(dates.insert_time(c)))
+    stamp = dt.datetime.fromtimestamp(int("65babea6", 16), dt.timezone.utc)
+    assert got == [stamp.strftime("%Y-%m-%d %H:%M:%S")]

@@ -52,3 +52,10 @@ def test_column_steps(spark):
     out = tables.nullify_all(out)
     assert out.columns == ["alpha", "b", "c", "d"]
     assert tuple(out.first()) == ("x", None, None, None)
+
+
+def test_select_columns_requires_every_name(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
+    assert tables.select_columns(df, ["c", "a"]).columns == ["c", "a"]
+    with pytest.raises(Exception):
+        tables.select_columns(df, ["a", "missing"])

@@ -120,3 +120,16 @@ def test_title_case_random_text_matches_python(spark):
     alphabet = "abcxyzÁÉÍÓÚáéíóúÇçÃãÕõÂâÊêÔôÀàÜüßÑñ '-.,/0123456789\t\u00a0²ªºİıǅǆΣσς\uffff"
     samples = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 24))) for _ in range(400)]
     assert column_values(spark, samples, text.title_case) == [s.lower().title() for s in samples]
+
+
+def test_value_mapping_helpers(spark):
+    from recordsmith.functions import values
+
+    assert column_values(spark, ["brazil", "x", None], lambda c: values.recode(c, {"brazil": "brasil"})) == [
+        "brasil", "x", None]
+    assert column_values(spark, ["NA", " NA ", "", None, "ok"], values.is_null_token) == [
+        True, False, True, None, False]
+    assert column_values(spark, ["sim", "nao", "Sim"], lambda c: values.keep_allowed(c, ["sim", "nao"])) == [
+        "sim", "nao", None]
+    assert column_values(spark, [None, ""], lambda c: values.fill_missing(c, "Não Informado")) == [
+        "Não Informado", ""]
