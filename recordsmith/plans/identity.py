@@ -82,3 +82,14 @@ DISTINCT_APPLICANTS_BY_UF_SQL = (
     f"WITH {sql.applicant_lines_cte()} SELECT upper({sql.strip(sql.present('uf'))}) AS uf, "
     f"CAST(count(DISTINCT {_CPF}) AS DOUBLE) AS approx_applicants FROM lines "
     f"WHERE regexp_matches({_CPF}, '^[0-9]{{11}}$') GROUP BY 1")
+
+# DuckDB reference SQL: every pair of named lines compared directly (brute force).
+_NAME = f"regexp_replace(lower({sql.strip(sql.present('nome2'))}), '{sql.WHITE}+', ' ', 'g')"
+NEAR_DUPLICATE_PAIRS_SQL = (
+    f"WITH {sql.applicant_lines_cte()}, named AS (SELECT export || ':' || linha AS line, "
+    f"list_distinct(list_transform(range(1, length(name) - 1), lambda i: substr(name, i, 3))) AS g "
+    f"FROM (SELECT export, linha, {_NAME} AS name FROM lines) WHERE length(name) >= 3) "
+    "SELECT a.line AS line_1, b.line AS line_2, "
+    "len(list_intersect(a.g, b.g)) / (len(a.g) + len(b.g) - len(list_intersect(a.g, b.g))) AS similarity "
+    "FROM named a JOIN named b ON a.line < b.line "
+    "WHERE len(list_intersect(a.g, b.g)) / (len(a.g) + len(b.g) - len(list_intersect(a.g, b.g))) >= 0.8")

@@ -35,6 +35,7 @@ CASES = [
     (collections.students_per_bootcamp, collections.STUDENTS_PER_BOOTCAMP_SQL),
     (reports.bootcamp_status_counts, reports.BOOTCAMP_STATUS_COUNTS_SQL),
     (reports.applicant_funnel_by_state, reports.APPLICANT_FUNNEL_BY_STATE_SQL),
+    (identity.near_duplicate_applicants, identity.NEAR_DUPLICATE_PAIRS_SQL),
 ]
 
 
