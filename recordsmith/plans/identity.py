@@ -93,3 +93,16 @@ NEAR_DUPLICATE_PAIRS_SQL = (
     "len(list_intersect(a.g, b.g)) / (len(a.g) + len(b.g) - len(list_intersect(a.g, b.g))) AS similarity "
     "FROM named a JOIN named b ON a.line < b.line "
     "WHERE len(list_intersect(a.g, b.g)) / (len(a.g) + len(b.g) - len(list_intersect(a.g, b.g))) >= 0.8")
+
+# DuckDB reference SQL: lines reachable through shared keys, by recursive closure.
+_EMAIL = f"lower({sql.strip(sql.present('email2'))})"
+APPLICANT_CLUSTERS_SQL = (
+    f"WITH RECURSIVE {sql.applicant_lines_cte()}, "
+    "labelled AS (SELECT export, linha, export || ':' || linha AS line, cpf2, email2 FROM lines), "
+    f"keyed AS (SELECT line, 'cpf:' || {_CPF} AS k FROM labelled WHERE regexp_matches({_CPF}, '^[0-9]{{11}}$') "
+    f"UNION ALL SELECT line, 'email:' || {_EMAIL} FROM labelled WHERE {_EMAIL} <> ''), "
+    "links AS (SELECT DISTINCT a.line AS x, b.line AS y FROM keyed a JOIN keyed b ON a.k = b.k), "
+    "reach(x, y) AS (SELECT x, y FROM links UNION SELECT r.x, l.y FROM reach r JOIN links l ON r.y = l.x) "
+    "SELECT l.export, l.linha, coalesce(min(r.y), l.line) AS cluster, "
+    "CAST(greatest(count(DISTINCT r.y), 1) AS BIGINT) AS cluster_size "
+    "FROM labelled l LEFT JOIN reach r ON r.x = l.line GROUP BY l.export, l.linha, l.line")

@@ -36,6 +36,7 @@ CASES = [
     (reports.bootcamp_status_counts, reports.BOOTCAMP_STATUS_COUNTS_SQL),
     (reports.applicant_funnel_by_state, reports.APPLICANT_FUNNEL_BY_STATE_SQL),
     (identity.near_duplicate_applicants, identity.NEAR_DUPLICATE_PAIRS_SQL),
+    (identity.applicant_identity_clusters, identity.APPLICANT_CLUSTERS_SQL),
 ]
 
 
