@@ -112,9 +112,10 @@ def normalized_cpf(value: Column, kind: Column) -> Column:
 def duplicate_students_by_cpf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised tax ids carried by two or more distinct student ids, with those ids.
 
-    The (cpf, student) pairs are made distinct first (a partial aggregate), so repeated
-    documents of one student never count, and the per-cpf id lists hold distinct ids
-    only: a list is as long as the number of students sharing one tax id.
+    The (cpf, student) pairs are made distinct first, so repeated documents of one
+    student never count. Students per tax id are then counted with a partial
+    aggregate, and id lists are built only for the tax ids shared by two or more
+    students (a semi join with that small set), not for every tax id.
     """
     docs = read_collection(spark, tables_dir, COLLECTION)
     f = document_fields(docs, ["IdEstudante", "cpf"], typed=["cpf"])
@@ -122,9 +123,11 @@ def duplicate_students_by_cpf(spark: SparkSession, tables_dir: str) -> DataFrame
                       F.col("IdEstudante"))
              .where(F.col("cpf").isNotNull() & F.col("IdEstudante").isNotNull())
              .dropDuplicates())
-    grouped = pairs.groupBy("cpf").agg(F.count(F.lit(1)).alias("students"),
-                                       F.array_sort(F.collect_list("IdEstudante")).alias("student_ids"))
-    return grouped.where(F.col("students") >= 2)
+    shared = (pairs.groupBy("cpf").agg(F.count(F.lit(1)).alias("students"))
+              .where(F.col("students") >= 2))
+    ids = (pairs.join(shared.select("cpf"), "cpf", "left_semi")
+           .groupBy("cpf").agg(F.array_sort(F.collect_list("IdEstudante")).alias("student_ids")))
+    return shared.join(ids, "cpf").select("cpf", "students", "student_ids")
 
 
 # DuckDB reference SQL for the jobs above, over the collections registered as views.
