@@ -9,7 +9,8 @@ from recordsmith.functions import text, values
 from recordsmith.plans import sql_fragments as sql
 from recordsmith.plans.applications import dedupe_applicant_lines
 from recordsmith.plans.education import latest_documents
-from recordsmith.sources.documents import document_fields, read_collection
+from recordsmith.plans.grades import GRADE_MAX, GRADE_MIN, grade_value
+from recordsmith.sources.documents import document_fields, json_type_column, read_collection
 
 # Accented Latin letters and their plain forms, for folding spelling variants of
 # status labels (`Concluído` and `Concluido`).
@@ -69,3 +70,44 @@ APPLICANT_FUNNEL_BY_STATE_SQL = (
     f"WITH {sql.applicant_lines_cte()} SELECT upper({sql.strip(sql.present('uf'))}) AS uf, "
     f"{sql.present('etapa')} AS etapa, {sql.title(sql.present('status_da_inscricao'))} AS statusInscricao, "
     "count(*) AS applications FROM (SELECT DISTINCT * EXCLUDE (export, linha) FROM lines) GROUP BY ALL")
+
+
+# Grades this many standard deviations from the teacher's mean are flagged.
+OUTLIER_DEVIATIONS = 3.0
+
+
+def grade_outliers_by_teacher(spark: SparkSession, tables_dir: str,
+                              deviations: float = OUTLIER_DEVIATIONS) -> DataFrame:
+    """Grade sheets whose valid grade lies more than `deviations` sample standard
+    deviations from the mean of the same teacher's valid grades (latest version of
+    each sheet), to spot typing errors. Teachers with fewer than three valid grades
+    or no spread are not judged.
+
+    The per-teacher mean and deviation are partial aggregates (one row per teacher
+    and partition in the shuffle); the sheets then join that small per-teacher table,
+    which adaptive execution broadcasts once its measured size allows.
+    """
+    latest = latest_documents(read_collection(spark, tables_dir, "grade_docs"), "IdNotas")
+    sheets = document_fields(latest, ["IdNotas", "professorNome", "nota"], typed=["nota"], keep=())
+    nota = grade_value(F.col("nota"), F.col(json_type_column("nota")))
+    valid = (sheets.select("IdNotas", "professorNome", nota.alias("nota"))
+             .where(F.col("nota").between(GRADE_MIN, GRADE_MAX) & F.col("professorNome").isNotNull()))
+    stats = (valid.groupBy("professorNome")
+             .agg(F.count(F.lit(1)).alias("grades"), F.avg("nota").alias("mean_nota"),
+                  F.stddev_samp("nota").alias("stddev_nota"))
+             .where((F.col("grades") >= 3) & (F.col("stddev_nota") > 0)))
+    scored = valid.join(stats, "professorNome").withColumn(
+        "z_score", (F.col("nota") - F.col("mean_nota")) / F.col("stddev_nota"))
+    return (scored.where(F.abs("z_score") > deviations)
+            .select("IdNotas", "professorNome", "nota", "mean_nota", "stddev_nota", "z_score"))
+
+_GRADE = sql.grade(sql.json_text("doc", "nota"), sql.json_kind("doc", "nota"))
+GRADE_OUTLIERS_SQL = (
+    f"WITH valid AS (SELECT {sql.json_text('doc', 'IdNotas')} AS IdNotas, "
+    f"{sql.json_text('doc', 'professorNome')} AS professorNome, {_GRADE} AS nota "
+    f"FROM {sql.latest('grade_docs', 'IdNotas')}), "
+    f"v AS (SELECT * FROM valid WHERE nota BETWEEN {GRADE_MIN} AND {GRADE_MAX} AND professorNome IS NOT NULL), "
+    "s AS (SELECT professorNome, count(*) AS grades, avg(nota) AS mean_nota, stddev_samp(nota) AS stddev_nota "
+    "FROM v GROUP BY professorNome HAVING count(*) >= 3 AND stddev_samp(nota) > 0) "
+    "SELECT IdNotas, professorNome, nota, mean_nota, stddev_nota, (nota - mean_nota) / stddev_nota AS z_score "
+    f"FROM v JOIN s USING (professorNome) WHERE abs((nota - mean_nota) / stddev_nota) > {OUTLIER_DEVIATIONS}")

@@ -44,3 +44,23 @@ def test_job_keeps_every_line(spark, data_root):
         spark.read.parquet(os.path.join(tables, "applicant_export_b.parquet")).count()
     assert out.count() == lines
     assert out.where(F.col("area").isNull() & (F.col(classifier.COURSE) != "Não Informado")).count() == 0
+
+
+def test_grade_outliers_match_pandas(spark, data_root):
+    import os
+
+    from recordsmith.plans import grades, reports
+
+    for folder in ("sf0.01", "odd"):
+        tables = os.path.join(data_root, folder)
+        latest = grades.warehouse_rows(
+            reports.latest_documents(spark.read.parquet(os.path.join(tables, "grade_docs.parquet")), "IdNotas"))
+        frame = latest.select("IdNotas", "professorNome", "nota").toPandas()
+        frame = frame[frame.nota.between(0, 10) & frame.professorNome.notna()]
+        stats = frame.groupby("professorNome").nota.agg(["count", "mean", "std"]).reset_index()
+        stats = stats[(stats["count"] >= 3) & (stats["std"] > 0)]
+        merged = frame.merge(stats, on="professorNome")
+        merged["z"] = (merged.nota - merged["mean"]) / merged["std"]
+        want = sorted(merged[merged.z.abs() > 3].IdNotas)
+        got = sorted(r.IdNotas for r in reports.grade_outliers_by_teacher(spark, tables).collect())
+        assert got == want

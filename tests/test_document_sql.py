@@ -37,6 +37,7 @@ CASES = [
     (reports.applicant_funnel_by_state, reports.APPLICANT_FUNNEL_BY_STATE_SQL),
     (identity.near_duplicate_applicants, identity.NEAR_DUPLICATE_PAIRS_SQL),
     (identity.applicant_identity_clusters, identity.APPLICANT_CLUSTERS_SQL),
+    (reports.grade_outliers_by_teacher, reports.GRADE_OUTLIERS_SQL),
 ]
 
 
