@@ -197,28 +197,22 @@ def quarantine_application_rows(spark: SparkSession, tables_dir: str,
 def application_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export and header column: lines, missing cells and `undefined` cells.
 
-    One pass per export computes every count as a column of a single global
-    aggregate (partial sums on each partition), then the one-row result is unpivoted.
+    The cells of each line are unpivoted into (column, value) rows with a generator
+    and counted by one aggregate for both exports. The aggregate is partial on every
+    partition, so the shuffle carries one row per column and partition; and the
+    generated code stays small however many columns the exports have.
     """
-    reports = []
+    cells = None
     for label, name in EXPORTS:
         export = spark.read.parquet(table_path(tables_dir, name))
         headers = [c for c in export.columns if c != ROW_NUMBER]
-        sums = [F.count(F.lit(1)).alias("lines")]
-        for i, h in enumerate(headers):
-            sums.append(F.sum(values.is_missing(F.col(h)).cast("long")).alias(f"m{i}"))
-            sums.append(F.sum((F.col(h) == UNDEFINED_MARKER).cast("long")).alias(f"u{i}"))
-        totals = export.agg(*sums)
-        rows = F.array(*[F.struct(F.lit(h).alias("column_name"), F.col(f"m{i}").alias("missing"),
-                                  F.col(f"u{i}").alias("undefined_cells"))
-                         for i, h in enumerate(headers)])
-        reports.append(totals.select(F.lit(label).alias("export"), "lines", F.inline(rows)))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out.select("export", "column_name", "lines",
-                      F.coalesce("missing", F.lit(0)).alias("missing"),
-                      F.coalesce("undefined_cells", F.lit(0)).alias("undefined_cells"))
+        pairs = F.array(*[F.struct(F.lit(h).alias("column_name"), F.col(h).alias("v")) for h in headers])
+        part = export.select(F.lit(label).alias("export"), F.inline(pairs))
+        cells = part if cells is None else cells.unionByName(part)
+    return (cells.groupBy("export", "column_name")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.sum(values.is_missing(F.col("v")).cast("long")).alias("missing"),
+                 F.sum((F.col("v") == UNDEFINED_MARKER).cast("long")).alias("undefined_cells")))
 
 
 def applicant_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
