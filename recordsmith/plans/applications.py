@@ -274,7 +274,7 @@ def load_applications(spark: SparkSession, tables_dir: str, target: str | None =
     return refresh_from_source(raw, cleaned, location)
 
 
-# DuckDB reference SQL for the jobs above, over the exports registered as views.
+# DuckDB cross-check SQL for the jobs above, over the exports registered as views.
 
 def _lines_sql(select: str) -> str:
     return f"WITH {sql.applicant_lines_cte()} {select}"

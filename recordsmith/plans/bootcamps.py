@@ -27,6 +27,6 @@ def load_bootcamps(spark: SparkSession, tables_dir: str, target: str | None = No
     return refresh_from_source(docs, warehouse_rows(docs), location)
 
 
-# DuckDB reference SQL for the load above, over the collection registered as a view.
+# DuckDB cross-check SQL for the load above, over the collection registered as a view.
 LOADED_BOOTCAMPS_SQL = "SELECT " + ", ".join(
     f"{sql.json_text('doc', n)} AS {n}" for n in FIELDS) + " FROM bootcamp_docs"

@@ -166,7 +166,7 @@ def students_per_bootcamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     return students.groupBy("IdBootcamp").agg(F.count(F.lit(1)).alias("students"))
 
 
-# DuckDB reference SQL for the jobs above, over the collections registered as views.
+# DuckDB cross-check SQL for the jobs above, over the collections registered as views.
 
 def _field(name: str, doc: str = "doc") -> str:
     return sql.json_text(doc, name)

@@ -197,7 +197,7 @@ def education_date_disagreements(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 
-# DuckDB reference SQL for the jobs above, over the collection registered as a view.
+# DuckDB cross-check SQL for the jobs above, over the collection registered as a view.
 
 def _field(name: str) -> str:
     return sql.json_text("doc", name)

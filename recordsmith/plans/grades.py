@@ -99,7 +99,7 @@ def approx_median_grade_by_discipline(spark: SparkSession, tables_dir: str,
         F.percentile_approx("nota", 0.5, accuracy).alias("median_nota"))
 
 
-# DuckDB reference SQL for the jobs above, over the collections registered as views.
+# DuckDB cross-check SQL for the jobs above, over the collections registered as views.
 
 def _field(name: str) -> str:
     return sql.json_text("doc", name)

@@ -76,14 +76,14 @@ def approx_distinct_applicants_by_uf(spark: SparkSession, tables_dir: str, rsd:
     return people.groupBy("uf").agg(F.approx_count_distinct("cpf", rsd).cast("double").alias("approx_applicants"))
 
 
-# DuckDB reference SQL: the exact distinct count the estimate approximates.
+# DuckDB cross-check SQL: the exact distinct count the estimate approximates.
 _CPF = f"regexp_replace({sql.present('cpf2')}, '[^0-9]', '', 'g')"
 DISTINCT_APPLICANTS_BY_UF_SQL = (
     f"WITH {sql.applicant_lines_cte()} SELECT upper({sql.strip(sql.present('uf'))}) AS uf, "
     f"CAST(count(DISTINCT {_CPF}) AS DOUBLE) AS approx_applicants FROM lines "
     f"WHERE regexp_matches({_CPF}, '^[0-9]{{11}}$') GROUP BY 1")
 
-# DuckDB reference SQL: every pair of named lines compared directly (brute force).
+# DuckDB cross-check SQL: every pair of named lines compared directly (brute force).
 _NAME = f"regexp_replace(lower({sql.strip(sql.present('nome2'))}), '{sql.WHITE}+', ' ', 'g')"
 NEAR_DUPLICATE_PAIRS_SQL = (
     f"WITH {sql.applicant_lines_cte()}, named AS (SELECT export || ':' || linha AS line, "
@@ -94,7 +94,7 @@ NEAR_DUPLICATE_PAIRS_SQL = (
     "FROM named a JOIN named b ON a.line < b.line "
     "WHERE len(list_intersect(a.g, b.g)) / (len(a.g) + len(b.g) - len(list_intersect(a.g, b.g))) >= 0.8")
 
-# DuckDB reference SQL: lines reachable through shared keys, by recursive closure.
+# DuckDB cross-check SQL: lines reachable through shared keys, by recursive closure.
 _EMAIL = f"lower({sql.strip(sql.present('email2'))})"
 APPLICANT_CLUSTERS_SQL = (
     f"WITH RECURSIVE {sql.applicant_lines_cte()}, "

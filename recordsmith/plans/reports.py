@@ -51,7 +51,7 @@ def applicant_funnel_by_state(spark: SparkSession, tables_dir: str) -> DataFrame
             .groupBy("uf", "etapa", "statusInscricao").agg(F.count(F.lit(1)).alias("applications")))
 
 
-# DuckDB reference SQL for the reports above.
+# DuckDB cross-check SQL for the reports above.
 
 def _fold_sql(x: str) -> str:
     return sql.title(f"translate({sql.strip(sql.present(x))}, '{ACCENTED}', '{PLAIN}')")

@@ -1,6 +1,6 @@
-"""Building blocks for the DuckDB reference SQL that states what some jobs return.
+"""Building blocks for the DuckDB cross-check SQL that states what some jobs return.
 
-The reference SQL runs over the same tables registered as views under their names.
+The cross-check SQL runs over the same tables registered as views under their names.
 It is written independently of the Spark code (different engine, different regular
 expression library) and serves as a cross-check of the jobs' results.
 """

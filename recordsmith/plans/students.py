@@ -130,7 +130,7 @@ def duplicate_students_by_cpf(spark: SparkSession, tables_dir: str) -> DataFrame
     return shared.join(ids, "cpf").select("cpf", "students", "student_ids")
 
 
-# DuckDB reference SQL for the jobs above, over the collections registered as views.
+# DuckDB cross-check SQL for the jobs above, over the collections registered as views.
 
 def _field(name: str) -> str:
     return sql.json_text("doc", name)

@@ -145,7 +145,7 @@ def start_continuous(writer_factory, spark: SparkSession, tables_dir: str, inter
     return writer.start() if writer_factory is document_count_writer else writer.start(target)
 
 
-# DuckDB reference SQL: what the daily counts hold once every document has arrived.
+# DuckDB cross-check SQL: what the daily counts hold once every document has arrived.
 DAILY_DOCUMENT_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS collection, CAST(epoch_ms(1000 * ('0x' || substr(_id, 1, 8))::BIGINT) AS DATE) "
     f"AS insert_day, count(*) AS documents FROM {c} GROUP BY 2" for c in COLLECTIONS)

@@ -1,4 +1,4 @@
-"""Compare a job's rows with its DuckDB reference SQL over the same Parquet tables."""
+"""Compare a job's rows with its DuckDB cross-check SQL over the same Parquet tables."""
 
 import datetime as dt
 import glob

@@ -1,9 +1,9 @@
-"""Each job against its reference SQL, on the scaled tables and on the odd rows."""
+"""Each job against its cross-check SQL, on the scaled tables and on the odd rows."""
 
 import os
 
 import pytest
-from reference import assert_same_rows
+from crosscheck import assert_same_rows
 
 from recordsmith.plans import applications as apps
 
@@ -28,6 +28,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_crosscheck_sql(spark, data_root, folder, job, sql):
     tables = os.path.join(data_root, folder)
     assert_same_rows(job(spark, tables), tables, sql)

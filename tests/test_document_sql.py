@@ -1,9 +1,9 @@
-"""Document jobs against their reference SQL, on the scaled tables and on the odd rows."""
+"""Document jobs against their cross-check SQL, on the scaled tables and on the odd rows."""
 
 import os
 
 import pytest
-from reference import assert_same_rows, duckdb_rows
+from crosscheck import assert_same_rows, duckdb_rows
 
 from recordsmith.plans import bootcamps, collections, education, grades, identity, reports, students
 
@@ -43,7 +43,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_crosscheck_sql(spark, data_root, folder, job, sql):
     tables = os.path.join(data_root, folder)
     assert_same_rows(job(spark, tables), tables, sql)
 

@@ -2,7 +2,7 @@
 
 import os
 
-from reference import normalized
+from crosscheck import normalized
 
 from recordsmith.functions.rules import APPLICANT_HEADERS
 from recordsmith.sources import exports

@@ -4,7 +4,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from reference import duckdb_rows, normalized
+from crosscheck import duckdb_rows, normalized
 
 from recordsmith.plans import applications, grades
 from recordsmith.streaming import loads
