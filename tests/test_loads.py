@@ -1,10 +1,14 @@
 """Full-refresh loads: an empty collection keeps the previous table."""
 
+import json
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+from crosscheck import normalized
+from pyspark.sql import functions as F
 
-from recordsmith.plans import bootcamps
+from recordsmith.plans import applications, bootcamps, grades, students
 from recordsmith.sinks.tables import read_table
 
 
@@ -22,3 +26,46 @@ def test_empty_collection_keeps_previous_table(spark, data_root, scratch_dir):
     assert bootcamps.load_bootcamps(spark, empty, target=target).count() == 0
     assert read_table(spark, target).count() == table.num_rows
     assert bootcamps.load_bootcamps(spark, full, target=target).count() == table.num_rows
+
+
+def test_application_table_types(spark, data_root, scratch_dir):
+    table = applications.load_applications(spark, os.path.join(data_root, "sf0.001"),
+                                           target=os.path.join(scratch_dir, "apps"))
+    types = dict(table.dtypes)
+    assert len(table.columns) == 46 and table.columns[0] == "dataNascimento"
+    assert types["dataNascimento"] == types["dataExpedicao"] == types["dataInscricao"] == "date"
+    assert types["mediaTesteLogico"] == types["mediaTesteTecnico"] == types["notaDinamica"] == "double"
+    assert types["laudo"] == types["colaboradorParceira"] == "boolean"
+    assert types["dataAssinaturaDistrato"] == "timestamp_ntz"
+    assert {t for c, t in types.items()} <= {"string", "date", "double", "boolean", "timestamp_ntz"}
+
+
+def test_merge_jobs_are_idempotent_and_update(spark, data_root, scratch_dir):
+    source = os.path.join(data_root, "sf0.01")
+    target = os.path.join(scratch_dir, "students")
+    first = normalized(tuple(r) for r in students.merge_students_latest(spark, source, target=target).collect())
+    again = normalized(tuple(r) for r in students.merge_students_latest(spark, source, target=target).collect())
+    assert first == again and len(first) > 0
+
+    # A later load with one changed student (made-up name) updates that key only.
+    table = pq.read_table(os.path.join(source, "student_docs.parquet")).to_pandas()
+    newest = table.sort_values("_id").iloc[-1]
+    doc = json.loads(newest["doc"])
+    doc["nome"] = "Nome Trocado Para o Teste"
+    update_dir = os.path.join(scratch_dir, "update")
+    os.makedirs(update_dir)
+    changed = table[table._id == newest["_id"]].assign(doc=json.dumps(doc, ensure_ascii=False))
+    pq.write_table(pa.Table.from_pandas(changed, preserve_index=False), os.path.join(update_dir, "student_docs.parquet"))
+    merged = {r.IdEstudante: r.nome for r in students.merge_students_latest(spark, update_dir, target=target).collect()}
+    assert len(merged) == len(first)
+    assert merged[doc["IdEstudante"]] == "Nome Trocado Para o Teste"
+
+
+def test_quarantine_tables_hold_the_offending_documents(spark, data_root, scratch_dir):
+    source = os.path.join(data_root, "odd")
+    location = os.path.join(scratch_dir, "quarantine")
+    checked = grades.conform_grade_types(spark, source, quarantine=location)
+    flagged = {r._id for r in checked.where(F.size("bad_fields") > 0).collect()}
+    stored = read_table(spark, location)
+    assert flagged and {r._id for r in stored.collect()} == flagged
+    assert "doc" in stored.columns
