@@ -77,12 +77,8 @@ def with_clean_course(df: DataFrame, source: str, target: str) -> DataFrame:
     dictionary = (keyed.select(key).dropDuplicates()
                   .withColumn(fixed, text.replace_course_terms(F.col(key)))
                   .select(key, text.title_case(text.expand_course_abbreviations(F.col(fixed))).alias(target)))
-    out = keyed.drop(target) if target in df.columns else keyed
-    cols = [F.col(c) for c in df.columns if c != target]
-    joined = out.join(dictionary, key, "left")
-    if target in df.columns:
-        return joined.select(*[F.col(target) if c == target else F.col(c) for c in df.columns])
-    return joined.select(*cols, F.col(target))
+    order = df.columns if target in df.columns else [*df.columns, target]
+    return keyed.drop(target).join(dictionary, key, "left").select(*order)
 
 
 # Jobs over the raw stacked lines.
