@@ -12,6 +12,7 @@ Old versions are kept; removing them is a retention decision for the operator.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 import uuid
 from collections.abc import Sequence
@@ -23,6 +24,8 @@ from pyspark.sql import types as T
 
 COMMITS = "_commits"
 
+log = logging.getLogger(__name__)
+
 # CSV layout of published exports: header line, RFC 4180 quoting, values written as
 # they are (no trimming), null as an empty field and empty text as "".
 CSV_WRITE_OPTIONS = {
@@ -84,6 +87,7 @@ def replace_table(df: DataFrame, path: str, skip_empty: bool = True, fmt: str =
     no rows: then nothing is written and the previous version stays current.
     """
     if skip_empty and df.isEmpty():
+        log.warning("no rows; %s keeps its current version", path)
         return None
     version = _new_version()
     writer = df.write.format(fmt).options(**(options or {})).mode("errorifexists")
@@ -104,6 +108,7 @@ def refresh_from_source(source: DataFrame, rows: DataFrame, path: str) -> DataFr
     stored, or the (empty) cleaned rows when the load was skipped.
     """
     if source.isEmpty():
+        log.warning("source is empty; %s keeps its current version", path)
         return rows
     version = replace_table(rows, path, skip_empty=False)
     return rows.sparkSession.read.parquet(version)
@@ -116,6 +121,7 @@ def load_if_nonempty(df: DataFrame, load, *args, **kwargs) -> bool:
     The emptiness check reads at most one row.
     """
     if df.isEmpty():
+        log.warning("input is empty; %s skipped", getattr(load, "__name__", "load"))
         return False
     load(df, *args, **kwargs)
     return True

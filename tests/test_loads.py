@@ -12,7 +12,7 @@ from recordsmith.plans import applications, bootcamps, grades, students
 from recordsmith.sinks.tables import read_table
 
 
-def test_empty_collection_keeps_previous_table(spark, data_root, scratch_dir):
+def test_empty_collection_keeps_previous_table(spark, data_root, scratch_dir, caplog):
     table = pq.read_table(os.path.join(data_root, "sf0.01", "bootcamp_docs.parquet"))
     full, empty = os.path.join(scratch_dir, "full"), os.path.join(scratch_dir, "empty")
     os.makedirs(full)
@@ -24,6 +24,7 @@ def test_empty_collection_keeps_previous_table(spark, data_root, scratch_dir):
     loaded = bootcamps.load_bootcamps(spark, full, target=target)
     assert loaded.count() == table.num_rows
     assert bootcamps.load_bootcamps(spark, empty, target=target).count() == 0
+    assert any("keeps its current version" in r.getMessage() for r in caplog.records)
     assert read_table(spark, target).count() == table.num_rows
     assert bootcamps.load_bootcamps(spark, full, target=target).count() == table.num_rows
 
