@@ -32,12 +32,15 @@ MODULES = [applications, bootcamps, classifier, collections, education, grades,
 
 
 def available_jobs() -> dict:
-    """Every public function of the job modules that takes (spark, tables_dir)."""
+    """Every public function of the job modules that takes (spark, tables_dir) and
+    returns a DataFrame."""
     jobs = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables_dir"]:
+            signature = inspect.signature(fn)
+            takes_tables = list(signature.parameters)[:2] == ["spark", "tables_dir"]
+            returns_frame = "DataFrame" in str(signature.return_annotation)
+            if fn.__module__ == module.__name__ and not name.startswith("_") and takes_tables and returns_frame:
                 jobs[name] = fn
     return jobs
 
