@@ -77,3 +77,58 @@ def test_insert_time(spark):
     got = column_values(spark, ["65babea60100000000000000"], lambda c: dates.format_iso(dates.insert_time(c)))
     stamp = dt.datetime.fromtimestamp(int("65babea6", 16), dt.timezone.utc)
     assert got == [stamp.strftime("%Y-%m-%d %H:%M:%S")]
+
+
+def _python_day_first(text, max_year=2024):
+    """The day-first rule written directly in Python, for comparison."""
+    import re
+
+    if text is None:
+        return None
+    m = re.match(r"([0-9]{2})/([0-9]{2})/([0-9]{2,4})", text)
+    if not m:
+        return None
+    day, month, year_text = int(m.group(1)), int(m.group(2)), m.group(3)
+    year = int(year_text)
+    if len(year_text) == 2:
+        year = 2000 + year if year < 25 else 1900 + year
+    if year > max_year or not 1 <= month <= 12:
+        return None
+    try:
+        dt.date(year, month, day)
+    except ValueError:
+        return None
+    return f"{day:02d}/{month:02d}/{year}"
+
+
+def test_validate_date_matches_python_on_random_text(spark):
+    import random
+
+    rng = random.Random(5)
+
+    def part(value):
+        return rng.choice([f"{value:02d}", f"{value:02d}", str(value), f"{value:03d}"])
+
+    def year():
+        return rng.choice([f"{rng.randint(0, 99):02d}", str(rng.randint(1890, 2030)), str(rng.randint(0, 999)),
+                           str(rng.randint(0, 9))])
+
+    samples = []
+    for _ in range(800):
+        text = f"{part(rng.randint(0, 32))}/{part(rng.randint(0, 13))}/{year()}"
+        samples.append(rng.choice(["", "", " ", "x"]) + text + rng.choice(["", "", " 10:30", "x", "/"]))
+    samples += [f"{d:02d}/{m:02d}/{y}" for d, m, y in [(29, 2, 2000), (29, 2, 1900), (29, 2, 2024), (31, 4, 2020)]]
+    assert sum(_python_day_first(x) is not None for x in samples) > 50
+    got = column_values(spark, samples, lambda c: dates.validate_date(c, max_year=2024))
+    assert got == [_python_day_first(s) for s in samples]
+
+    def as_date(text):
+        valid = _python_day_first(text)
+        if valid is None:
+            return None
+        day, month, year = (int(x) for x in valid.split("/"))
+        value = dt.date(year, month, day) if year >= 1 else None
+        return value if value is not None and value >= dt.date(1677, 9, 22) else None
+
+    cleaned = column_values(spark, samples, lambda c: dates.clean_date(c, max_year=2024))
+    assert cleaned == [as_date(s) for s in samples]
