@@ -132,3 +132,54 @@ def test_validate_date_matches_python_on_random_text(spark):
 
     cleaned = column_values(spark, samples, lambda c: dates.clean_date(c, max_year=2024))
     assert cleaned == [as_date(s) for s in samples]
+
+
+def _python_lenient(text):
+    """The lenient timestamp rule written directly in Python, for comparison."""
+    import re
+
+    if text is None:
+        return None
+
+    def make(*parts):
+        try:
+            return dt.datetime(*parts)
+        except ValueError:
+            return None
+
+    if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+        return make(int(text[:4]), int(text[5:7]), int(text[8:10]))
+    if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?", text):
+        return make(int(text[:4]), int(text[5:7]), int(text[8:10]), int(text[11:13]), int(text[14:16]),
+                    int(text[17:19]))
+    if re.fullmatch(r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", text):
+        a, b, year = (int(x) for x in text.split("/"))
+        return make(year, a, b) or make(year, b, a)
+    return None
+
+
+def test_lenient_timestamp_matches_python_on_random_text(spark):
+    import random
+
+    rng = random.Random(9)
+
+    def two(limit):
+        return f"{rng.randint(0, limit):02d}"
+
+    samples = []
+    for _ in range(800):
+        year = str(rng.randint(1000, 2999))
+        kind = rng.randrange(4)
+        if kind == 0:
+            text = f"{year}-{two(13)}-{two(32)}"
+        elif kind == 1:
+            sep = rng.choice(["T", " ", "_"])
+            frac = rng.choice(["", ".1", ".123", ".", ".12345"])
+            text = f"{year}-{two(13)}-{two(32)}{sep}{two(25)}:{two(61)}:{two(61)}{frac}"
+        else:
+            text = f"{rng.choice([str(rng.randint(0, 32)), two(32)])}/{rng.choice([str(rng.randint(0, 13)), two(13)])}/{year}"
+        samples.append(text + rng.choice(["", "", "", " ", "Z"]))
+    want = [_python_lenient(s) for s in samples]
+    assert sum(w is not None for w in want) > 200
+    got = column_values(spark, samples, lambda c: dates.format_iso(dates.parse_lenient_timestamp(c)))
+    assert got == [w.strftime("%Y-%m-%d %H:%M:%S") if w else None for w in want]
