@@ -133,3 +133,24 @@ def test_value_mapping_helpers(spark):
         "sim", "nao", None]
     assert column_values(spark, [None, ""], lambda c: values.fill_missing(c, "Não Informado")) == [
         "Não Informado", ""]
+
+
+def test_zero_pad_matches_python_on_random_text(spark):
+    import random
+    import re
+
+    rng = random.Random(3)
+    spaces = ["", "", " ", "\t", " ", " ", "\x1c"]
+    samples = []
+    for _ in range(600):
+        core = rng.choice(["", "", "-", "+"]) + "".join(rng.choice("0123456789") for _ in range(rng.randint(0, 10)))
+        core += rng.choice(["", "", ".0", ".00", ".", ".5", "-100", "e3"])
+        samples.append(rng.choice(spaces) + core + rng.choice(spaces))
+
+    def python_pad(text):
+        t = text.strip()
+        if not re.fullmatch(r"[+-]?[0-9]+(\.0*)?", t):
+            return None
+        return str(int(float(t))).zfill(8) if len(t) < 16 else str(int(t.split(".")[0])).zfill(8)
+
+    assert column_values(spark, samples, lambda c: text.zero_pad(c, 8)) == [python_pad(s) for s in samples]
