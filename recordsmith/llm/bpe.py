@@ -9,7 +9,6 @@ joined tokens are those of the whole text.
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -18,13 +17,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from recordsmith.llm.common import whole_text
 
-#: Longest word looked up by itself in a piece of a long text, and how many are remembered.
-WORD, WORDS = 64, 500_000
+#: Words that are remembered, and characters of the longest one.
+WORDS, LONGEST = 700_000, 64
+#: ASCII white space.
+SPACE = " \t\n\v\f\r"
 #: Characters on each side of a cut that the first window has. A token that the tokenizer
 #: finds as a whole, such as an end-of-text mark, must fit in half of it.
 REACH = 64
@@ -32,7 +32,7 @@ REACH = 64
 
 def _split(text: str) -> list[str]:
     """Words between single characters of ASCII white space; empty ones keep the places."""
-    for space in "\t\n\v\f\r":
+    for space in SPACE[1:]:
         text = text.replace(space, " ")
     return text.split(" ")
 
@@ -55,7 +55,8 @@ class _Words(dict):
         if len(self) >= WORDS:
             self.clear()
         found = self.encode(word)
-        self[word] = found
+        if len(word) <= LONGEST:
+            self[word] = found
         return found
 
 
@@ -72,7 +73,6 @@ class Encoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.known = _Words(lambda word: self._ids(word).tobytes())
-        self.placed = _Words(self._places)
         probe = "a b\n\nc  d. 1 2\t3"
         self.by_word = self._ids(probe).tolist() == [i for w in probe.split() for i in self._ids(w).tolist()]
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
@@ -86,31 +86,26 @@ class Encoder:
         spans = np.array(found.offsets, np.int64).reshape(-1, 2)
         return Tokens(np.array(found.ids, np.int32), spans[:, 0], spans[:, 1])
 
-    def _places(self, word: str) -> bytes:
-        """Id, start and end of each token, one after the other."""
-        found = self.tokenizer.encode(word, add_special_tokens=False)
-        return array("i", [x for i, place in zip(found.ids, found.offsets) for x in (i, *place)]).tobytes()
-
     def ids(self, text: str) -> np.ndarray:
         """Token ids of a text that needs no cutting."""
         if not self.by_word:
             return self._ids(text)
         return np.frombuffer(b"".join(map(self.known.__getitem__, _split(text))), np.int32)
 
-    def tokens(self, text: str) -> Tokens:
-        """Token ids and their places, for a piece of a longer text."""
-        words = _split(text) if self.by_word else []
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        if not words or lengths.max() > WORD:
-            return self._whole(text)
-        found = [self.placed[w] for w in words]
-        counts = np.fromiter(map(len, found), np.int64, len(found)) // 12
-        at = np.repeat(np.cumsum(lengths + 1) - lengths - 1, counts)
-        ids, starts, ends = np.frombuffer(b"".join(found), np.int32).reshape(-1, 3).T
-        return Tokens(ids, starts + at, ends + at)
-
-    def join(self, one_text: str, one: Tokens, other_text: str, other: Tokens) -> Tokens:
-        """Tokens of the joined text from those of its halves."""
+    def join(self, one_text: str, one: np.ndarray, other_text: str, other: np.ndarray) -> np.ndarray:
+        """Token ids of the joined text from those of its halves.
+
+        Only what lies between the white space before and after the cut can change; a text
+        without white space is one such stretch."""
+        start, stop = 0, len(other_text)
+        if self.by_word:
+            start = max(one_text.rfind(c, 0, -REACH) for c in SPACE) + 1 if len(one_text) > REACH else 0
+            stop = min((k for c in SPACE if (k := other_text.find(c, REACH)) >= 0), default=stop)
+        left, right = self._whole(one_text[start:]), self._whole(other_text[:stop])
+        middle = self._join_stretch(one_text[start:], left, other_text[:stop], right)
+        return np.concatenate([one[:len(one) - len(left.ids)], middle.ids, other[len(right.ids):]])
+
+    def _join_stretch(self, one_text: str, one: Tokens, other_text: str, other: Tokens) -> Tokens:
         cut, reach = len(one_text), REACH
         other = Tokens(other.ids, other.starts + cut, other.ends + cut)
         while True:
@@ -128,7 +123,7 @@ class Encoder:
                 return Tokens(*(np.concatenate([getattr(t, name)[s] for t, s in parts]) for name in Tokens._fields))
             reach *= 2
 
-    def join_tree(self, texts: list[str], tokens: list[Tokens]) -> Tokens:
+    def join_tree(self, texts: list[str], tokens: list[np.ndarray]) -> np.ndarray:
         """Joins neighbours, then pairs of those, until one is left."""
         while len(texts) > 1:
             pairs = range(0, len(texts) - 1, 2)
@@ -138,6 +133,13 @@ class Encoder:
             texts = [texts[k] + texts[k + 1] for k in pairs] + texts[rest]
         return tokens[0]
 
+    def pack(self, ids: np.ndarray) -> bytes:
+        """The ids in as few bytes as the vocabulary allows."""
+        return ids.astype(np.uint16 if len(self.pieces) <= 1 << 16 else np.int32).tobytes()
+
+    def unpack(self, data: bytes) -> np.ndarray:
+        return np.frombuffer(data, np.uint16 if len(self.pieces) <= 1 << 16 else np.int32).astype(np.int32)
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids, special tokens included."""
         if self.tokenizer.decoder is not None:
@@ -168,12 +170,12 @@ def _encoder(content: str) -> Encoder:
 
 def _lists(rows: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*rows, []]).astype(np.int32)))
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.array([], np.int32), *rows])))
 
 
-def _both_ways(name: str, keys: pa.Array, ids: list[np.ndarray], encoder: Encoder) -> pa.RecordBatch:
+def _both_ways(keys: pa.Array, ids: list[np.ndarray], encoder: Encoder) -> pa.RecordBatch:
     texts = pa.array(map(encoder.decode, ids), pa.string())
-    return pa.RecordBatch.from_arrays([keys, _lists(ids), texts], names=[name, "ids", "decoded"])
+    return pa.RecordBatch.from_arrays([keys, _lists(ids), texts], names=["id", "ids", "decoded"])
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text",
@@ -186,44 +188,41 @@ def encode_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", te
     missing text counts as empty and has no tokens.
 
     Texts of more than `piece` characters are cut into pieces that any task may encode.
-    Copies of a long text are encoded once. Only the tokens of one text must fit in a task.
+    Only the tokens of one text must fit in a task.
     """
     with open(tokenizer, encoding="utf-8") as file:
         content = docs.sparkSession.sparkContext.broadcast(file.read())
     docs = docs.select(F.col(doc_id).alias("id"), whole_text(docs[text]).alias("text"))
     is_long = F.length("text") > piece
-    key = T.StructType([docs.schema["id"]]).simpleString()[len("struct<"):-1].replace(":", " ", 1)
+    key = f"id {docs.schema['id'].dataType.simpleString()}"
 
     def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(content.value)
         for whole in batches:
             for start in range(0, whole.num_rows, rows):
                 batch = whole.slice(start, rows)
-                yield _both_ways("id", batch.column(0), [encoder.ids(t) for t in batch.column(1).to_pylist()], encoder)
+                yield _both_ways(batch.column(0), [encoder.ids(t) for t in batch.column(1).to_pylist()], encoder)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(content.value)
-        for whole in batches:
-            for start in range(0, whole.num_rows, 64):
-                batch = whole.slice(start, 64)
-                found = [encoder.tokens(t) for t in batch.column("part").to_pylist()]
-                columns = [_lists([getattr(t, f) for t in found]) for f in Tokens._fields]
-                yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*batch.schema.names, *Tokens._fields])
+        for batch in batches:
+            ids = pa.array([encoder.pack(encoder.ids(t.as_py())) for t in batch.column("part")], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*batch.schema.names, "ids"])
 
     def join(pieces: pa.Table) -> pa.Table:
         encoder = _encoder(content.value)
         pieces = pieces.sort_by("place")
-        tokens = [Tokens(*(t.values.to_numpy() for t in row)) for row in zip(*(pieces[f] for f in Tokens._fields))]
-        ids = encoder.join_tree(pieces["part"].to_pylist(), tokens).ids
-        return pa.Table.from_batches([_both_ways("digest", pa.array(pieces["digest"][:1].to_pylist()), [ids], encoder)])
+        # Rows that repeat both id and text are in one group, which has each place as often.
+        copies = sum(p == 0 for p in pieces["place"].to_pylist())
+        texts, packed = (pieces[c].to_pylist()[::copies] for c in ("part", "ids"))
+        ids = encoder.join_tree(texts, [encoder.unpack(p) for p in packed])
+        return pa.Table.from_batches([_both_ways(pieces["id"][:copies].combine_chunks(), [ids] * copies, encoder)])
 
     whole = docs.where(~is_long).mapInArrow(short, f"{key}, ids array<int>, decoded string")
-    long = docs.where(is_long).withColumn("digest", F.sha2("text", 256))
-    starts = F.sequence(F.lit(0), F.floor((F.length("text") - 1) / piece))
-    parts = (long.groupBy("digest").agg(F.first("text").alias("text"))
-             .select("digest", "text", F.explode(starts).alias("place"))
-             .select("digest", "place", F.substring("text", F.col("place") * piece + 1, F.lit(piece)).alias("part")))
-    encoded = parts.mapInArrow(cut, "digest string, place long, part string, ids array<int>, starts array<int>, ends array<int>")
-    joined = encoded.groupBy("digest").applyInArrow(join, "digest string, ids array<int>, decoded string")
-    return (whole.unionByName(long.select("id", "digest").join(joined, "digest").select("id", "ids", "decoded"))
-            .withColumnRenamed("id", doc_id))
+    places = F.sequence(F.lit(0), F.floor((F.length("text") - 1) / piece))
+    parts = (docs.where(is_long).select("id", F.xxhash64("text").alias("print"), "text", F.explode(places).alias("place"))
+             .select("id", "print", "place", F.substring("text", F.col("place") * piece + 1, F.lit(piece)).alias("part"))
+             .repartition("id", "print", "place"))
+    encoded = parts.mapInArrow(encode, f"{key}, print long, place long, part string, ids binary")
+    joined = encoded.groupBy("id", "print").applyInArrow(join, f"{key}, ids array<int>, decoded string")
+    return whole.unionByName(joined).withColumnRenamed("id", doc_id)
