@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from recordsmith.llm.common import settled, written
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+#: Documents that the prior counts for at least, however much hosts differ.
+LEAST_PRIOR = 5.0
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 
 
@@ -106,7 +108,7 @@ def host_rates(counts: DataFrame) -> DataFrame:
         # Weighted variance between hosts, corrected for the binomial noise within them.
         free = total - (all_hosts["squares"] or 0) / total
         between = ((all_hosts[f"{r}_spread"] or 0) - total * mean**2 - (all_hosts["hosts"] - 1) * within) / free if free else 0
-        strength = max(within / between - 1, 0.0) if between > 0 else float(total)
+        strength = max(within / between - 1, LEAST_PRIOR) if between > 0 else float(total)
         out.append(((F.col(r) + strength * mean) / (n + strength)).alias(r))
     return hosts.select(*out)
 

@@ -88,6 +88,8 @@ def linked(one: np.ndarray, other: np.ndarray, radius: int, rows: int = 256) ->
     """Compares each fingerprint of `one` with each of `other`. Returns links that connect
     the same fingerprints as all pairs within the radius would, at most one per entry."""
     both = np.concatenate([one, other])
+    # numpy counts the bits of a negative number's absolute value.
+    one, other = one.view(np.uint64), other.view(np.uint64)
     labels = np.arange(len(both))
     for start in range(0, len(one), rows):
         i, j = np.nonzero(np.bitwise_count(one[start:start + rows, None] ^ other[None, :]) <= radius)
