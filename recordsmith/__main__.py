@@ -2,6 +2,7 @@
 
     python -m recordsmith load_applications s3://landing/2024-09-05
     python -m recordsmith clean_education_labels /data/raw --output /data/labels --format parquet
+    python -m recordsmith merge_students_latest s3://landing/2024-09-06 --target s3://warehouse/students
     spark-submit --py-files recordsmith.zip recordsmith/__main__.py load_students /data/raw
 
 Jobs that load a warehouse table write it themselves; `--output` additionally saves
@@ -52,9 +53,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", help="folder holding the raw tables as Parquet")
     parser.add_argument("--output", help="also save the job's result here")
     parser.add_argument("--format", default="parquet", help="format of --output (parquet, csv, json, ...)")
+    parser.add_argument("--target", help="table that the job loads; the same one for daily folders that belong together")
     args = parser.parse_args(argv)
+    options = {"target": args.target} if args.target else {}
+    if options and "target" not in inspect.signature(jobs[args.job]).parameters:
+        parser.error(f"{args.job} has no target table")
     spark = SparkSession.builder.appName(f"recordsmith-{args.job}").getOrCreate()
-    result = jobs[args.job](spark, args.tables_dir)
+    result = jobs[args.job](spark, args.tables_dir, **options)
     if args.output:
         result.write.mode("overwrite").format(args.format).save(args.output)
     return 0

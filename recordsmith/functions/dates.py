@@ -82,7 +82,7 @@ def parse_day_first_datetime(c: Column | str, drop: str = ",") -> Column:
     real date and time; `05/09/2024` without a time gives null.
     """
     text = F.translate(_col(c), drop, "") if drop else _col(c)
-    pattern = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+    pattern = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
     parts = [_int(F.regexp_extract(text, pattern, i)) for i in range(1, 7)]
     day, month, year, hour, minute, second = parts
     ok = (text.rlike(pattern) & is_real_date(year, month, day) & hour.between(0, 23)
@@ -94,7 +94,7 @@ def parse_day_first_date(c: Column | str) -> Column:
     """DATE from the whole text `d/M/yyyy` (one- or two-digit day and month,
     four-digit year), else null."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(c, "d/M/yyyy"))
+    return F.when(c.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"), F.try_to_date(c, "d/M/yyyy"))
 
 
 def _utc_reading(text: Column, pattern: str) -> Column:
@@ -112,9 +112,9 @@ def parse_lenient_timestamp(c: Column | str) -> Column:
     bare dates are midnight; anything else is null.
     """
     c = _col(c)
-    iso_date = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-    iso_time = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
-    slash = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+    iso_date = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+    iso_time = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
+    slash = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
     with_time = F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, 12, 8))
     return (F.when(c.rlike(iso_date), _utc_reading(c, "yyyy-MM-dd"))
             .when(c.rlike(iso_time), _utc_reading(with_time, "yyyy-MM-dd HH:mm:ss"))

@@ -107,7 +107,7 @@ def zero_pad(c: Column | str, width: int = 8) -> Column:
     with `str.zfill`). Longer numbers are kept whole. Anything else gives null.
     """
     text = strip_space(c)
-    valid = text.rlike(r"^[+-]?[0-9]+(\.0*)?$")
+    valid = text.rlike(r"^[+-]?[0-9]+(\.0*)?\z")
     sign = F.regexp_extract(text, r"^([+-]?)", 1)
     digits = F.regexp_replace(F.regexp_extract(text, r"^[+-]?([0-9]+)", 1), r"^0+(?=[0-9])", "")
     negative = (sign == "-") & (digits != "0")

@@ -67,7 +67,7 @@ def plain_decimal(c: Column | str, exponent: bool = False) -> Column:
     """The DOUBLE a plain decimal text denotes (`.` separator, optional sign, no digit
     grouping, optionally an exponent), else null. `7,5`, `NaN` and `dez` give null."""
     c = _col(c)
-    pattern = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)" + (r"([eE][+-]?[0-9]+)?" if exponent else "") + "$"
+    pattern = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)" + (r"([eE][+-]?[0-9]+)?" if exponent else "") + r"\z"
     return F.when(c.rlike(pattern), c.try_cast("double"))
 
 
@@ -75,9 +75,11 @@ def whole_number(c: Column | str) -> Column:
     """The BIGINT a numeric text denotes when it is a whole number (`2`, `2.0`,
     `-3`, `2e1`), else null (`1.5`, `dois`, `n/a`, out of range)."""
     c = _col(c)
-    numeric = c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
-    dec = c.try_cast("decimal(38,9)")
-    return F.when(numeric & (dec == F.floor(dec)), dec.try_cast("bigint"))
+    plain = c.rlike(r"^[+-]?([0-9]+\.?0*|\.0+)\z")
+    scaled = c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[eE][+-]?[0-9]+\z")
+    dec = c.try_cast("decimal(38,18)")
+    exact = scaled & (dec == F.floor(dec)) & (dec.cast("double") == c.try_cast("double"))
+    return F.when(plain, c.try_cast("decimal(38,0)").try_cast("bigint")).when(exact, dec.try_cast("bigint"))
 
 
 def boolean_text(c: Column | str) -> Column:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from recordsmith.session import ensure_checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", key: str = "key",
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     `nodes` holds one row per node (column `node`); `edges` links nodes to shared keys
@@ -23,15 +22,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
 
     The min-aggregations are computed partially on each partition, so a key shared by
     a large share of all nodes costs one row per partition in the shuffle. Returns
-    (`node`, `component`). Raises if the labels still change after `max_rounds`.
+    (`node`, `component`).
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     links = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).where(F.col("k").isNotNull()) \
-        .dropDuplicates().checkpoint()
-    labels = nodes.select(F.col(node).alias("n")).dropDuplicates() \
-        .select("n", F.col("n").alias("c")).checkpoint()
-    for _ in range(max_rounds):
+        .dropDuplicates()
+    # A key of one node links nothing, and a node without a shared key is its own component.
+    shared = links.groupBy("k").agg(F.count(F.lit(1)).alias("nodes")).where("nodes > 1").select("k")
+    links = links.join(shared, "k").checkpoint()
+    everyone = nodes.select(F.col(node).alias("n")).dropDuplicates()
+    labels = links.select("n").dropDuplicates().select("n", F.col("n").alias("c")).checkpoint()
+    while True:
         key_label = links.join(labels, "n").groupBy("k").agg(F.min("c").alias("kc"))
         node_label = links.join(key_label, "k").groupBy("n").agg(F.min("kc").alias("nc"))
         spread = labels.join(node_label, "n", "left").select(
@@ -46,5 +48,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
         moved = updated.where("moved").limit(1).count()
         labels = updated.select("n", "c")
         if moved == 0:
-            return labels.select(F.col("n").alias(node), F.col("c").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+            return everyone.join(labels, "n", "left").select(F.col("n").alias(node), F.coalesce("c", "n").alias("component"))

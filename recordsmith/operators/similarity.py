@@ -2,10 +2,11 @@
 
 Exact all-pairs search without comparing every pair (prefix filtering): order every
 n-gram by how many distinct texts contain it, rarest first. If two sets have a Jaccard
-index of at least t, each set's first |S| - ceil(t|S|) + 1 n-grams in that order share
-at least one n-gram with the other set's. Candidate pairs are therefore found by a join
-on prefix n-grams only, which are the rare ones, and then verified exactly. Identical
-texts are collapsed first, so a text repeated many times is one candidate, not many.
+index of at least t, each set's first |S| - ceil(t|S|) + k n-grams in that order share
+at least k n-grams with the other set's. Candidate pairs are therefore found by a join
+on k prefix n-grams at once, and then verified exactly. With k = 3 even common n-grams
+make few candidates. Identical texts are collapsed first, so a text repeated many times is
+one candidate, not many.
 """
 
 from __future__ import annotations
@@ -28,6 +29,25 @@ def _min_overlap(size: Column, threshold: float) -> Column:
     return F.ceil(size * threshold - _EPSILON)
 
 
+def _prefix_keys(threshold: float) -> Column:
+    """Hashes of what two similar sets must share: three n-grams of their prefixes.
+
+    Above a threshold of 2/3, a set of one or two n-grams is similar only to an equal set,
+    which is then its key. Below it, single n-grams are the keys."""
+    slack = F.col("s") - _min_overlap(F.col("s"), threshold)
+    if threshold <= 2 / 3:
+        return F.transform(F.slice("g", F.lit(1), (slack + 1).cast("int")), lambda x: F.xxhash64(x))
+    last = (slack + 2).cast("int")
+
+    def places(start: Column, stop: Column) -> Column:
+        return F.when(start <= stop, F.sequence(start, stop)).otherwise(F.array().cast("array<int>"))
+
+    triples = F.flatten(F.flatten(F.transform(places(F.lit(0), last - 2), lambda i: F.transform(
+        places(i + 1, last - 1), lambda j: F.transform(places(j + 1, last), lambda k: F.xxhash64(
+            F.get("g", i), F.get("g", j), F.get("g", k)))))))
+    return F.when(F.col("s") < 3, F.array(F.xxhash64("g"))).otherwise(triples)
+
+
 def similar_text_pairs(texts: DataFrame, text: str = "text", threshold: float = 0.8,
                        n: int = 3) -> DataFrame:
     """Distinct texts -> (`text_1`, `text_2`, `similarity`) with text_1 < text_2 and a
@@ -35,23 +55,22 @@ def similar_text_pairs(texts: DataFrame, text: str = "text", threshold: float =
     distinct = texts.select(F.col(text).alias("t")).where(F.col("t").isNotNull()).dropDuplicates()
     grams = distinct.select("t", F.explode(ngram_set(F.col("t"), n)).alias("gram"))
     frequency = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
-    # One row per text: its n-grams from rarest to most common; the set and its size
-    # ride along so candidates can be verified without joining back.
+    # One row per text: its n-grams from rarest to most common.
     ordered = (grams.join(frequency, "gram")
                .groupBy("t").agg(F.array_sort(F.collect_list(F.struct("df", "gram"))).alias("o"))
                .select("t", F.transform("o", lambda x: x["gram"]).alias("g"))
                .withColumn("s", F.size("g")))
-    prefix_length = (F.col("s") - _min_overlap(F.col("s"), threshold) + 1).cast("int")
-    prefixes = ordered.select("t", "g", "s", F.explode(F.slice("g", 1, prefix_length)).alias("gram"))
-    left = prefixes.select(F.col("t").alias("t1"), F.col("g").alias("g1"), F.col("s").alias("s1"), "gram")
-    right = prefixes.select(F.col("t").alias("t2"), F.col("g").alias("g2"), F.col("s").alias("s2"), "gram")
-    inter = F.size(F.array_intersect("g1", "g2"))
-    scored = (left.join(right, "gram")
-              .where((F.col("t1") < F.col("t2"))
-                     & (F.col("s2") >= _min_overlap(F.col("s1"), threshold))
-                     & (F.col("s1") >= _min_overlap(F.col("s2"), threshold)))
-              .select("t1", "t2", (inter / (F.col("s1") + F.col("s2") - inter)).alias("similarity")))
-    return (scored.where(F.col("similarity") >= threshold).dropDuplicates(["t1", "t2"])
+    keyed = ordered.select("t", "s", F.explode(_prefix_keys(threshold)).alias("key"))
+    left = keyed.select(F.col("t").alias("t1"), F.col("s").alias("s1"), "key")
+    right = keyed.select(F.col("t").alias("t2"), F.col("s").alias("s2"), "key")
+    candidates = (left.join(right, "key")
+                  .where((F.col("t1") < F.col("t2"))
+                         & (F.col("s2") >= _min_overlap(F.col("s1"), threshold))
+                         & (F.col("s1") >= _min_overlap(F.col("s2"), threshold)))
+                  .select("t1", "t2", "s1", "s2").dropDuplicates(["t1", "t2"]))
+    inter = F.size(F.array_intersect(ngram_set(F.col("t1"), n), ngram_set(F.col("t2"), n)))
+    scored = candidates.select("t1", "t2", (inter / (F.col("s1") + F.col("s2") - inter)).alias("similarity"))
+    return (scored.where(F.col("similarity") >= threshold)
             .select(F.col("t1").alias("text_1"), F.col("t2").alias("text_2"), "similarity"))
 
 

@@ -96,8 +96,9 @@ def dedupe_applicant_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rename_applicant_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stacked lines with the warehouse's camel-case column names, bound by name."""
-    return rename_columns(read_applicant_lines(spark, tables_dir), APPLICANT_RENAMES)
+    """Stacked lines with the warehouse's camel-case column names, bound by name. Headers
+    without such a name follow as they are."""
+    return rename_columns(read_applicant_lines(spark, tables_dir, keep_unknown=True), APPLICANT_RENAMES)
 
 
 def nullify_undefined(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,7 +224,7 @@ def applicant_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # The full application load.
 
-def clean_applications(lines: DataFrame) -> DataFrame:
+def clean_applications(lines: DataFrame, max_year: int = dates.LAST_VALID_YEAR) -> DataFrame:
     """Deduplicated raw lines -> the typed 46-column application table.
 
     Order of the load: null out missing cells, then clean text, postcode and dates,
@@ -246,7 +247,7 @@ def clean_applications(lines: DataFrame) -> DataFrame:
         elif h == "cep":
             c = text.zero_pad(c, 8)
         elif h in APPLICANT_DATE_COLUMNS:
-            c = dates.clean_date(c)
+            c = dates.clean_date(c, max_year)
         elif h == "data_assinatura_distrato":
             c = dates.parse_day_first_datetime(c)
         elif h in APPLICANT_DOUBLE_COLUMNS:
@@ -257,15 +258,17 @@ def clean_applications(lines: DataFrame) -> DataFrame:
     return df.select(*[c.alias(n) for n, c in cleaned.items()])
 
 
-def load_applications(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+def load_applications(spark: SparkSession, tables_dir: str, target: str | None = None,
+                      max_year: int = dates.LAST_VALID_YEAR) -> DataFrame:
     """Daily load: stack both exports, drop exact duplicate lines before cleaning,
     clean and type the 46 columns, and replace the warehouse application table.
 
+    Birth, issue and enrolment dates after `max_year` are typing errors and become null.
     Returns the table as committed (or the cleaned rows when there was nothing to load).
     """
     use_utc(spark)
     raw = read_applicant_lines(spark, tables_dir, keep_row_number=False)
-    cleaned = clean_applications(drop_exact_duplicates(raw))
+    cleaned = clean_applications(drop_exact_duplicates(raw), max_year)
     location = target or default_location(spark, "warehouse", "applications", tables_dir)
     return refresh_from_source(raw, cleaned, location)
 

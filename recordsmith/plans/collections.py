@@ -9,13 +9,14 @@ from pyspark.sql import types as T
 from recordsmith.functions import dates, values
 from recordsmith.plans import education, grades
 from recordsmith.plans import sql_fragments as sql
-from recordsmith.plans.education import latest_documents
+from recordsmith.plans.education import latest_fields
 from recordsmith.session import use_utc
 from recordsmith.sources.documents import (
     COLLECTIONS,
     document_fields,
     json_type,
     json_type_column,
+    mark_numbers,
     read_collection,
 )
 
@@ -40,7 +41,6 @@ def _all_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-_TEXT_MAP = T.MapType(T.StringType(), T.StringType())
 _VARIANT_MAP = T.MapType(T.StringType(), T.VariantType())
 
 
@@ -54,19 +54,14 @@ def document_field_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def content_key(doc: str = "doc"):
     """A key equal for two JSON objects exactly when they hold the same field names
-    with equal values, whatever the key order or spacing.
+    with equal values, whatever the key order or spacing at any depth.
 
-    Each field becomes (name, JSON type, value text); the sorted list is hashed with
-    SHA-256. Values keep their JSON text, so `1` and `1.0` differ, as do `"1"` and
-    `1`, and a null field differs from an absent one. The document is parsed twice
-    (text values and typed values) and the two entry lists, which share the
-    document's key order, are zipped, so no parse is repeated per field.
+    A VARIANT writes its keys in order. Numbers are marked texts in it, so `1`, `1.0` and
+    `"1"` differ, and a null field differs from an absent one. The result is hashed with
+    SHA-256. Text that is no valid object stands for itself.
     """
-    texts = F.map_entries(F.from_json(F.col(doc), _TEXT_MAP))
-    typed = F.map_entries(F.from_json(F.col(doc), _VARIANT_MAP))
-    fields = F.transform(F.arrays_zip(texts.alias("t"), typed.alias("v")), lambda e: F.struct(
-        e["t"]["key"].alias("k"), json_type(e["v"]["value"]).alias("t"), e["t"]["value"].alias("v")))
-    return F.sha2(F.to_json(F.array_sort(fields)), 256)
+    marked = mark_numbers(F.col(doc))
+    return F.sha2(F.coalesce(F.to_json(F.try_parse_json(marked)), marked), 256)
 
 
 def dedupe_document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,8 +119,9 @@ def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("IdEstudante", "ref", "ref_value")
 
 
-def _latest(spark: SparkSession, tables_dir: str, collection: str, key: str) -> DataFrame:
-    return latest_documents(read_collection(spark, tables_dir, collection), key)
+def _latest(spark: SparkSession, tables_dir: str, collection: str, key: str, fields: list[str],
+            typed: list[str] | None = None) -> DataFrame:
+    return latest_fields(read_collection(spark, tables_dir, collection), key, fields, typed or [])
 
 
 def student_star_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,14 +134,13 @@ def student_star_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     broadcast threshold, which also keeps the heavily shared bootcamp id from
     concentrating in one task.
     """
-    students = document_fields(_latest(spark, tables_dir, "student_docs", "IdEstudante"),
-                               ["IdEstudante", "nome", "IdBootcamp", "IdNotas", "IdFormacao"], keep=())
-    camps = document_fields(_latest(spark, tables_dir, "bootcamp_docs", "IdBootcamp"),
-                            ["IdBootcamp", "bootcampNome"], keep=()).withColumnRenamed("IdBootcamp", "__b")
-    sheets = grades.warehouse_rows(_latest(spark, tables_dir, "grade_docs", "IdNotas")) \
-        .select(F.col("IdNotas").alias("__g"), "nota", "disciplina")
-    edu = document_fields(_latest(spark, tables_dir, "education_docs", "IdFormacao"),
-                          ["IdFormacao", "curso", "instituicao"], keep=())
+    students = _latest(spark, tables_dir, "student_docs", "IdEstudante", ["nome", "IdBootcamp", "IdNotas", "IdFormacao"])
+    camps = (_latest(spark, tables_dir, "bootcamp_docs", "IdBootcamp", ["bootcampNome"])
+             .withColumnRenamed("IdBootcamp", "__b"))
+    sheets = _latest(spark, tables_dir, "grade_docs", "IdNotas", ["disciplina", "nota"], ["nota"])
+    sheets = sheets.select(F.col("IdNotas").alias("__g"), "disciplina",
+                           grades.grade_value(F.col("nota"), F.col(json_type_column("nota"))).alias("nota"))
+    edu = _latest(spark, tables_dir, "education_docs", "IdFormacao", ["curso", "instituicao"])
     edu = edu.select(F.col("IdFormacao").alias("__e"),
                      *[education.clean_label(values.null_tokens(F.col(c))).alias(c)
                        for c in ("curso", "instituicao")])
@@ -161,8 +156,7 @@ def students_per_bootcamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Students per bootcamp id (latest document of each student), null and unknown
     ids included. The count is a partial aggregate, so the bootcamp holding a tenth of
     all students is summed on every partition before the shuffle."""
-    students = document_fields(_latest(spark, tables_dir, "student_docs", "IdEstudante"),
-                               ["IdBootcamp"], keep=())
+    students = _latest(spark, tables_dir, "student_docs", "IdEstudante", ["IdBootcamp"])
     return students.groupBy("IdBootcamp").agg(F.count(F.lit(1)).alias("students"))
 
 

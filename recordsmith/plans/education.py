@@ -7,6 +7,8 @@ null-token step, lists become the not-informed label, dates read day first).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,6 +169,13 @@ def latest_documents(docs: DataFrame, key: str) -> DataFrame:
     return latest_by_key(keyed, ["__key"]).select("_id", "doc")
 
 
+def latest_fields(docs: DataFrame, key: str, fields: Sequence[str], typed: Sequence[str] = ()) -> DataFrame:
+    """`key` and the given fields of the newest document of each non-null `key`. Only
+    these fields are shuffled, not the documents."""
+    rows = document_fields(docs, [key, *fields], typed=typed)
+    return latest_by_key(rows, [key]).drop("_id")
+
+
 def merge_education_latest(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Upsert the latest version of each education record into the warehouse table
     by `IdFormacao`; rerunning on the same input changes nothing."""

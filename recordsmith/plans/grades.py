@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recordsmith.functions import dates, text, values
 from recordsmith.functions.rules import GRADE_SCHEMA, field_names
 from recordsmith.plans import sql_fragments as sql
-from recordsmith.plans.education import latest_documents
+from recordsmith.plans.education import latest_fields
 from recordsmith.session import default_location, use_utc
 from recordsmith.sinks.tables import refresh_from_source, replace_table
 from recordsmith.sources.documents import document_fields, json_type_column, read_collection
@@ -75,8 +75,7 @@ def latest_grade_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest document of each grade sheet: repaired `disciplina` and `nota`
     (null unless a valid 0-10 grade)."""
     docs = read_collection(spark, tables_dir, COLLECTION)
-    latest = latest_documents(docs, "IdNotas")
-    f = document_fields(latest, ["IdNotas", "disciplina", "nota"], typed=["nota"], keep=())
+    f = latest_fields(docs, "IdNotas", ["disciplina", "nota"], typed=["nota"])
     nota = grade_value(F.col("nota"), F.col(json_type_column("nota")))
     return f.select("IdNotas", text.repair_mojibake(F.col("disciplina")).alias("disciplina"),
                     F.when(nota.between(GRADE_MIN, GRADE_MAX), nota).alias("nota"))

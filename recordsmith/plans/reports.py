@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from recordsmith.functions import text, values
 from recordsmith.plans import sql_fragments as sql
 from recordsmith.plans.applications import dedupe_applicant_lines
-from recordsmith.plans.education import latest_documents
+from recordsmith.plans.education import latest_fields
 from recordsmith.plans.grades import GRADE_MAX, GRADE_MIN, grade_value
-from recordsmith.sources.documents import document_fields, json_type_column, read_collection
+from recordsmith.sources.documents import json_type_column, read_collection
 
 # Accented Latin letters and their plain forms, for folding spelling variants of
 # status labels (`Concluído` and `Concluido`).
@@ -31,12 +31,12 @@ def bootcamp_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     largest cohort costs one row per partition); only then is the small aggregate
     joined with the catalogue's latest names.
     """
-    students = document_fields(latest_documents(read_collection(spark, tables_dir, "student_docs"),
-                                                "IdEstudante"), ["IdBootcamp", "statusNoBootcamp"], keep=())
+    students = latest_fields(read_collection(spark, tables_dir, "student_docs"), "IdEstudante",
+                             ["IdBootcamp", "statusNoBootcamp"])
     counts = (students.select("IdBootcamp", fold_label(F.col("statusNoBootcamp")).alias("statusNoBootcamp"))
               .groupBy("IdBootcamp", "statusNoBootcamp").agg(F.count(F.lit(1)).alias("students")))
-    names = document_fields(latest_documents(read_collection(spark, tables_dir, "bootcamp_docs"), "IdBootcamp"),
-                            ["IdBootcamp", "bootcampNome"], keep=()).withColumnRenamed("IdBootcamp", "__b")
+    names = latest_fields(read_collection(spark, tables_dir, "bootcamp_docs"), "IdBootcamp",
+                          ["bootcampNome"]).withColumnRenamed("IdBootcamp", "__b")
     joined = counts.join(names, counts["IdBootcamp"] == names["__b"], "left")
     return joined.select("IdBootcamp", "bootcampNome", "statusNoBootcamp", "students")
 
@@ -87,8 +87,8 @@ def grade_outliers_by_teacher(spark: SparkSession, tables_dir: str,
     and partition in the shuffle); the sheets then join that small per-teacher table,
     which adaptive execution broadcasts once its measured size allows.
     """
-    latest = latest_documents(read_collection(spark, tables_dir, "grade_docs"), "IdNotas")
-    sheets = document_fields(latest, ["IdNotas", "professorNome", "nota"], typed=["nota"], keep=())
+    sheets = latest_fields(read_collection(spark, tables_dir, "grade_docs"), "IdNotas",
+                           ["professorNome", "nota"], typed=["nota"])
     nota = grade_value(F.col("nota"), F.col(json_type_column("nota")))
     valid = (sheets.select("IdNotas", "professorNome", nota.alias("nota"))
              .where(F.col("nota").between(GRADE_MIN, GRADE_MAX) & F.col("professorNome").isNotNull()))

@@ -104,7 +104,7 @@ def normalized_cpf(value: Column, kind: Column) -> Column:
     """Tax id as 11 digits: text keeps its digits; a JSON number is left-padded with
     zeros to 11; anything without exactly 11 digits then gives null."""
     digits = F.when(kind == "string", text.digits_only(value)).when(
-        kind == "number", F.when(value.rlike(r"^[0-9]+$") & (F.length(value) < 11),
+        kind == "number", F.when(value.rlike(r"^[0-9]+\z") & (F.length(value) < 11),
                                  F.lpad(value, 11, "0")).otherwise(value))
     return F.when(digits.rlike(r"^[0-9]{11}$"), digits)
 

@@ -31,15 +31,17 @@ def storage_root(spark: SparkSession) -> str:
     """Folder for tables, exports, quarantines and stream state written by the jobs.
 
     `recordsmith.storage.dir` wins when set; otherwise a `recordsmith` folder inside the
-    cluster's shared checkpoint folder. Only when neither is configured (a local
-    session, as in tests) is a fresh folder created and registered as the session's
-    checkpoint folder.
+    cluster's shared checkpoint folder. A local session that has neither gets a fresh
+    folder, which becomes its checkpoint folder; on a cluster, where executors don't share
+    such a folder, that is an error.
     """
     configured = spark.conf.get(STORAGE_SETTING, None)
     if configured:
         return configured
     shared = checkpoint_dir(spark)
     if not shared:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {STORAGE_SETTING} or spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.mkdtemp(prefix="recordsmith-")
         spark.sparkContext.setCheckpointDir(shared)
     root = os.path.join(shared, "recordsmith")
@@ -66,6 +68,7 @@ def default_location(spark: SparkSession, kind: str, name: str, source: str | No
     tables, while reruns over the same input find their previous output.
     """
     if source is not None:
-        digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+        place = source if "://" in source else os.path.abspath(source)
+        digest = hashlib.sha1(place.encode()).hexdigest()[:12]
         name = f"{name}-{digest}"
     return os.path.join(storage_root(spark), kind, name)

@@ -69,6 +69,24 @@ def json_type(v: Column) -> Column:
     return F.when(v.isNull(), F.lit(None).cast("string")).when(F.is_variant_null(v), F.lit("null")).otherwise(kind)
 
 
+# Stands before a number while it travels as a JSON string (a Unicode noncharacter).
+_NUMBER_MARK = "\uFDD0"
+# Everything up to the next number outside strings, then the number.
+_NEXT_NUMBER = r'''\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'''
+
+
+def mark_numbers(doc: Column) -> Column:
+    """JSON text with every number as a marked string, which keeps its digits as they are:
+    Spark's JSON readers would turn `7.10` into `7.1` and `10000000.0` into `1.0E7`."""
+    return F.regexp_replace(doc, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def _unmark_numbers(value: Column) -> Column:
+    """A field's text without the marks, and without the quotes of numbers in lists."""
+    plain = F.regexp_replace(value, f'"{_NUMBER_MARK}([^"]*+)"', "$1")
+    return F.when(value.contains(_NUMBER_MARK), F.translate(plain, _NUMBER_MARK, "")).otherwise(value)
+
+
 def document_fields(df: DataFrame, fields: Sequence[str], typed: Iterable[str] = (),
                     keep: Sequence[str] = (ID,), doc: str = DOC) -> DataFrame:
     """Flatten the JSON column `doc` into one STRING column per declared field.
@@ -81,8 +99,8 @@ def document_fields(df: DataFrame, fields: Sequence[str], typed: Iterable[str] =
     """
     typed = list(typed)
     text_schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    parsed = [F.col(k) for k in keep] + [F.from_json(F.col(doc), text_schema).alias("__fields")]
-    cols = [F.col(k).alias(k) for k in keep] + [F.col("__fields")[f].alias(f) for f in fields]
+    parsed = [F.col(k) for k in keep] + [F.from_json(mark_numbers(F.col(doc)), text_schema).alias("__fields")]
+    cols = [F.col(k).alias(k) for k in keep] + [_unmark_numbers(F.col("__fields")[f]).alias(f) for f in fields]
     if typed:
         variant_schema = T.StructType([T.StructField(f, T.VariantType()) for f in typed])
         parsed.append(F.from_json(F.col(doc), variant_schema).alias("__types"))
@@ -97,4 +115,4 @@ def json_field(doc: Column | str, field: str) -> Column:
     """One field of a JSON object column as text, with `document_fields` semantics."""
     schema = T.StructType([T.StructField(field, T.StringType())])
     c = F.col(doc) if isinstance(doc, str) else doc
-    return F.from_json(c, schema)[field]
+    return _unmark_numbers(F.from_json(mark_numbers(c), schema)[field])

@@ -66,11 +66,11 @@ def read_export_csv(spark: SparkSession, path: str, rename: dict[str, str] | Non
 
 
 def align_exports(frames: Sequence[tuple[str, DataFrame]], headers: Sequence[str] = APPLICANT_HEADERS,
-                  keep_row_number: bool = True) -> DataFrame:
+                  keep_row_number: bool = True, keep_unknown: bool = False) -> DataFrame:
     """Stack exports by header name into the declared column order.
 
-    Each input is (label, frame). A header missing from an export is null for its lines
-    and headers that are not declared are dropped. With `keep_row_number` the result
+    Each input is (label, frame). A header missing from an export is null for its lines.
+    Headers that are not declared are dropped, or with `keep_unknown` come last. With `keep_row_number` the result
     starts with `export` and `linha`; otherwise only the headers remain.
     """
     stacked = None
@@ -78,14 +78,17 @@ def align_exports(frames: Sequence[tuple[str, DataFrame]], headers: Sequence[str
         present = set(frame.columns)
         cols = [F.lit(label).alias(EXPORT), F.col(ROW_NUMBER).cast("string").alias(ROW_NUMBER)]
         cols += [F.col(h) if h in present else F.lit(None).cast("string").alias(h) for h in headers]
+        if keep_unknown:
+            cols += [F.col(f"`{c}`") for c in frame.columns if c not in headers and c not in (EXPORT, ROW_NUMBER)]
         part = frame.select(*cols)
-        stacked = part if stacked is None else stacked.unionByName(part)
+        stacked = part if stacked is None else stacked.unionByName(part, allowMissingColumns=keep_unknown)
     if not keep_row_number:
         stacked = stacked.drop(EXPORT, ROW_NUMBER)
     return stacked
 
 
-def read_applicant_lines(spark: SparkSession, tables_dir: str, keep_row_number: bool = True) -> DataFrame:
+def read_applicant_lines(spark: SparkSession, tables_dir: str, keep_row_number: bool = True,
+                         keep_unknown: bool = False) -> DataFrame:
     """Both applicant exports stacked: `export`, `linha` and the 46 headers."""
     frames = [(label, spark.read.parquet(table_path(tables_dir, name))) for label, name in EXPORTS]
-    return align_exports(frames, keep_row_number=keep_row_number)
+    return align_exports(frames, keep_row_number=keep_row_number, keep_unknown=keep_unknown)

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from recordsmith.functions import dates
 from recordsmith.functions.rules import APPLICANT_HEADERS
@@ -20,7 +21,7 @@ from recordsmith.session import use_utc
 from recordsmith.sinks.tables import read_table, replace_table
 from recordsmith.sources.documents import COLLECTIONS
 from recordsmith.sources.exports import EXPORTS, ROW_NUMBER, align_exports
-from recordsmith.streaming.common import file_stream, prefer_rocksdb_state, stream_location
+from recordsmith.streaming.common import file_stream, prefer_rocksdb_state, stream_location, streamed_table
 
 DOCUMENT_SCHEMA = "_id STRING, doc STRING"
 
@@ -48,7 +49,7 @@ def stream_grade_documents(spark: SparkSession, tables_dir: str, target: str | N
     use_utc(spark)
     writer, target = grade_document_writer(spark, tables_dir, target, checkpoint, max_files_per_trigger)
     _run(writer.trigger(availableNow=True).start(target))
-    return spark.read.parquet(target)
+    return streamed_table(spark, target, grades.warehouse_rows(spark.createDataFrame([], DOCUMENT_SCHEMA)).schema)
 
 
 def grade_document_writer(spark: SparkSession, tables_dir: str, target: str | None = None,
@@ -77,7 +78,7 @@ def stream_applicant_lines(spark: SparkSession, tables_dir: str, target: str | N
     distinct line once, across batches and restarts. Returns the target table."""
     writer, target = applicant_line_writer(spark, tables_dir, target, checkpoint, max_files_per_trigger)
     _run(writer.trigger(availableNow=True).start(target))
-    return spark.read.parquet(target)
+    return streamed_table(spark, target, StructType([StructField(h, StringType()) for h in APPLICANT_HEADERS]))
 
 
 def applicant_line_writer(spark: SparkSession, tables_dir: str, target: str | None = None,
@@ -110,7 +111,8 @@ def stream_daily_document_counts(spark: SparkSession, tables_dir: str, target: s
     """
     writer, target = document_count_writer(spark, tables_dir, target, checkpoint, max_files_per_trigger)
     _run(writer.trigger(availableNow=True).start())
-    return read_table(spark, target)
+    counts = read_table(spark, target)
+    return spark.createDataFrame([], "collection string, insert_day date, documents long") if counts is None else counts
 
 
 def document_count_writer(spark: SparkSession, tables_dir: str, target: str | None = None,

@@ -49,12 +49,12 @@ def test_job_keeps_every_line(spark, data_root):
 def test_grade_outliers_match_pandas(spark, data_root):
     import os
 
-    from recordsmith.plans import grades, reports
+    from recordsmith.plans import education, grades, reports
 
     for folder in ("sf0.01", "odd"):
         tables = os.path.join(data_root, folder)
         latest = grades.warehouse_rows(
-            reports.latest_documents(spark.read.parquet(os.path.join(tables, "grade_docs.parquet")), "IdNotas"))
+            education.latest_documents(spark.read.parquet(os.path.join(tables, "grade_docs.parquet")), "IdNotas"))
         frame = latest.select("IdNotas", "professorNome", "nota").toPandas()
         frame = frame[frame.nota.between(0, 10) & frame.professorNome.notna()]
         stats = frame.groupby("professorNome").nota.agg(["count", "mean", "std"]).reset_index()

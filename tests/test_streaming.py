@@ -7,6 +7,7 @@ import pytest
 from crosscheck import duckdb_rows, normalized
 
 from recordsmith.plans import applications, grades
+from recordsmith.sources.documents import COLLECTIONS
 from recordsmith.streaming import loads
 
 
@@ -93,3 +94,26 @@ def test_continuous_start_picks_up_new_files(spark, data_root, landing, scratch_
         query.stop()
     want = grades.warehouse_rows(spark.read.parquet(os.path.join(source, "grade_docs.parquet")))
     assert _rows(spark.read.parquet(target)) == _rows(want)
+
+
+@pytest.mark.parametrize("job,batch", [
+    (loads.stream_grade_documents, lambda spark, d: grades.warehouse_rows(spark.read.parquet(os.path.join(d, "grade_docs.parquet")))),
+    (loads.stream_applicant_lines, applications.dedupe_applicant_lines),
+    (loads.stream_daily_document_counts, None),
+])
+def test_tables_stored_as_folders_beside_others(spark, data_root, landing, scratch_dir, job, batch):
+    """Each table is a folder of part files, and a table whose name begins alike is not read."""
+    source = os.path.join(data_root, "sf0.001")
+    where = {"target": os.path.join(scratch_dir, "table"), "checkpoint": os.path.join(scratch_dir, "cp")}
+    assert job(spark, landing, **where).count() == 0
+    for name in [*COLLECTIONS, "applicant_export_a", "applicant_export_b"]:
+        table = spark.read.parquet(os.path.join(source, f"{name}.parquet"))
+        table.repartition(2).write.parquet(os.path.join(landing, f"{name}.parquet"))
+        table.write.parquet(os.path.join(landing, f"{name}_old.parquet"))
+    job(spark, landing, **where)
+    got = job(spark, landing, **where)
+    if batch:
+        want = batch(spark, source)
+        assert _rows(got.select(*want.columns)) == _rows(want)
+    else:
+        assert _rows(got) == normalized(duckdb_rows(source, loads.DAILY_DOCUMENT_COUNTS_SQL)[1])
