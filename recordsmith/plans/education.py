@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordsmith.functions import dates, text, values
@@ -176,6 +176,32 @@ def latest_fields(docs: DataFrame, key: str, fields: Sequence[str], typed: Seque
     return latest_by_key(rows, [key]).drop("_id")
 
 
+def spelled_text(c: Column) -> Column:
+    """What a text stands for if its characters, as Latin-1 bytes, are valid UTF-8
+    (`NÃ£o` is `Não`); any other text is unchanged."""
+    latin = F.when(c.rlike(r"^[\x{0}-\x{FF}]*\z"), c).otherwise("")
+    return F.when(latin != "", F.coalesce(F.try_validate_utf8(F.encode(latin, "ISO-8859-1").cast("string")), c)).otherwise(c)
+
+
+def education_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per education record, the statuses its documents went through in insert order.
+
+    Missing values add nothing, and a value equal to the one before it is no transition.
+    Repeats are dropped before the lists are gathered, so a list is as long as the record
+    has transitions, however often its document was inserted.
+    """
+    rows = document_fields(read_collection(spark, tables_dir, COLLECTION), ["IdFormacao", "status"], typed=["status"])
+    label = text.title_case(text.strip_space(spelled_text(values.null_tokens(F.col("status")))))
+    rows = (rows.where(F.col("IdFormacao").isNotNull())
+            .withColumn("label", F.when(F.col(json_type_column("status")) == "string", label))
+            .withColumn("label", F.when(F.col("label") != "", F.col("label"))))
+    earlier = Window.partitionBy("IdFormacao").orderBy("_id").rowsBetween(Window.unboundedPreceding, -1)
+    moved = ~F.col("label").eqNullSafe(F.last("label", ignorenulls=True).over(earlier)) & F.col("label").isNotNull()
+    changes = rows.select("IdFormacao", F.when(moved, F.struct("_id", "label")).alias("change"))
+    return changes.groupBy("IdFormacao").agg(F.array_sort(F.collect_list("change")).alias("changes")).select(
+        "IdFormacao", F.transform("changes", lambda c: c["label"]).alias("statuses"))
+
+
 def merge_education_latest(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Upsert the latest version of each education record into the warehouse table
     by `IdFormacao`; rerunning on the same input changes nothing."""
