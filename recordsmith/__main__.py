@@ -21,6 +21,8 @@ from recordsmith.plans import (
     bootcamps,
     classifier,
     collections,
+    dropout,
+    dumps,
     education,
     grades,
     identity,
@@ -29,7 +31,8 @@ from recordsmith.plans import (
 )
 from recordsmith.streaming import loads
 
-MODULES = [applications, bootcamps, classifier, collections, education, grades, identity, reports, students, loads]
+MODULES = [applications, bootcamps, classifier, collections, dropout, dumps, education, grades, identity, reports,
+           students, loads]
 
 
 def available_jobs() -> dict:

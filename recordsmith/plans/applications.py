@@ -8,6 +8,10 @@ Every job takes the Spark session and the folder holding the exports as Parquet
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +30,17 @@ from recordsmith.functions.rules import (
 from recordsmith.operators.tables import drop_exact_duplicates, map_columns, rename_columns
 from recordsmith.plans import sql_fragments as sql
 from recordsmith.session import default_location, use_utc
-from recordsmith.sinks.tables import refresh_from_source, replace_table
+from recordsmith.sinks.tables import merge_table, read_table, refresh_from_source, replace_table
 from recordsmith.sources.documents import table_path
-from recordsmith.sources.exports import EXPORT, EXPORTS, ROW_NUMBER, read_applicant_lines
+from recordsmith.sources.exports import (
+    EXPORT,
+    EXPORT_DAYS,
+    EXPORTS,
+    ROW_NUMBER,
+    align_exports,
+    read_applicant_lines,
+    read_export_csv,
+)
 
 LINE_KEY = [EXPORT, ROW_NUMBER]
 
@@ -224,8 +236,10 @@ def applicant_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # The full application load.
 
-def clean_applications(lines: DataFrame, max_year: int = dates.LAST_VALID_YEAR) -> DataFrame:
-    """Deduplicated raw lines -> the typed 46-column application table.
+def clean_applications(lines: DataFrame, max_year: int = dates.LAST_VALID_YEAR,
+                       keep: Sequence[str] = ()) -> DataFrame:
+    """Deduplicated raw lines -> the columns `keep`, then the typed 46 columns of the
+    application table.
 
     Order of the load: null out missing cells, then clean text, postcode and dates,
     then cast numbers and booleans (values that do not convert become null; the
@@ -255,7 +269,12 @@ def clean_applications(lines: DataFrame, max_year: int = dates.LAST_VALID_YEAR)
         elif h in APPLICANT_BOOLEAN_COLUMNS:
             c = values.boolean_text(c)
         cleaned[_renamed(h)] = c
-    return df.select(*[c.alias(n) for n, c in cleaned.items()])
+    return df.select(*keep, *[c.alias(n) for n, c in cleaned.items()])
+
+
+def _load_lines(lines: DataFrame, location: str, max_year: int) -> DataFrame:
+    """Replace the table at `location` with the cleaned distinct lines."""
+    return refresh_from_source(lines, clean_applications(drop_exact_duplicates(lines), max_year), location)
 
 
 def load_applications(spark: SparkSession, tables_dir: str, target: str | None = None,
@@ -268,9 +287,68 @@ def load_applications(spark: SparkSession, tables_dir: str, target: str | None =
     """
     use_utc(spark)
     raw = read_applicant_lines(spark, tables_dir, keep_row_number=False)
-    cleaned = clean_applications(drop_exact_duplicates(raw), max_year)
-    location = target or default_location(spark, "warehouse", "applications", tables_dir)
-    return refresh_from_source(raw, cleaned, location)
+    return _load_lines(raw, target or default_location(spark, "warehouse", "applications", tables_dir), max_year)
+
+
+def load_applications_from_csv(spark: SparkSession, tables_dir: str, target: str | None = None,
+                               renames: dict[str, str] | None = None, multi_line: bool = True,
+                               max_year: int = dates.LAST_VALID_YEAR) -> DataFrame:
+    """The same load from the raw CSV exports, `applicant_export_a.csv` and
+    `applicant_export_b.csv` (files, or folders of part files) in `tables_dir`.
+
+    Headers bind by name after conversion to snake case; `renames` maps those that an
+    export spells differently. In CSV an empty field and a missing one are the same. One
+    task reads a whole file, as fields may hold line breaks; pass `multi_line=False` when
+    none do, and large files are split.
+    """
+    use_utc(spark)
+    frames = [(label, read_export_csv(spark, os.path.join(tables_dir, f"{name}.csv"), renames, multi_line))
+              for label, name in EXPORTS]
+    raw = align_exports(frames, keep_row_number=False)
+    return _load_lines(raw, target or default_location(spark, "warehouse", "applications", tables_dir), max_year)
+
+
+def new_lines(spark: SparkSession, tables_dir: str, after: dt.date, until: dt.date | None = None) -> DataFrame:
+    """Distinct raw lines first exported after the day `after`, and not after `until`, with
+    that day (`exported_on`) and the label of the line (`line`, such as `a:17`).
+
+    A line that was exported before and comes again isn't new. Of lines that are equal and
+    came on the same day, the smallest label in text order counts.
+    """
+    lines = read_applicant_lines(spark, tables_dir).withColumn("line", F.concat_ws(":", EXPORT, ROW_NUMBER))
+    days = spark.read.parquet(table_path(tables_dir, EXPORT_DAYS))
+    first = (lines.join(days, "line").groupBy(*APPLICANT_HEADERS)
+             .agg(F.min(F.struct("exported_on", "line")).alias("first"))
+             .select("first.line", "first.exported_on", *APPLICANT_HEADERS)
+             .where(F.col("exported_on") > F.lit(after)))
+    return first if until is None else first.where(F.col("exported_on") <= F.lit(until))
+
+
+def load_new_applications(spark: SparkSession, tables_dir: str, last_run: dt.date | None = dt.date(2025, 9, 15),
+                          until: dt.date | None = None, target: str | None = None,
+                          max_year: int = dates.LAST_VALID_YEAR) -> DataFrame:
+    """Incremental load: add the lines exported after the day `last_run` to the application
+    table, cleaned and typed like the full load, and return them.
+
+    The newest export day is kept in a table beside it (`<target>_day`); with `last_run=None`
+    a run continues from there, or from the beginning if there was no run. Rows are merged
+    by `line` before that day is stored, so a run that is repeated, or that failed between
+    the two writes, adds nothing twice. `until` ends the period, to catch up in steps.
+    """
+    use_utc(spark)
+    location = target or default_location(spark, "warehouse", "applications_by_day", tables_dir)
+    progress = f"{location}_day"
+    if last_run is None:
+        known = read_table(spark, progress)
+        last_run = known.first()["exported_on"] if known is not None else dt.date.min
+    added = clean_applications(new_lines(spark, tables_dir, last_run, until), max_year, keep=["line", "exported_on"])
+    staged = spark.read.parquet(replace_table(added, f"{location}_new", skip_empty=False))
+    merge_table(staged, location, ["line"])
+    days = spark.read.parquet(table_path(tables_dir, EXPORT_DAYS))
+    loaded = days if until is None else days.where(F.col("exported_on") <= F.lit(until))
+    newest = loaded.agg(F.greatest(F.max("exported_on"), F.lit(last_run)).alias("exported_on"))
+    replace_table(newest, progress, skip_empty=False)
+    return staged
 
 
 # DuckDB cross-check SQL for the jobs above, over the exports registered as views.
@@ -279,7 +357,7 @@ def _lines_sql(select: str) -> str:
     return f"WITH {sql.applicant_lines_cte()} {select}"
 
 
-def _day_first_sql(x: str, as_text: bool) -> str:
+def day_first_sql(x: str, as_text: bool = False) -> str:
     pattern = "'^([0-9]{2})/([0-9]{2})/([0-9]{2,4})'"
     day = f"TRY_CAST(regexp_extract({x}, {pattern}, 1) AS INTEGER)"
     month = f"TRY_CAST(regexp_extract({x}, {pattern}, 2) AS INTEGER)"
@@ -341,12 +419,12 @@ PADDED_POSTCODES_SQL = _lines_sql(f"SELECT export, linha, {_zero_pad_sql(sql.pre
 
 VALIDATED_DATE_TEXTS_SQL = _lines_sql(
     "SELECT export, linha, "
-    + ", ".join(f"{_day_first_sql(sql.present(h), True)} AS {_renamed(h)}" for h in APPLICANT_DATE_COLUMNS)
+    + ", ".join(f"{day_first_sql(sql.present(h), True)} AS {_renamed(h)}" for h in APPLICANT_DATE_COLUMNS)
     + " FROM lines")
 
 CLEAN_DATES_SQL = _lines_sql(
     "SELECT export, linha, "
-    + ", ".join(f"{_day_first_sql(sql.present(h), False)} AS {_renamed(h)}" for h in APPLICANT_DATE_COLUMNS)
+    + ", ".join(f"{day_first_sql(sql.present(h), False)} AS {_renamed(h)}" for h in APPLICANT_DATE_COLUMNS)
     + " FROM lines")
 
 _SIGNED = f"replace({sql.present('data_assinatura_distrato')}, ',', '')"

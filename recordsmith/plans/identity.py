@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordsmith.functions import text, values
+from recordsmith.functions import dates, text, values
+from recordsmith.functions.rules import APPLICANT_HEADERS
 from recordsmith.operators.components import connected_components
 from recordsmith.operators.similarity import similar_item_pairs
+from recordsmith.operators.tables import map_columns
 from recordsmith.plans import sql_fragments as sql
+from recordsmith.plans.applications import day_first_sql
+from recordsmith.plans.students import STUDENT_TAX_IDS_SQL, student_tax_ids
 from recordsmith.sources.exports import read_applicant_lines
 
 # Near-duplicate names: Jaccard index of character 3-gram sets at or above 0.8.
@@ -34,22 +38,74 @@ def _labelled_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "cpf2", "email2", "nome2", "uf")
 
 
-def applicant_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each applicant line with its person cluster: lines sharing an 11-digit tax id or
-    an e-mail address are linked, transitively. `cluster` is the smallest line label
-    (`export:linha`) of the component and `cluster_size` its number of lines."""
-    lines = _labelled_lines(spark, tables_dir)
+def person_clusters(lines: DataFrame) -> DataFrame:
+    """Lines (`line`, `cpf2`, `email2`) -> (`node`, `component`, `cluster_size`): lines that
+    share an 11-digit tax id or an e-mail address are one person, transitively."""
     keys = F.array(F.concat(F.lit("cpf:"), tax_id(F.col("cpf2"))),
                    F.concat(F.lit("email:"), email_key(F.col("email2"))))
     edges = lines.select(F.col("line").alias("node"), F.explode(keys).alias("key"))
     components = connected_components(lines.select(F.col("line").alias("node")), edges)
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    labelled = components.join(sizes, "component")
+    return components.join(sizes, "component")
+
+
+def applicant_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each applicant line with its person cluster: lines sharing an 11-digit tax id or
+    an e-mail address are linked, transitively. `cluster` is the smallest line label
+    (`export:linha`) of the component and `cluster_size` its number of lines."""
+    lines = _labelled_lines(spark, tables_dir)
+    labelled = person_clusters(lines)
     return (lines.select("export", "linha", "line")
             .join(labelled, lines["line"] == labelled["node"])
             .select("export", "linha", F.col("component").alias("cluster"), "cluster_size"))
 
 
+def applicant_master_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One best record per applicant (see `applicant_identity_clusters`): in each column the
+    value that most of the applicant's lines carry, the smallest if several are as frequent.
+
+    Missing cells don't count, so a column is null only if no line fills it. `conflicts`
+    names the columns with more than one value. An applicant with one line is that line;
+    for the others, cells are counted per value before and after the shuffle, so an
+    applicant with very many lines costs no more memory than any other.
+    """
+    lines = map_columns(read_applicant_lines(spark, tables_dir), APPLICANT_HEADERS, values.nullify).withColumn(
+        "line", F.concat_ws(":", "export", "linha"))
+    people = person_clusters(_labelled_lines(spark, tables_dir))
+    known = lines.join(people, lines["line"] == people["node"]).withColumnRenamed("component", "cluster")
+    single = known.where("cluster_size = 1").select(
+        "cluster", F.col("cluster_size").alias("lines"), *APPLICANT_HEADERS,
+        F.array().cast("array<string>").alias("conflicts"))
+
+    cells = F.array(*[F.struct(F.lit(i).alias("at"), F.col(h).alias("value")) for i, h in enumerate(APPLICANT_HEADERS)])
+    counted = (known.where("cluster_size > 1").select("cluster", "cluster_size", F.inline(cells))
+               .groupBy("cluster", "cluster_size", "at", "value").agg(F.count(F.lit(1)).alias("n")))
+    best = F.min(F.when(F.col("value").isNotNull(), F.struct((-F.col("n")).alias("rank"), "value")))
+    columns = (counted.groupBy("cluster", "cluster_size", "at")
+               .agg(best["value"].alias("value"), F.count("value").alias("found"))
+               .groupBy("cluster", "cluster_size").agg(
+                   F.array_sort(F.collect_list(F.struct("at", "value", "found"))).alias("columns")))
+    conflicts = F.transform(F.filter("columns", lambda c: c["found"] > 1),
+                            lambda c: F.get(F.array(*map(F.lit, APPLICANT_HEADERS)), c["at"]))
+    merged = columns.select("cluster", F.col("cluster_size").alias("lines"),
+                            *[F.col("columns")[i]["value"].alias(h) for i, h in enumerate(APPLICANT_HEADERS)],
+                            conflicts.alias("conflicts"))
+    return single.unionByName(merged)
+
+
+def applicant_enrolments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which applicants became students: one row per tax id among the applicant lines, with
+    the day of the first application and the ids of the students who have that tax id."""
+    lines = read_applicant_lines(spark, tables_dir)
+    applicants = (lines.select(tax_id(F.col("cpf2")).alias("cpf"),
+                               dates.clean_date(values.nullify("data_da_inscricao")).alias("applied"))
+                  .where(F.col("cpf").isNotNull()).groupBy("cpf").agg(F.min("applied").alias("first_applied")))
+    enrolled = student_tax_ids(spark, tables_dir).join(applicants.select("cpf"), "cpf", "left_semi")
+    ids = enrolled.groupBy("cpf").agg(F.array_sort(F.collect_list("IdEstudante")).alias("student_ids"))
+    return applicants.join(ids, "cpf", "left").select(
+        "cpf", "first_applied", F.coalesce("student_ids", F.array().cast("array<string>")).alias("student_ids"))
+
+
 def normalized_name(c: Column) -> Column:
     """Lower-cased, trimmed name with inner white-space runs as one space; null when
     missing."""
@@ -106,3 +162,23 @@ APPLICANT_CLUSTERS_SQL = (
     "SELECT l.export, l.linha, coalesce(min(r.y), l.line) AS cluster, "
     "CAST(greatest(count(DISTINCT r.y), 1) AS BIGINT) AS cluster_size "
     "FROM labelled l LEFT JOIN reach r ON r.x = l.line GROUP BY l.export, l.linha, l.line")
+
+# DuckDB cross-check SQL: the value of every column that most lines of a cluster carry.
+_CELLS = f"cells AS (SELECT cluster, h, v, count(*) AS n FROM k UNPIVOT (v FOR h IN ({', '.join(APPLICANT_HEADERS)})) GROUP BY ALL)"
+MASTER_RECORDS_SQL = (
+    f"WITH {sql.applicant_lines_cte()}, c AS ({APPLICANT_CLUSTERS_SQL}), "
+    f"k AS (SELECT cluster, {', '.join(f'{sql.present(h)} AS {h}' for h in APPLICANT_HEADERS)} "
+    f"FROM lines JOIN c USING (export, linha)), {_CELLS}, "
+    "best AS (SELECT cluster, h, arg_min(v, (-n, v)) AS v, count(*) AS found FROM cells GROUP BY ALL), "
+    "m AS (SELECT cluster, map_from_entries(list((h, v))) AS v, list(h) FILTER (WHERE found > 1) AS more FROM best GROUP BY ALL) "
+    "SELECT cluster, (SELECT count(*) FROM k WHERE k.cluster = m.cluster) AS lines, "
+    + ", ".join(f"v['{h}'] AS {h}" for h in APPLICANT_HEADERS)
+    + f", list_filter({APPLICANT_HEADERS}, lambda h: list_contains(coalesce(more, []), h)) AS conflicts FROM m")
+
+# DuckDB cross-check SQL: every tax id of an applicant, with the students who have it.
+ENROLMENTS_SQL = (
+    f"WITH {sql.applicant_lines_cte()}, a AS (SELECT regexp_replace(cpf2, '[^0-9]', '', 'g') AS cpf, min(d) AS first_applied "
+    f"FROM (SELECT cpf2, {day_first_sql(sql.present('data_da_inscricao'))} AS d FROM lines) GROUP BY 1 HAVING length(cpf) = 11), "
+    f"s AS ({STUDENT_TAX_IDS_SQL}) "
+    "SELECT cpf, any_value(first_applied) AS first_applied, coalesce(list(DISTINCT id ORDER BY id) FILTER (WHERE id IS NOT NULL), []) "
+    "AS student_ids FROM a LEFT JOIN s USING (cpf) GROUP BY cpf")

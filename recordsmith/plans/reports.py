@@ -9,7 +9,7 @@ from recordsmith.functions import text, values
 from recordsmith.plans import sql_fragments as sql
 from recordsmith.plans.applications import dedupe_applicant_lines
 from recordsmith.plans.education import latest_fields
-from recordsmith.plans.grades import GRADE_MAX, GRADE_MIN, grade_value
+from recordsmith.plans.grades import GRADE_MAX, GRADE_MIN, grade_value, latest_grade_sheets
 from recordsmith.sources.documents import json_type_column, read_collection
 
 # Accented Latin letters and their plain forms, for folding spelling variants of
@@ -23,6 +23,11 @@ def fold_label(c: Column) -> Column:
     return text.title_case(F.translate(text.strip_space(values.nullify(c)), ACCENTED, PLAIN))
 
 
+def status_key(c: Column) -> Column:
+    """Status label trimmed, in lower case and without accents, for comparison."""
+    return F.regexp_replace(F.translate(text.normalize_key(c), ACCENTED, PLAIN), r"\p{M}", "")
+
+
 def bootcamp_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Students per bootcamp and enrolment status (latest document of each student),
     with the bootcamp's name, to follow completion and drop-out per cohort.
@@ -51,6 +56,28 @@ def applicant_funnel_by_state(spark: SparkSession, tables_dir: str) -> DataFrame
             .groupBy("uf", "etapa", "statusInscricao").agg(F.count(F.lit(1)).alias("applications")))
 
 
+def bootcamp_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of each bootcamp's students: how many completed it, how many of those are
+    employed, and the mean of all students' valid grades.
+
+    Everything counts once, with its latest document. Bootcamps that only students name are
+    listed without a name. A grade sheet that several students name counts for each.
+    """
+    students = latest_fields(read_collection(spark, tables_dir, "student_docs"), "IdEstudante",
+                             ["IdBootcamp", "IdNotas", "statusNoBootcamp", "statusEmpregabilidade"])
+    sheets = latest_grade_sheets(spark, tables_dir).select("IdNotas", "nota").where("nota IS NOT NULL")
+    completed = F.coalesce(status_key(F.col("statusNoBootcamp")) == "concluido", F.lit(False))
+    employed = completed & F.coalesce(status_key(F.col("statusEmpregabilidade")) == "empregado", F.lit(False))
+    outcomes = (students.where(F.col("IdBootcamp").isNotNull())
+                .select("IdBootcamp", "IdNotas", completed.alias("completed"), employed.alias("employed"))
+                .join(sheets, "IdNotas", "left").groupBy("IdBootcamp")
+                .agg(F.count(F.lit(1)).alias("students"), F.count_if("completed").alias("completed"),
+                     F.count_if("employed").alias("employed"), F.avg("nota").alias("mean_nota")))
+    names = latest_fields(read_collection(spark, tables_dir, "bootcamp_docs"), "IdBootcamp", ["bootcampNome"])
+    return outcomes.join(names, "IdBootcamp", "left").select(
+        "IdBootcamp", "bootcampNome", "students", "completed", "employed", "mean_nota")
+
+
 # DuckDB cross-check SQL for the reports above.
 
 def _fold_sql(x: str) -> str:
@@ -111,3 +138,21 @@ GRADE_OUTLIERS_SQL = (
     "FROM v GROUP BY professorNome HAVING count(*) >= 3 AND stddev_samp(nota) > 0) "
     "SELECT IdNotas, professorNome, nota, mean_nota, stddev_nota, (nota - mean_nota) / stddev_nota AS z_score "
     f"FROM v JOIN s USING (professorNome) WHERE abs((nota - mean_nota) / stddev_nota) > {OUTLIER_DEVIATIONS}")
+
+
+def _status_sql(field: str) -> str:
+    return f"lower(strip_accents({sql.strip(sql.json_text('doc', field))}))"
+
+
+BOOTCAMP_OUTCOMES_SQL = (
+    f"WITH s AS (SELECT {sql.json_text('doc', 'IdBootcamp')} AS b, {sql.json_text('doc', 'IdNotas')} AS g, "
+    f"coalesce({_status_sql('statusNoBootcamp')} = 'concluido', false) AS done, "
+    f"coalesce({_status_sql('statusEmpregabilidade')} = 'empregado', false) AS works "
+    f"FROM {sql.latest('student_docs', 'IdEstudante')}), "
+    f"n AS (SELECT {sql.json_text('doc', 'IdNotas')} AS g, {_GRADE} AS nota FROM {sql.latest('grade_docs', 'IdNotas')}), "
+    f"c AS (SELECT {sql.json_text('doc', 'IdBootcamp')} AS b, {sql.json_text('doc', 'bootcampNome')} AS name "
+    f"FROM {sql.latest('bootcamp_docs', 'IdBootcamp')}) "
+    "SELECT s.b AS IdBootcamp, any_value(c.name) AS bootcampNome, count(*) AS students, "
+    "count(*) FILTER (WHERE done) AS completed, count(*) FILTER (WHERE done AND works) AS employed, "
+    f"avg(nota) FILTER (WHERE nota BETWEEN {GRADE_MIN} AND {GRADE_MAX}) AS mean_nota "
+    "FROM s LEFT JOIN n USING (g) LEFT JOIN c USING (b) WHERE s.b IS NOT NULL GROUP BY s.b")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordsmith.functions import dates, text, values
@@ -37,11 +39,11 @@ def strip_tax_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return f.select("_id", *[_strip_text(n).alias(n) for n in TAX_ID_FIELDS])
 
 
-def warehouse_rows(docs: DataFrame) -> DataFrame:
-    """Raw documents -> rows of the typed 35-column student table: bare tax id and
-    postcode, whole-number children count, lenient birth timestamp."""
-    f = document_fields(docs, FIELDS, keep=())
-    cols = []
+def warehouse_rows(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Raw documents -> the columns `keep`, then the typed 35-column student table: bare
+    tax id and postcode, whole-number children count, lenient birth timestamp."""
+    f = document_fields(docs, FIELDS, keep=keep)
+    cols = [F.col(k) for k in keep]
     for name in FIELDS:
         c = F.col(name)
         if name in TAX_ID_FIELDS:
@@ -100,6 +102,31 @@ def merge_students_latest(spark: SparkSession, tables_dir: str, target: str | No
     return spark.read.parquet(merge_table(rows, location, ["IdEstudante"]))
 
 
+def student_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each student with the time for which it was valid.
+
+    A document starts a version when any cleaned column differs from the student's document
+    before it, so copies start none and a return to earlier values does. `valid_from` is the
+    insert time in the document's id, `valid_to` that of the next version (null: current),
+    and `changed_columns` says what is new.
+    """
+    use_utc(spark)
+    docs = read_collection(spark, tables_dir, COLLECTION)
+    rows = warehouse_rows(docs, keep=("_id",)).where(F.col("IdEstudante").isNotNull())
+    versions = Window.partitionBy("IdEstudante").orderBy("_id")
+    before = F.lag(F.struct(*FIELDS)).over(versions)
+    changed = F.filter(F.array(*[F.when(~F.col(n).eqNullSafe(F.col("before")[n]), F.lit(n)) for n in FIELDS]),
+                       lambda name: name.isNotNull())
+    started = (rows.withColumn("before", before)
+               .withColumn("changed_columns", F.when(F.col("before").isNotNull(), changed)
+                           .otherwise(F.array().cast("array<string>")))
+               .where(F.col("before").isNull() | (F.size("changed_columns") > 0)))
+    inserted = F.timestamp_seconds(F.conv(F.substring("_id", 1, 8), 16, 10).cast("long"))
+    return started.select(*FIELDS, F.row_number().over(versions).cast("long").alias("version"),
+                          inserted.alias("valid_from"), F.lead(inserted).over(versions).alias("valid_to"),
+                          "changed_columns")
+
+
 def normalized_cpf(value: Column, kind: Column) -> Column:
     """Tax id as 11 digits: text keeps its digits; a JSON number is left-padded with
     zeros to 11; anything without exactly 11 digits then gives null."""
@@ -109,6 +136,15 @@ def normalized_cpf(value: Column, kind: Column) -> Column:
     return F.when(digits.rlike(r"^[0-9]{11}$"), digits)
 
 
+def student_tax_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (`cpf`, `IdEstudante`) of all student documents that have both."""
+    docs = read_collection(spark, tables_dir, COLLECTION)
+    f = document_fields(docs, ["IdEstudante", "cpf"], typed=["cpf"])
+    return (f.select(normalized_cpf(F.col("cpf"), F.col(json_type_column("cpf"))).alias("cpf"), "IdEstudante")
+            .where(F.col("cpf").isNotNull() & F.col("IdEstudante").isNotNull())
+            .dropDuplicates())
+
+
 def duplicate_students_by_cpf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised tax ids carried by two or more distinct student ids, with those ids.
 
@@ -117,12 +153,7 @@ def duplicate_students_by_cpf(spark: SparkSession, tables_dir: str) -> DataFrame
     aggregate, and id lists are built only for the tax ids shared by two or more
     students (a semi join with that small set), not for every tax id.
     """
-    docs = read_collection(spark, tables_dir, COLLECTION)
-    f = document_fields(docs, ["IdEstudante", "cpf"], typed=["cpf"])
-    pairs = (f.select(normalized_cpf(F.col("cpf"), F.col(json_type_column("cpf"))).alias("cpf"),
-                      F.col("IdEstudante"))
-             .where(F.col("cpf").isNotNull() & F.col("IdEstudante").isNotNull())
-             .dropDuplicates())
+    pairs = student_tax_ids(spark, tables_dir)
     shared = (pairs.groupBy("cpf").agg(F.count(F.lit(1)).alias("students"))
               .where(F.col("students") >= 2))
     ids = (pairs.join(shared.select("cpf"), "cpf", "left_semi")
@@ -159,6 +190,18 @@ def _student_columns() -> str:
 
 LOADED_STUDENTS_SQL = f"SELECT {_student_columns()} FROM student_docs"
 
+_VERSION = f"ROW({', '.join(FIELDS)})"
+STUDENT_HISTORY_SQL = (
+    f"WITH d AS (SELECT _id, {_student_columns()} FROM student_docs), "
+    f"p AS (SELECT *, lag({_VERSION}) OVER w AS b, row_number() OVER w AS nth FROM d WHERE IdEstudante IS NOT NULL "
+    "WINDOW w AS (PARTITION BY IdEstudante ORDER BY _id)), "
+    f"v AS (SELECT *, CAST(to_timestamp(CAST('0x' || _id[1:8] AS BIGINT)) AS TIMESTAMP) AS since FROM p "
+    f"WHERE nth = 1 OR b IS DISTINCT FROM {_VERSION}) "
+    f"SELECT {', '.join(FIELDS)}, row_number() OVER w AS version, since AS valid_from, lead(since) OVER w AS valid_to, "
+    "CASE WHEN nth = 1 THEN [] ELSE list_filter(["
+    + ", ".join(f"CASE WHEN {n} IS DISTINCT FROM b[{i + 1}] THEN '{n}' END" for i, n in enumerate(FIELDS))
+    + "], lambda x: x IS NOT NULL) END AS changed_columns FROM v WINDOW w AS (PARTITION BY IdEstudante ORDER BY _id)")
+
 LATEST_STUDENTS_SQL = f"SELECT {_student_columns()} FROM {sql.latest('student_docs', 'IdEstudante')}"
 
 
@@ -175,7 +218,8 @@ _CPF_KIND = sql.json_kind("doc", "cpf")
 _CPF = (f"(CASE WHEN {_CPF_KIND} = 'VARCHAR' THEN regexp_replace({_field('cpf')}, '[^0-9]', '', 'g') "
         f"WHEN {sql.json_kind_name(_CPF_KIND)} = 'number' THEN (CASE WHEN regexp_matches({_field('cpf')}, '^[0-9]+$') "
         f"AND length({_field('cpf')}) < 11 THEN lpad({_field('cpf')}, 11, '0') ELSE {_field('cpf')} END) END)")
+STUDENT_TAX_IDS_SQL = f"SELECT {_CPF} AS cpf, {_field('IdEstudante')} AS id FROM student_docs"
 SHARED_TAX_IDS_SQL = (
     f"SELECT cpf, count(DISTINCT id) AS students, list(DISTINCT id ORDER BY id) AS student_ids FROM "
-    f"(SELECT {_CPF} AS cpf, {_field('IdEstudante')} AS id FROM student_docs) "
+    f"({STUDENT_TAX_IDS_SQL}) "
     "WHERE regexp_matches(cpf, '^[0-9]{11}$') AND id IS NOT NULL GROUP BY cpf HAVING count(DISTINCT id) >= 2")

@@ -23,6 +23,8 @@ EXPORT = "export"
 
 # The two exports of the selection process and the label each line carries.
 EXPORTS = [("a", "applicant_export_a"), ("b", "applicant_export_b")]
+# The day on which each line (`<export>:<linha>`) was exported.
+EXPORT_DAYS = "applicant_export_days"
 
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType | str | None = None,
