@@ -2,9 +2,9 @@
 
 Applicants name their course in free text and often leave the study area blank. A
 multinomial naive Bayes model over the words of the cleaned course name learns which
-area goes with which words from the lines that give both, and fills the blanks. Training
-is a distributed aggregation of word counts per area (Spark ML), and prediction is a
-per-row vector product, so both scale with the number of lines.
+area goes with which words from the lines that give both, and fills the blanks. Course names
+repeat heavily, so the model is trained on distinct pairs of course and area, weighted by
+their lines, and judges each distinct course once.
 """
 
 from __future__ import annotations
@@ -33,26 +33,36 @@ COURSE = "cursoFormacao"
 AREA = "areaFormacao"
 PREDICTED = "predictedArea"
 
-# Feature space of hashed course words and word pairs.
+# Largest feature space of hashed course words and word pairs. The model, which the driver
+# holds, has one weight per area and feature.
 FEATURES = 1 << 18
+# Lines that a pair of course and area stands for.
+LINES = "lines"
 
 
-def course_area_pipeline(smoothing: float = 1.0) -> Pipeline:
+def feature_space(courses: int) -> int:
+    """A power of two with room for the words and word pairs of that many course names."""
+    return min(FEATURES, 1 << max(10, (16 * courses).bit_length()))
+
+
+def course_area_pipeline(features: int, smoothing: float = 1.0) -> Pipeline:
     """Words and word pairs of the course name -> hashed counts -> naive Bayes -> area."""
     tokens = RegexTokenizer(inputCol=COURSE, outputCol="__words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
     pairs = NGram(n=2, inputCol="__words", outputCol="__pairs")
     merged = SQLTransformer(statement="SELECT *, concat(__words, __pairs) AS __terms FROM __THIS__")
-    counts = HashingTF(inputCol="__terms", outputCol="__features", numFeatures=FEATURES)
+    counts = HashingTF(inputCol="__terms", outputCol="__features", numFeatures=features)
     labels = StringIndexer(inputCol=AREA, outputCol="__label", handleInvalid="skip")
     model = NaiveBayes(featuresCol="__features", labelCol="__label", predictionCol="__prediction",
                        probabilityCol="__probability", rawPredictionCol="__raw",
-                       smoothing=smoothing, modelType="multinomial")
+                       weightCol=LINES, smoothing=smoothing, modelType="multinomial")
     return Pipeline(stages=[tokens, pairs, merged, counts, labels, model])
 
 
 def fit_course_area_model(labelled: DataFrame, smoothing: float = 1.0) -> PipelineModel:
     """Fit on rows with both a course name and an area."""
-    return course_area_pipeline(smoothing).fit(labelled)
+    ensure_checkpoint_dir(labelled.sparkSession)
+    pairs = labelled.groupBy(COURSE, AREA).agg(F.count(F.lit(1)).cast("double").alias(LINES)).checkpoint()
+    return course_area_pipeline(feature_space(pairs.count()), smoothing).fit(pairs)
 
 
 def predict_area(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -82,14 +92,15 @@ def applicant_courses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def course_area_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every applicant line with its course, its given area, the area the model
     predicts from the course name, and the area to use: the given one, else the
-    predicted one. Lines without a course name get no prediction."""
+    predicted one. Lines without a course name get no prediction, nor do any when no line
+    gives both a course and an area."""
     ensure_checkpoint_dir(spark)
-    # Training reads the labelled lines several times; checkpointing computes the
-    # course cleaning once and keeps the lineage short.
+    # Read for training, for the distinct names and for the result; cleaned once.
     courses = applicant_courses(spark, tables_dir).checkpoint()
-    known = courses.where(F.col(AREA).isNotNull() & (F.col(COURSE) != NOT_INFORMED))
-    model = fit_course_area_model(known)
-    scored = predict_area(model, courses.where(F.col(COURSE) != NOT_INFORMED))
-    unscored = courses.where(F.col(COURSE) == NOT_INFORMED).withColumn(PREDICTED, F.lit(None).cast("string"))
-    out = scored.select("export", "linha", COURSE, AREA, PREDICTED).unionByName(unscored)
+    named = courses.where(F.col(COURSE) != NOT_INFORMED)
+    known = named.where(F.col(AREA).isNotNull())
+    if known.isEmpty():
+        return courses.withColumn(PREDICTED, F.lit(None).cast("string")).withColumn("area", F.col(AREA))
+    guesses = predict_area(fit_course_area_model(known), named.select(COURSE).distinct())
+    out = courses.join(guesses, COURSE, "left").select("export", "linha", COURSE, AREA, PREDICTED)
     return out.withColumn("area", F.coalesce(F.col(AREA), F.col(PREDICTED)))

@@ -46,6 +46,15 @@ def test_job_keeps_every_line(spark, data_root):
     assert out.where(F.col("area").isNull() & (F.col(classifier.COURSE) != "Não Informado")).count() == 0
 
 
+def test_no_line_gives_an_area(spark, data_root, scratch_dir):
+    import os
+    for export in ("applicant_export_a", "applicant_export_b"):
+        lines = spark.read.parquet(os.path.join(data_root, "sf0.001", f"{export}.parquet"))
+        lines.withColumn("area_de_formacao", F.lit("undefined")).write.parquet(os.path.join(scratch_dir, f"{export}.parquet"))
+    out = classifier.course_area_classifier(spark, scratch_dir)
+    assert out.count() > 0 and out.where("area IS NOT NULL").count() == 0
+
+
 def test_grade_outliers_match_pandas(spark, data_root):
     import os
 
