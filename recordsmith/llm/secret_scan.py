@@ -3,7 +3,7 @@
 Everything is a Spark SQL expression. Known forms are regular expressions. Further
 candidates are long strings of one character class; a window slides over each, keeping the
 counts of its characters up to date, and a string counts as secret when the Shannon entropy
-of some window reaches its class's threshold and no allow-list entry fits.
+of some window reaches its class's threshold and no allow-list entry fits in that window.
 """
 
 from __future__ import annotations
@@ -23,15 +23,25 @@ HEX = r"[0-9a-f]{32,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Characters in a window.
 WINDOW = 20
+# A candidate may follow `=`, as values do, and ends with its padding.
+_PADDING = r"(?:=+(?![A-Za-z0-9+/_=-]))?"
 #: Class of characters: pattern of a candidate, and the entropy in bits from which it is a
-#: secret. Both patterns ask for digits among the letters, which words don't have.
+#: secret. All patterns ask for digits among the letters, which words don't have. Where
+#: secrets of two classes overlap, the earlier class counts; the last one is for names and
+#: short values that are random only together.
 CLASSES = {
-    "hexadecimal": (r"(?<![A-Za-z0-9+/_=-])(?=[A-Fa-f]*[0-9])(?=[0-9]*[A-Fa-f])[0-9A-Fa-f]{20,}(?![A-Za-z0-9+/_=-])", 3.0),
-    "base64": (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Z0-9+/_=-]*[a-z])"
-               r"[A-Za-z0-9+/_=-]{20,}(?![A-Za-z0-9+/_=-])", 3.7),
+    "base64": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])"
+               r"[A-Za-z0-9+/_-]{20,}" + _PADDING, 3.7),
+    "hexadecimal": (r"(?<![A-Za-z0-9])(?=[A-Fa-f]*[0-9])(?=[0-9]*[A-Fa-f])[0-9A-Fa-f]{20,}(?![A-Za-z0-9])" + _PADDING, 3.0),
+    "lower": (r"(?<![A-Za-z0-9])(?=[a-z]*[0-9])(?=[0-9]*[a-z])[a-z0-9]{20,}(?![A-Za-z0-9])" + _PADDING, 3.2),
+    "upper": (r"(?<![A-Za-z0-9])(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-Z0-9]{20,}(?![A-Za-z0-9])" + _PADDING, 3.2),
+    "assignment": (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Z0-9+/_=-]*[a-z])"
+                   r"[A-Za-z0-9+/_=-]{20,}", 3.7),
 }
-#: Values that look random but are known to be harmless: placeholders and number series.
-ALLOWED = r"(?i)example|sample|dummy|placeholder|changeme|01234567|12345678|abcdefgh|(.)\1{5}"
+#: What looks random but is known to be harmless: number and letter series, repeats, and
+#: placeholders with as many characters around them as a window has.
+ALLOWED = (r"(?i)[a-z0-9+/_-]{0,20}(?:example|sample|dummy|placeholder|changeme)[a-z0-9+/_-]{0,20}"
+           r"|01234567(?:89)?|12345678(?:90?)?|abcdefgh(?:ijklmnopqrstuvwxyz)?|(.)\1{5,}")
 
 _SPAN = "array<struct<start: bigint, kind: int, stop: bigint, value: string>>"
 KINDS = ["assign", "access", "hex", "entropy"]
@@ -83,11 +93,12 @@ def top_entropy(value: Column) -> Column:
 
 
 def _random(candidates: str, least: float, allowed: str) -> Column:
-    """Candidates of enough entropy that aren't allowed and overlap no known secret."""
+    """Candidates that overlap nothing in `found` and have a window of enough entropy
+    without any allowed part."""
 
     def is_new(span: Column) -> Column:
-        covered = F.exists("known", lambda k: (k["start"] < span["stop"]) & (span["start"] < k["stop"]))
-        return ~covered & ~F.rlike(span["value"], F.lit(allowed)) & (top_entropy(span["value"]) >= least)
+        covered = F.exists("found", lambda k: (k["start"] < span["stop"]) & (span["start"] < k["stop"]))
+        return ~covered & F.exists(F.split(span["value"], allowed, -1), lambda part: top_entropy(part) >= least)
 
     return F.filter(candidates, is_new)
 
@@ -99,16 +110,17 @@ def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", al
     and `kind` is a place in `KINDS`: 0 a value of 8 or more characters assigned to a name
     such as password, 1 an access key, 2 a long hexadecimal string, 3 a string of high
     entropy that none of those covers. A missing text counts as empty. `allowed` is a
-    pattern for values that aren't secrets; it applies to kind 3 only.
+    pattern for what isn't secret, in kind 3 only: the rest of such a string still counts.
     """
     body = whole_text("body")
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("body")).select(
         "id", spans(body, ASSIGN, 0).alias("assigned"), spans(body, ACCESS, 1).alias("access"), spans(body, HEX, 2).alias("hex"),
         *[spans(body, pattern, 3).alias(name) for name, (pattern, _) in CLASSES.items()])
     long_enough = F.filter("assigned", lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 1)) >= 8)
-    rows = rows.select("id", F.concat(long_enough, "access", "hex").alias("known"), *CLASSES)
-    new = [_random(name, least, allowed) for name, (_, least) in CLASSES.items()]
-    return rows.select(F.col("id").alias(doc_id), F.array_sort(F.array_distinct(F.concat("known", *new))).alias("found"))
+    rows = rows.select("id", F.concat(long_enough, "access", "hex").alias("found"), *CLASSES)
+    for name, (_, least) in CLASSES.items():
+        rows = rows.withColumn("found", F.when(F.size(name) > 0, F.concat("found", _random(name, least, allowed))).otherwise(F.col("found")))
+    return rows.select(F.col("id").alias(doc_id), F.array_sort(F.array_distinct("found")).alias("found"))
 
 
 def listed(found: Column) -> Column:
