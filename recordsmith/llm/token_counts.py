@@ -7,10 +7,13 @@ blocks' last separators then tells each block where the document it begins in st
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,14 +21,47 @@ from pyspark.sql import functions as F
 def read_token_blocks(spark: SparkSession, path: str, width: int = 2, block_tokens: int = 1 << 20) -> DataFrame:
     """Flat token files of `width` bytes a token -> (`file`, `block`, `tokens`).
 
-    Files are opened by Spark, from any store it reads. A file must fit in a task's memory;
-    its blocks are then spread over the cluster.
+    Spark lists the files; each task then reads only the byte ranges of its blocks, so files
+    may have any size. Ranges are read through `pyarrow.fs`: folders that all executors
+    share, HDFS and the object stores it knows. From other stores Spark reads the files
+    whole, which it does up to 2 GiB each.
     """
     size = width * block_tokens
     files = spark.read.format("binaryFile").load(path).where("length > 0")
-    return files.select(F.col("path").alias("file"), "content", F.explode(
-        F.sequence(F.lit(0), F.floor((F.col("length") - 1) / size))).alias("block")).select(
-        "file", "block", F.substring("content", (F.col("block") * size + 1).cast("int"), F.lit(size)).alias("tokens"))
+    blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("length") - 1) / size))).alias("block")
+    path, count = files.agg(F.min("path"), F.sum(F.ceil(F.col("length") / size))).first()
+    if path and not _has_ranges(path):
+        return files.select(F.col("path").alias("file"), "content", blocks).select(
+            "file", "block", F.substring("content", (F.col("block") * size + 1).cast("int"), F.lit(size)).alias("tokens"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, block in zip(*(c.to_pylist() for c in batch.columns)):
+                store, place = _store(file)
+                with store.open_input_file(place) as stream:
+                    tokens = stream.read_at(size, block * size)
+                yield pa.RecordBatch.from_arrays([pa.array([file]), pa.array([block], pa.int64()), pa.array([tokens], pa.binary())],
+                                                 names=["file", "block", "tokens"])
+
+    ranges = files.select(F.col("path").alias("file"), blocks)
+    # A given number of partitions, as Spark would merge them by the size of the names alone.
+    tasks = max(2 * spark.sparkContext.defaultParallelism, (count or 0) * size >> 26)
+    return ranges.repartition(tasks).mapInArrow(read, "file string, block long, tokens binary")
+
+
+def _store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark writes it, and the path in there."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), path.removeprefix("file:")
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
+
+
+def _has_ranges(path: str) -> bool:
+    try:
+        store, place = _store(path)
+        return store.get_file_info(place).is_file
+    except (OSError, ValueError, ImportError):
+        return False
 
 
 def count_tokens(blocks: DataFrame, separator: int, width: int = 2, labels: str | None = None) -> DataFrame:
