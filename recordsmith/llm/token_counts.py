@@ -17,16 +17,22 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recordsmith.llm.common import written
+
+
+#: Most bytes of a block: Spark copies a row several times on its way between tasks' processes.
+BLOCK_BYTES = 1 << 23
+
 
 def read_token_blocks(spark: SparkSession, path: str, width: int = 2, block_tokens: int = 1 << 20) -> DataFrame:
     """Flat token files of `width` bytes a token -> (`file`, `block`, `tokens`).
 
     Spark lists the files; each task then reads only the byte ranges of its blocks, so files
-    may have any size. Ranges are read through `pyarrow.fs`: folders that all executors
+    may have any size. A block has `block_tokens` tokens, or `BLOCK_BYTES` if that is less. Ranges are read through `pyarrow.fs`: folders that all executors
     share, HDFS and the object stores it knows. From other stores Spark reads the files
     whole, which it does up to 2 GiB each.
     """
-    size = width * block_tokens
+    size = width * min(block_tokens, BLOCK_BYTES // width)
     files = spark.read.format("binaryFile").load(path).where("length > 0")
     blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("length") - 1) / size))).alias("block")
     path, count = files.agg(F.min("path"), F.sum(F.ceil(F.col("length") / size))).first()
@@ -44,8 +50,9 @@ def read_token_blocks(spark: SparkSession, path: str, width: int = 2, block_toke
                                                  names=["file", "block", "tokens"])
 
     ranges = files.select(F.col("path").alias("file"), blocks)
-    # A given number of partitions, as Spark would merge them by the size of the names alone.
-    tasks = max(2 * spark.sparkContext.defaultParallelism, (count or 0) * size >> 26)
+    # About 32 MB a task, as a batch holds all its blocks. The number is given, else Spark
+    # would merge partitions by the size of the names alone.
+    tasks = max(2 * spark.sparkContext.defaultParallelism, (count or 0) * size >> 25)
     return ranges.repartition(tasks).mapInArrow(read, "file string, block long, tokens binary")
 
 
@@ -87,15 +94,18 @@ def count_tokens(blocks: DataFrame, separator: int, width: int = 2, labels: str
     named = F.col(labels) if labels else F.array().cast("array<string>")
     rows = blocks.select("file", "block", "tokens", named.alias("labels"))
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
-    searched = rows.mapInArrow(search, f"file {kinds['file']}, block {kinds['block']}, labels {kinds['labels']}, n long, places array<long>")
+    searched = written(rows.mapInArrow(
+        search, f"file {kinds['file']}, block {kinds['block']}, labels {kinds['labels']}, n long, places array<long>"), "separators")
     order = Window.partitionBy("file").orderBy("block")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    begun = searched.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    last = F.when(F.size("places") > 0, F.col("offset") + F.element_at("places", -1))
-    stitched = begun.withColumn("last", last).select(
-        "file", "labels", (F.lead("block").over(order).isNull()).alias("final"), (F.col("offset") + F.col("n")).alias("end"),
-        F.transform("places", lambda p: p + F.col("offset")).alias("ends"),
-        (F.coalesce(F.max("last").over(before), F.lit(-1)) + 1).alias("open"))
+    # Only two numbers a block go through the scan; places and labels stay with their block.
+    begun = searched.select("file", "block", "n", F.try_element_at("places", F.lit(-1)).alias("last")).withColumn(
+        "offset", F.coalesce(F.sum("n").over(before), F.lit(0))).withColumn("last", F.col("offset") + F.col("last"))
+    offsets = begun.select("file", "block", "offset", F.lead("block").over(order).isNull().alias("final"),
+                           (F.coalesce(F.max("last").over(before), F.lit(-1)) + 1).alias("open"))
+    stitched = searched.join(offsets, ["file", "block"]).select(
+        "file", "labels", "final", "open", (F.col("offset") + F.col("n")).alias("end"),
+        F.transform("places", lambda p: p + F.col("offset")).alias("ends"))
     # The end of a file closes what its last separator leaves open.
     ends = F.when(F.col("final") & (F.coalesce(F.try_element_at("ends", F.lit(-1)) + 1, F.col("open")) < F.col("end")),
                   F.array_append("ends", F.col("end"))).otherwise(F.col("ends"))
