@@ -11,6 +11,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -29,38 +30,74 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Between two records of a WARC file.
 RECORD_END = "\r\n\r\n"
 
+_LINE = re.compile(rb"[^\r\n][^\n]*")
+_HEADER_LINE = re.compile(rb"^[A-Za-z][A-Za-z0-9+.-]*:[^\n]* [0-9]+\r?$", re.MULTILINE)
+
 _CAPTURES = ("record_id string, url string, ip string, captured string, media string, head binary, payload binary, "
              "payload_digest string, payload_bytes long")
 
 
+def _arc_header(line: bytes, layouts: list[list[str]]) -> tuple[list[str], list[str], int] | None:
+    """A line that is surely a record header -> (field names, fields, length): it has an
+    address with a scheme, a date and a length."""
+    text = line.decode("utf-8", "replace").rstrip("\r")
+    for names in layouts:
+        parts = text.rsplit(" ", len(names) - 1)
+        if len(parts) == len(names) and re.fullmatch("[0-9]+", parts[-1]):
+            fields = dict(zip(names, parts))
+            if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", parts[0]) and re.fullmatch("[0-9]{8,14}", fields.get("Archive-date", "")):
+                return names, parts, int(parts[-1])
+    return None
+
+
+def _next_header(content: bytes, at: int, stop: int, layouts: list[list[str]]) -> int:
+    """Start of the first line in `at`..`stop` that is a header whose record fits, else `stop`."""
+    for found in _HEADER_LINE.finditer(content, at, stop):
+        header = _arc_header(found[0], layouts)
+        end = found.end() + 1 + header[2] if header else len(content) + 1
+        if end == len(content) or content[end:end + 1] in (b"\n", b"\r"):
+            return found.start()
+    return stop
+
+
 def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """An ARC file -> (offset, header fields, body) of each record but the first.
 
     A URL may hold spaces, so fields are read from the end of the line. Where a header or
-    its length is damaged, the rest of the file is one record without fields, so that
-    nothing is lost unseen.
+    its length is damaged, what lies before the next header is one record without fields,
+    so that nothing is lost unseen.
     """
-    at, names = 0, FIELDS[1]
+    at, names, layouts = 0, FIELDS[1], list(FIELDS.values())
     while at < len(content):
         if content[at:at + 1] in (b"\n", b"\r"):
             at += 1
             continue
         stop = content.find(b"\n", at)
-        line = content[at:stop if stop >= 0 else len(content)].decode("utf-8", "replace").rstrip("\r")
+        stop = stop if stop >= 0 else len(content)
+        line = content[at:stop].decode("utf-8", "replace").rstrip("\r")
         is_first = line.startswith("filedesc://")
+        if not is_first and (sure := _arc_header(content[at:stop], layouts)):
+            names = sure[0]
         parts = line.rsplit(" ") if is_first else line.rsplit(" ", len(names) - 1)
         length = int(parts[-1]) if parts[-1].isascii() and parts[-1].isdigit() else -1
-        if stop < 0 or length < 0 or stop + 1 + length > len(content) or (len(parts) != len(names) and not is_first):
-            yield at, {}, content[at:]
-            return
-        body = content[stop + 1:stop + 1 + length]
-        if is_first:
-            lines = body.decode("utf-8", "replace").splitlines()
+        end = stop + 1 + length
+        whole = length >= 0 and end <= len(content) and (len(parts) == len(names) or is_first)
+        if whole and end < len(content):
+            after = _LINE.search(content, end)
+            if after and not after[0].startswith(b"filedesc://") and not _arc_header(after[0], layouts):
+                # This length or the next header is damaged; a record inside the body tells that it is the length.
+                whole = content[end:end + 1] in (b"\n", b"\r") and _next_header(content, stop + 1, end, layouts) == end
+        if not whole:
+            end = _next_header(content, min(stop + 1, len(content)), len(content), layouts)
+            yield at, {}, content[at:end]
+        elif is_first:
+            lines = content[stop + 1:end].decode("utf-8", "replace").splitlines()
             version = 2 if lines and lines[0].startswith("2") else 1
             names = lines[1].split() if len(lines) > 1 and lines[1].startswith("URL ") else FIELDS[version]
+            layouts = [names]
         else:
-            yield at, dict(zip(names, parts)), body
-        at = stop + 1 + length
+            yield at, dict(zip(names, parts)), content[stop + 1:end]
+        at = end
 
 
 def _iso_date(digits: str) -> str:
