@@ -36,10 +36,32 @@ def address(url: Column) -> Column:
     return F.regexp_replace(url, r"(?s)#.*$", "")
 
 
+def resolved(target: Column, base: Column) -> Column:
+    """The absolute address that a link on the page `base` means (RFC 3986)."""
+    origin = F.regexp_extract(base, r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)", 1)
+    path, tail = F.regexp_extract(target, r"(?s)^[^?#]*", 0), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.concat(F.lit("/"), F.regexp_extract(url_path(base), r"(?s)^/(.*/)?", 1))
+
+    def without_dots(path: Column) -> Column:
+        parts = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+        kept = F.aggregate(parts, F.array().cast("array<string>"), lambda out, part: F.when(part == ".", out).when(
+            part == "..", F.slice(out, F.lit(1), F.greatest(F.size(out) - 1, F.lit(1)))).otherwise(F.array_append(out, part)))
+        return F.when(path.contains("/."), F.array_join(kept, "/")).otherwise(path)
+
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(origin == "", None)
+            .when(target.startswith("//"), F.concat(F.regexp_extract(origin, "^[^:]*:", 0), target))
+            .when(target.startswith("?"), F.concat(origin, url_path(base), tail))
+            .when(path == "", F.concat(address(base), tail))
+            .when(target.startswith("/"), F.concat(origin, without_dots(path), tail))
+            .otherwise(F.concat(origin, without_dots(F.concat(folder, path)), tail)))
+
+
 def canonical_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Pages -> (`from_url`, `to_url`) for each page that names an absolute canonical address."""
-    target = F.regexp_extract(html, _CANONICAL, 1)
-    return pages.select(F.col(url).alias("from_url"), target.alias("to_url")).where(F.col("to_url").contains("://"))
+    """Pages -> (`from_url`, `to_url`) for each page that names a canonical address, which may
+    be relative to the page."""
+    links = pages.select(F.col(url).alias("from_url"), F.regexp_extract(html, _CANONICAL, 1).alias("target")).where("target != ''")
+    return links.select("from_url", resolved(F.col("target"), F.col("from_url")).alias("to_url")).where(F.col("to_url").contains("://"))
 
 
 def _host_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import re
 import zlib
 from collections import Counter, defaultdict
+from urllib.parse import urljoin
 
 import numpy as np
 import pytest
@@ -128,3 +129,12 @@ def test_canonical_links(spark):
     html = ["<link href='https://x.org/1' rel=canonical>", '<LINK rel="canonical" href="https://x.org/2">', "<link rel=icon href=https://x.org/3>", None]
     pages = spark.createDataFrame([(f"u{i}", h) for i, h in enumerate(html)], "url string, html string")
     same(url_filters.canonical_links(pages).collect(), [("u0", "https://x.org/1"), ("u1", "https://x.org/2")])
+
+
+def test_relative_canonical_links(spark):
+    page = "http://a.org/b/c?d=e"
+    targets = ["/en/1", "//h.org/x", "f", "../g?h=http://i", "./", "..", "?q=1", "https://j.org/k", "/l/../m/./n", "../../../o"]
+    pages = spark.createDataFrame([(base, f'<link rel="canonical" href="{t}">') for t in targets for base in (page, "http://a.org")], "url string, html string")
+    expected = [(base, urljoin(base, t)) for t in targets for base in (page, "http://a.org")]
+    got = {(r.from_url, r.to_url) for r in url_filters.canonical_links(pages).collect()}
+    assert {(a, b.replace("http://a.org?", "http://a.org/?")) for a, b in got} == {(a, b.replace("http://a.org?", "http://a.org/?")) for a, b in expected}
