@@ -7,13 +7,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordsmith.llm import bpe, exact_dedup, host_quality, kd_sharding, mixing, secret_scan, simhash
+from recordsmith.llm import (
+    bpe,
+    embedding_dedup,
+    exact_dedup,
+    host_quality,
+    kd_sharding,
+    mixing,
+    secret_scan,
+    simhash,
+    vector_codes,
+)
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, "documents.parquet"))
 
 
+def embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(tables_dir, "embeddings.parquet"))
+
+
 def tokenizer_file() -> str:
     """The tokenizer that documents are encoded with, in the folder TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -67,3 +81,13 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix of 1.5 times the corpus takes from each document."""
     return mixing.mixed_copies(documents(spark, tables_dir)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding as four bytes, with codebooks learned from all of them."""
+    return vector_codes.code_table(embeddings(spark, tables_dir), parts=4, size=256, rounds=4)
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95, whatever their labels."""
+    return embedding_dedup.near_duplicate_vectors(embeddings(spark, tables_dir), similarity=0.95)
