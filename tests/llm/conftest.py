@@ -29,8 +29,3 @@ def rows(documents):
 @pytest.fixture(scope="session")
 def no_documents(spark):
     return spark.createDataFrame([], SCHEMA)
-
-
-def same(got, expected):
-    """Equal as bags of rows."""
-    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, map(tuple, expected)))

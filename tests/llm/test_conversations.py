@@ -5,7 +5,7 @@ import random
 from collections import defaultdict
 
 import pytest
-from llm.conftest import same
+from row_bags import same
 from pyspark.sql import functions as F
 
 from recordsmith.llm import conversation_trie

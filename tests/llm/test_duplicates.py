@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import xxhash
-from llm.conftest import same
+from row_bags import same
 
 from recordsmith.llm import exact_dedup, graph, simhash
 

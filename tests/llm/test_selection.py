@@ -7,7 +7,7 @@ from urllib.parse import urljoin
 
 import numpy as np
 import pytest
-from llm.conftest import same
+from row_bags import same
 
 from recordsmith.llm import host_quality, kd_sharding, mixing, url_filters
 

@@ -4,7 +4,7 @@ import hashlib
 import random
 
 import numpy as np
-from llm.conftest import same
+from row_bags import same
 
 from recordsmith.llm import embedding_dedup, vector_codes
 
