@@ -1,7 +1,7 @@
 import datetime as dt
 
 import pytest
-from conftest import column_values
+from column_cases import column_values
 
 from recordsmith.functions import dates
 

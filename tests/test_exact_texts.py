@@ -5,7 +5,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from conftest import column_values
+from column_cases import column_values
 
 from recordsmith import session
 from recordsmith.functions import dates, values

@@ -1,5 +1,5 @@
 import pytest
-from conftest import column_values
+from column_cases import column_values
 
 from recordsmith.functions import text
 from recordsmith.plans.applications import clean_course, employment_flag
