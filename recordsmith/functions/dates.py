@@ -146,10 +146,14 @@ def insert_time(object_id: Column | str) -> Column:
     return F.timestamp_seconds(seconds)
 
 
+def insert_seconds(object_id: Column | str) -> Column:
+    """An object id's insert time in Unix seconds."""
+    return F.conv(F.substring(_col(object_id), 1, 8), 16, 10).cast("bigint")
+
+
 def insert_day(object_id: Column | str) -> Column:
     """UTC calendar day of an object id's insert time."""
-    seconds = F.conv(F.substring(_col(object_id), 1, 8), 16, 10).cast("bigint")
-    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+    return F.date_from_unix_date(F.floor(insert_seconds(object_id) / 86400).cast("int"))
 
 
 # Object ids are 24 hex digits (96 bits); as two 48-bit halves they fit an exact

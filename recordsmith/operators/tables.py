@@ -60,6 +60,12 @@ def drop_exact_duplicates(df: DataFrame, subset: Sequence[str] | None = None) ->
     return df.dropDuplicates(list(subset)) if subset else df.dropDuplicates()
 
 
+def row_digest(names: Sequence[str]) -> Column:
+    """SHA-256 of a row's columns `names`: equal exactly when every column is equal, with null
+    equal to null and distinct from empty text."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in names])), 256)
+
+
 def nullify_all(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     """Null out missing-value markers (CSV null tokens, `undefined`) in every text
     column except `exclude`."""

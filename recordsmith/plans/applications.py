@@ -27,10 +27,10 @@ from recordsmith.functions.rules import (
     NOT_INFORMED_COUNTRY,
     UNDEFINED_MARKER,
 )
-from recordsmith.operators.tables import drop_exact_duplicates, map_columns, rename_columns
+from recordsmith.operators.tables import drop_exact_duplicates, map_columns, rename_columns, row_digest
 from recordsmith.plans import sql_fragments as sql
 from recordsmith.session import default_location, use_utc
-from recordsmith.sinks.tables import merge_table, read_table, refresh_from_source, replace_table
+from recordsmith.sinks.tables import read_table, refresh_from_source, replace_table
 from recordsmith.sources.documents import table_path
 from recordsmith.sources.exports import (
     EXPORT,
@@ -313,15 +313,17 @@ def new_lines(spark: SparkSession, tables_dir: str, after: dt.date, until: dt.da
     that day (`exported_on`) and the label of the line (`line`, such as `a:17`).
 
     A line that was exported before and comes again isn't new. Of lines that are equal and
-    came on the same day, the smallest label in text order counts.
+    came on the same day, the smallest label in text order counts. Lines are compared by
+    their digests, so only new ones are shuffled with their columns.
     """
-    lines = read_applicant_lines(spark, tables_dir).withColumn("line", F.concat_ws(":", EXPORT, ROW_NUMBER))
+    lines = read_applicant_lines(spark, tables_dir).select(F.concat_ws(":", EXPORT, ROW_NUMBER).alias("line"), *APPLICANT_HEADERS)
     days = spark.read.parquet(table_path(tables_dir, EXPORT_DAYS))
-    first = (lines.join(days, "line").groupBy(*APPLICANT_HEADERS)
-             .agg(F.min(F.struct("exported_on", "line")).alias("first"))
-             .select("first.line", "first.exported_on", *APPLICANT_HEADERS)
-             .where(F.col("exported_on") > F.lit(after)))
-    return first if until is None else first.where(F.col("exported_on") <= F.lit(until))
+    first = (lines.select("line", row_digest(APPLICANT_HEADERS).alias("digest")).join(days, "line")
+             .groupBy("digest").agg(F.min(F.struct("exported_on", "line")).alias("first"))
+             .select("first.*").where(F.col("exported_on") > F.lit(after)))
+    if until is not None:
+        first = first.where(F.col("exported_on") <= F.lit(until))
+    return lines.join(first, "line").select("line", "exported_on", *APPLICANT_HEADERS)
 
 
 def load_new_applications(spark: SparkSession, tables_dir: str, last_run: dt.date | None = dt.date(2025, 9, 15),
@@ -330,10 +332,11 @@ def load_new_applications(spark: SparkSession, tables_dir: str, last_run: dt.dat
     """Incremental load: add the lines exported after the day `last_run` to the application
     table, cleaned and typed like the full load, and return them.
 
-    The newest export day is kept in a table beside it (`<target>_day`); with `last_run=None`
-    a run continues from there, or from the beginning if there was no run. Rows are merged
-    by `line` before that day is stored, so a run that is repeated, or that failed between
-    the two writes, adds nothing twice. `until` ends the period, to catch up in steps.
+    The table is a folder with one partition for each export day, and a run replaces exactly
+    the days that it loads: other days aren't touched, and a run that is repeated, or that
+    failed before, adds nothing twice. The newest export day is kept in a table of its own
+    (`<target>_day`); with `last_run=None` a run continues from there, or from the beginning
+    if there was no run. `until` ends the period, to catch up in steps.
     """
     use_utc(spark)
     location = target or default_location(spark, "warehouse", "applications_by_day", tables_dir)
@@ -342,13 +345,14 @@ def load_new_applications(spark: SparkSession, tables_dir: str, last_run: dt.dat
         known = read_table(spark, progress)
         last_run = known.first()["exported_on"] if known is not None else dt.date.min
     added = clean_applications(new_lines(spark, tables_dir, last_run, until), max_year, keep=["line", "exported_on"])
-    staged = spark.read.parquet(replace_table(added, f"{location}_new", skip_empty=False))
-    merge_table(staged, location, ["line"])
+    added.write.partitionBy("exported_on").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(location)
     days = spark.read.parquet(table_path(tables_dir, EXPORT_DAYS))
     loaded = days if until is None else days.where(F.col("exported_on") <= F.lit(until))
     newest = loaded.agg(F.greatest(F.max("exported_on"), F.lit(last_run)).alias("exported_on"))
-    replace_table(newest, progress, skip_empty=False)
-    return staged
+    newest = newest.first()["exported_on"]
+    replace_table(spark.createDataFrame([(newest,)], "exported_on date"), progress)
+    table = spark.read.schema(added.schema).parquet(location).select(added.columns)
+    return table.where((F.col("exported_on") > F.lit(last_run)) & (F.col("exported_on") <= F.lit(newest)))
 
 
 # DuckDB cross-check SQL for the jobs above, over the exports registered as views.

@@ -209,7 +209,7 @@ def merge_education_latest(spark: SparkSession, tables_dir: str, target: str | N
     docs = read_collection(spark, tables_dir, COLLECTION)
     rows = warehouse_rows(latest_documents(docs, "IdFormacao"))
     location = target or default_location(spark, "warehouse", "education_latest", tables_dir)
-    return spark.read.parquet(merge_table(rows, location, ["IdFormacao"]))
+    return merge_table(rows, location, ["IdFormacao"])
 
 
 def education_date_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,6 +100,47 @@ def approx_median_grade_by_discipline(spark: SparkSession, tables_dir: str,
         F.percentile_approx("nota", 0.5, accuracy).alias("median_nota"))
 
 
+#: Size of a grade sketch: ranks are off by less than 0.5 %.
+SKETCH_SIZE = 800
+
+
+def grade_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One quantile sketch of bounded size per discipline and enrolment day, from the latest
+    grade sheets with a valid grade and a date: `disciplina`, `day`, `grades`, `sketch`."""
+    use_utc(spark)
+    f = latest_fields(read_collection(spark, tables_dir, COLLECTION), "IdNotas", ["disciplina", "nota", "dataInscricao"], typed=["nota"])
+    graded = f.select(text.repair_mojibake(F.col("disciplina")).alias("disciplina"), dates.utc_date(dates.parse_lenient_timestamp("dataInscricao")).alias("day"),
+                      grade_value(F.col("nota"), F.col(json_type_column("nota"))).alias("nota"))
+    return (graded.where(F.col("day").isNotNull() & F.col("nota").between(GRADE_MIN, GRADE_MAX)).groupBy("disciplina", "day")
+            .agg(F.count(F.lit(1)).alias("grades"), F.kll_sketch_agg_double("nota", F.lit(SKETCH_SIZE)).alias("sketch")))
+
+
+def period_percentiles(summaries: DataFrame, periods: dict[str, tuple[dt.date, dt.date]] | None = None) -> DataFrame:
+    """Grade percentiles of any periods from stored daily summaries.
+
+    `periods` gives each period's first and last day; they may overlap. Without it, every
+    calendar year (`2023`) and month (`2023-05`) is a period.
+    """
+    if periods is None:
+        names = F.array(F.date_format("day", "yyyy"), F.date_format("day", "yyyy-MM"))
+    else:
+        names = F.filter(F.array(*[F.when(F.col("day").between(F.lit(first), F.lit(last)), F.lit(name)) for name, (first, last) in periods.items()]),
+                         lambda name: name.isNotNull())
+    merged = summaries.withColumn("period", F.explode(names)).groupBy("disciplina", "period").agg(
+        F.sum("grades").alias("grades"), F.kll_merge_agg_double("sketch", F.lit(SKETCH_SIZE)).alias("sketch"))
+    return merged.select("disciplina", "period", "grades", *[
+        F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name) for name, share in (("p10", 0.1), ("p50", 0.5), ("p90", 0.9))])
+
+
+def grade_percentiles_by_period(spark: SparkSession, tables_dir: str, periods: dict[str, tuple[dt.date, dt.date]] | None = None,
+                                target: str | None = None) -> DataFrame:
+    """Store the daily summaries in their table, then answer the percentiles of each
+    discipline and period from that table alone."""
+    location = target or default_location(spark, "warehouse", "grade_summaries", tables_dir)
+    stored = replace_table(grade_summaries(spark, tables_dir), location, skip_empty=False)
+    return period_percentiles(spark.read.parquet(stored), periods)
+
+
 # DuckDB cross-check SQL for the jobs above, over the collections registered as views.
 
 def _field(name: str) -> str:
@@ -136,3 +179,11 @@ DISCIPLINE_GRADE_SUMMARY_SQL = (
     f"(SELECT {sql.mojibake(_field('disciplina'))} AS disciplina, "
     f"CASE WHEN {_GRADE} BETWEEN {GRADE_MIN} AND {GRADE_MAX} THEN {_GRADE} END AS nota "
     f"FROM {sql.latest('grade_docs', 'IdNotas')}) GROUP BY disciplina")
+
+# DuckDB cross-check SQL: all grades of each period, in order.
+GRADES_BY_PERIOD_SQL = (
+    f"WITH g AS (SELECT {sql.mojibake(_field('disciplina'))} AS disciplina, {sql.lenient_timestamp(_field('dataInscricao'))} AS day, "
+    f"{_GRADE} AS nota FROM {sql.latest('grade_docs', 'IdNotas')}) "
+    "SELECT disciplina, period, list(nota ORDER BY nota) AS grades "
+    "FROM (SELECT *, unnest([strftime(day, '%Y'), strftime(day, '%Y-%m')]) AS period FROM g "
+    f"WHERE day IS NOT NULL AND nota BETWEEN {GRADE_MIN} AND {GRADE_MAX}) GROUP BY ALL")

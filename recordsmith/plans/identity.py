@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,10 @@ from recordsmith.operators.tables import map_columns
 from recordsmith.plans import sql_fragments as sql
 from recordsmith.plans.applications import day_first_sql
 from recordsmith.plans.students import STUDENT_TAX_IDS_SQL, student_tax_ids
-from recordsmith.sources.exports import read_applicant_lines
+from recordsmith.session import default_location, ensure_checkpoint_dir
+from recordsmith.sinks.tables import merge_table, read_table, replace_table
+from recordsmith.sources.documents import table_path
+from recordsmith.sources.exports import EXPORT_DAYS, read_applicant_lines
 
 # Near-duplicate names: Jaccard index of character 3-gram sets at or above 0.8.
 NAME_SIMILARITY = 0.8
@@ -60,6 +65,66 @@ def applicant_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFra
             .select("export", "linha", F.col("component").alias("cluster"), "cluster_size"))
 
 
+def _identity_keys(lines: DataFrame) -> DataFrame:
+    """Lines -> (`line`, `key`), the tax id and the e-mail address of each."""
+    keys = F.array(F.concat(F.lit("cpf:"), tax_id(F.col("cpf2"))), F.concat(F.lit("email:"), email_key(F.col("email2"))))
+    return lines.select("line", F.explode(keys).alias("key")).where(F.col("key").isNotNull())
+
+
+def update_applicant_identities(spark: SparkSession, tables_dir: str, last_run: dt.date | None = dt.date(2025, 9, 15),
+                                until: dt.date | None = None, target: str | None = None) -> DataFrame:
+    """Add the lines exported after the day `last_run`, and not after `until`, to the stored
+    person clusters (see `applicant_identity_clusters`), and say which clusters they touched.
+
+    Only clusters that share a tax id or e-mail address with a new line are worked on: each
+    is one node, however many lines it has. Returns one row per cluster with a new line: its
+    label `cluster`, its `lines`, `new_lines`, and `merged`, the labels that its older lines
+    had before.
+
+    Clusters are merged into their table (`line`, `cluster`) line by line, and the newest
+    processed day is kept in a table of its own (`<target>_day`). With `last_run=None` a run
+    continues from there. A day for which nothing is stored has the clusters up to it built
+    first. A run that is repeated, or failed before, ends with the same clusters.
+    """
+    location = target or default_location(spark, "warehouse", "applicant_clusters", tables_dir)
+    progress = read_table(spark, f"{location}_day")
+    stored_day = progress.first()["exported_on"] if progress is not None else None
+    days = spark.read.parquet(table_path(tables_dir, EXPORT_DAYS))
+    lines = _labelled_lines(spark, tables_dir).join(days, "line")
+    if last_run is None:
+        last_run = stored_day or dt.date.min
+    old = lines.where(F.col("exported_on") <= F.lit(last_run))
+    if stored_day != last_run:
+        replace_table(person_clusters(old).select(F.col("node").alias("line"), F.col("component").alias("cluster")), location, skip_empty=False)
+    stored = read_table(spark, location)
+    new = lines.where(F.col("exported_on") > F.lit(last_run))
+    if until is not None:
+        new = new.where(F.col("exported_on") <= F.lit(until))
+
+    ensure_checkpoint_dir(spark)
+    new_keys = _identity_keys(new).checkpoint()
+    known = _identity_keys(old).join(new_keys.select("key").distinct(), "key", "left_semi").join(stored, "line")
+    edges = new_keys.select(F.col("line").alias("node"), "key").unionByName(known.select(F.col("cluster").alias("node"), "key").distinct())
+    nodes = new.select(F.col("line").alias("node")).unionByName(edges.select("node")).distinct()
+    # The smallest label of old clusters and new lines is that of all their lines.
+    found = connected_components(nodes, edges).join(new.select("line"), F.col("node") == F.col("line"), "left").select(
+        "node", "component", F.col("line").isNotNull().alias("is_new")).checkpoint()
+    touched = found.where("NOT is_new").select(F.col("node").alias("cluster"), "component")
+    moved = stored.join(touched, "cluster").select("line", "cluster", "component").checkpoint()
+    sizes = moved.groupBy("component", "cluster").agg(F.count(F.lit(1)).alias("lines")).unionByName(
+        found.where("is_new").groupBy("component").agg(F.count(F.lit(1)).alias("new_lines")), allowMissingColumns=True)
+    report = sizes.groupBy(F.col("component").alias("cluster")).agg(
+        (F.coalesce(F.sum("lines"), F.lit(0)) + F.sum("new_lines")).alias("lines"), F.sum("new_lines").alias("new_lines"),
+        F.array_sort(F.collect_list("cluster")).alias("merged")).checkpoint()
+
+    changed = moved.where("cluster <> component").select("line", F.col("component").alias("cluster")).unionByName(
+        found.where("is_new").select(F.col("node").alias("line"), F.col("component").alias("cluster")))
+    newest = new.agg(F.max("exported_on")).first()[0] or last_run
+    merge_table(changed, location, ["line"])
+    replace_table(spark.createDataFrame([(newest,)], "exported_on date"), f"{location}_day")
+    return report
+
+
 def applicant_master_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One best record per applicant (see `applicant_identity_clusters`): in each column the
     value that most of the applicant's lines carry, the smallest if several are as frequent.

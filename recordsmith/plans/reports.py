@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsmith.functions import text, values
+from recordsmith.functions.rules import APPLICANT_HEADERS, NOT_INFORMED
 from recordsmith.plans import sql_fragments as sql
 from recordsmith.plans.applications import dedupe_applicant_lines
 from recordsmith.plans.education import latest_fields
@@ -56,6 +59,31 @@ def applicant_funnel_by_state(spark: SparkSession, tables_dir: str) -> DataFrame
             .groupBy("uf", "etapa", "statusInscricao").agg(F.count(F.lit(1)).alias("applications")))
 
 
+TESTS = ["resultado_teste_logico", "resultado_teste_tecnico", "resultado_do_video"]
+GROUPS = ["genero", "etnia", "pcd"]
+
+
+def test_pass_rates_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many distinct applications took and passed each selection test, by gender,
+    ethnicity and disability, and by every combination of two, one and none of them.
+
+    Columns that a row doesn't tell apart are null; a missing answer is a group of its own.
+    Applications are counted per finest group before the combinations are formed.
+    """
+    def answer(name: str) -> Column:
+        label = text.title_case(text.strip_space(values.nullify(F.col(name))))
+        return F.coalesce(F.when(label != "", label), F.lit(NOT_INFORMED))
+
+    taken = F.array(*[F.struct(F.lit(t).alias("test"), text.normalize_key(values.nullify(F.col(t))).alias("result")) for t in TESTS])
+    finest = (dedupe_applicant_lines(spark, tables_dir).select(*[answer(g).alias(g) for g in GROUPS], F.inline(taken))
+              .where(F.col("result").isin("aprovado", "reprovado")).groupBy("test", *GROUPS)
+              .agg(F.count(F.lit(1)).alias("taken"), F.count(F.when(F.col("result") == "aprovado", 1)).alias("passed")))
+    sets = [["test", *some] for n in range(len(GROUPS) + 1) for some in combinations(GROUPS, n)]
+    columns = [[F.col(c) for c in some] for some in sets]
+    totals = finest.groupingSets(columns, "test", *GROUPS).agg(F.sum("taken").alias("taken"), F.sum("passed").alias("passed"))
+    return totals.withColumn("pass_rate", F.col("passed") / F.col("taken"))
+
+
 def bootcamp_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What became of each bootcamp's students: how many completed it, how many of those are
     employed, and the mean of all students' valid grades.
@@ -156,3 +184,16 @@ BOOTCAMP_OUTCOMES_SQL = (
     "count(*) FILTER (WHERE done) AS completed, count(*) FILTER (WHERE done AND works) AS employed, "
     f"avg(nota) FILTER (WHERE nota BETWEEN {GRADE_MIN} AND {GRADE_MAX}) AS mean_nota "
     "FROM s LEFT JOIN n USING (g) LEFT JOIN c USING (b) WHERE s.b IS NOT NULL GROUP BY s.b")
+
+# DuckDB cross-check SQL: every combination of groups counted over the distinct lines.
+def _answer(name: str) -> str:
+    return f"coalesce(nullif({sql.title(sql.strip(sql.present(name)))}, ''), {sql.quote(NOT_INFORMED)}) AS {name}"
+
+
+TEST_PASS_RATES_SQL = (
+    f"WITH {sql.applicant_lines_cte()}, t AS (SELECT {', '.join(map(_answer, GROUPS))}, unnest(["
+    + ", ".join(f"{{'test': '{t}', 'r': lower({sql.strip(sql.present(t))})}}" for t in TESTS)
+    + f"]) AS t FROM (SELECT DISTINCT {', '.join(APPLICANT_HEADERS)} FROM lines)) "
+    "SELECT t.test AS test, genero, etnia, pcd, count(*) AS taken, count(*) FILTER (WHERE t.r = 'aprovado') AS passed, "
+    "count(*) FILTER (WHERE t.r = 'aprovado') / count(*) AS pass_rate FROM t WHERE t.r IN ('aprovado', 'reprovado') "
+    "GROUP BY GROUPING SETS (" + ", ".join("(" + ", ".join(["t.test", *some]) + ")" for n in range(4) for some in combinations(GROUPS, n)) + ")")

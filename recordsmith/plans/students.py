@@ -99,7 +99,7 @@ def merge_students_latest(spark: SparkSession, tables_dir: str, target: str | No
     docs = read_collection(spark, tables_dir, COLLECTION)
     rows = warehouse_rows(latest_documents(docs, "IdEstudante"))
     location = target or default_location(spark, "warehouse", "students_latest", tables_dir)
-    return spark.read.parquet(merge_table(rows, location, ["IdEstudante"]))
+    return merge_table(rows, location, ["IdEstudante"])
 
 
 def student_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,19 +1,19 @@
 """Sinks: full-refresh tables, appends, keyed merges and CSV exports.
 
-A full refresh never touches the files of the version readers currently see. Each run
-writes a new version folder under the table path and, only after Spark has committed
-every file, appends one row naming it to the table's `_commits` log. Readers take the
-newest committed version, so a run that fails half-way leaves the previous table in
-place, and the scheme needs no atomic rename (object stores have none).
+A full refresh writes a new folder and then points the table's entry in Spark's catalogue at
+it, so a run that fails half-way leaves the previous table in place. A table is named by its
+location (`table_name` gives its name in the catalogue). Loads that build on earlier ones
+need a catalogue that outlives the session, such as a Hive metastore.
 
-Old versions are kept; removing them is a retention decision for the operator.
+Folders of earlier versions are kept; removing them is a retention decision for the operator.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import hashlib
 import logging
 import os
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMITS = "_commits"
+# Table formats with transactions and row-level changes.
+MERGEABLE = ("delta", "hudi", "iceberg")
 
 log = logging.getLogger(__name__)
 
@@ -42,60 +43,43 @@ _CSV_NULL_MARK = "\u0000"
 CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "nullValue": _CSV_NULL_MARK}
 
 
-def _new_version() -> str:
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"v{stamp}-{uuid.uuid4().hex[:12]}"
+def table_name(path: str) -> str:
+    """Catalogue name of the table whose data lies under `path`."""
+    place = path.rstrip("/")
+    plain = re.sub(r"[^a-z0-9]+", "_", os.path.basename(place).lower())
+    return f"{plain.strip('_') or 'table'}_{hashlib.sha1(place.encode()).hexdigest()[:12]}"
 
 
-def _commit(spark: SparkSession, path: str, version: str, rows: int | None) -> None:
-    entry = spark.createDataFrame(
-        [(version, rows, dt.datetime.now(dt.timezone.utc))],
-        "version STRING, rows BIGINT, committed_at TIMESTAMP",
-    )
-    entry.coalesce(1).write.mode("append").parquet(os.path.join(path, COMMITS))
-
-
-def current_version(spark: SparkSession, path: str) -> str | None:
-    """Folder name of the newest committed version of the table at `path`."""
-    try:
-        log = spark.read.parquet(os.path.join(path, COMMITS))
-    except AnalysisException:
-        return None
-    row = log.select(F.max("version").alias("v")).first()
-    return row["v"] if row else None
-
-
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet",
-               schema: T.StructType | str | None = None,
-               options: dict[str, str] | None = None) -> DataFrame | None:
-    """The newest committed version of a table written by `replace_table`, or None."""
-    version = current_version(spark, path)
-    if version is None:
+def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current rows of a table written by `replace_table`, or None."""
+    name = table_name(path)
+    if not spark.catalog.tableExists(name):
         return None
-    reader = spark.read.format(fmt).options(**(options or {}))
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(os.path.join(path, version))
+    spark.catalog.refreshTable(name)  # another session, such as a stream's, may have replaced it
+    return spark.table(name)
 
 
 def replace_table(df: DataFrame, path: str, skip_empty: bool = True, fmt: str = "parquet",
-                  options: dict[str, str] | None = None,
-                  partition_by: Sequence[str] = ()) -> str | None:
+                  options: dict[str, str] | None = None) -> str | None:
     """Replace the table at `path` as a whole with the rows of `df`.
 
-    Returns the committed version folder, or None when `skip_empty` is set and `df` has
-    no rows: then nothing is written and the previous version stays current.
+    Returns the folder that now holds it, or None when `skip_empty` is set and `df` has no
+    rows: then nothing is written and the table stays as it is.
     """
     if skip_empty and df.isEmpty():
         log.warning("no rows; %s keeps its current version", path)
         return None
-    version = _new_version()
-    writer = df.write.format(fmt).options(**(options or {})).mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(os.path.join(path, version))
-    _commit(df.sparkSession, path, version, None)
-    return os.path.join(path, version)
+    spark, name = df.sparkSession, table_name(path)
+    folder = os.path.join(path, uuid.uuid4().hex)
+    df.write.format(fmt).options(**(options or {})).save(folder)
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes == df.dtypes:
+        quoted = folder.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{quoted}'")
+    else:
+        # Dropping an external table leaves its files alone.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=folder, source=fmt, schema=df.schema, **(options or {}))
+    return folder
 
 
 def refresh_from_source(source: DataFrame, rows: DataFrame, path: str) -> DataFrame:
@@ -163,25 +147,31 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]
      .option("batchsize", batch_size).options(**(properties or {})).save())
 
 
-def merge_table(df: DataFrame, path: str, keys: Sequence[str]) -> str:
-    """Upsert `df` into the table at `path` by `keys` and commit a new version.
+def merge_table(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Upsert `df` into the table at `path` by `keys`, and return the table.
 
-    Keys present in `df` take its rows; other keys keep their current rows; new keys
-    are inserted. Merging the same input again gives the same table. The rewrite is a
-    copy-on-write: one anti join of the current version against the incoming keys,
-    plus a union, written as a new version. One writer per table at a time: two
-    concurrent merges both start from the same version and the later commit wins. For
-    very large targets, a table format with row-level `MERGE` (`merge_catalog_table`)
-    rewrites only the files holding matched keys.
+    Keys present in `df` take its rows, new ones are inserted, and the others keep theirs, so
+    merging the same rows again changes nothing. Where the table has a format with row-level
+    changes, only files with matched keys are rewritten; otherwise the whole table is. One
+    run at a time may merge into a table.
     """
-    spark = df.sparkSession
+    spark, name = df.sparkSession, table_name(path)
     current = read_table(spark, path)
     if current is None:
         merged = df
+    elif _provider(spark, name) in MERGEABLE:
+        merge_catalog_table(df, name, keys)
+        return spark.table(name)
     else:
         kept = current.join(df.select(*keys).dropDuplicates(), list(keys), "left_anti")
         merged = kept.unionByName(df.select(*current.columns))
-    return replace_table(merged, path, skip_empty=False)
+    replace_table(merged, path, skip_empty=False)
+    return spark.table(name)
+
+
+def _provider(spark: SparkSession, name: str) -> str:
+    row = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Provider'").first()
+    return row["data_type"].lower() if row else ""
 
 
 def merge_catalog_table(df: DataFrame, name: str, keys: Sequence[str]) -> None:
@@ -203,5 +193,9 @@ def export_csv(df: DataFrame, path: str, skip_empty: bool = True) -> str | None:
 
 def read_csv_export(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame | None:
     """The current CSV export at `path`, every column as text."""
+    name = table_name(path)
+    if not spark.catalog.tableExists(name):
+        return None
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return read_table(spark, path, fmt="csv", schema=schema, options=CSV_READ_OPTIONS)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(location)

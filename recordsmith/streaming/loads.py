@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from recordsmith.functions import dates
 from recordsmith.functions.rules import APPLICANT_HEADERS
+from recordsmith.operators.tables import row_digest
 from recordsmith.plans import grades
 from recordsmith.session import use_utc
 from recordsmith.sinks.tables import read_table, replace_table
@@ -64,13 +65,6 @@ def grade_document_writer(spark: SparkSession, tables_dir: str, target: str | No
     return writer, target
 
 
-def line_digest(columns: list[str]):
-    """SHA-256 of a line's values: equal exactly when every column is equal, with
-    null equal to null and distinct from empty text. Keeps the deduplication state at
-    32 bytes per distinct line instead of the whole line."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
-
-
 def stream_applicant_lines(spark: SparkSession, tables_dir: str, target: str | None = None,
                            checkpoint: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
@@ -91,7 +85,7 @@ def applicant_line_writer(spark: SparkSession, tables_dir: str, target: str | No
     frames = [(label, file_stream(spark, tables_dir, name, _export_schema(name), max_files_per_trigger))
               for label, name in EXPORTS]
     lines = align_exports(frames, keep_row_number=False)
-    distinct = (lines.withColumn("__line", line_digest(APPLICANT_HEADERS))
+    distinct = (lines.withColumn("__line", row_digest(APPLICANT_HEADERS))
                 .dropDuplicates(["__line"]).drop("__line"))
     writer = (distinct.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
@@ -137,6 +131,48 @@ def document_count_writer(spark: SparkSession, tables_dir: str, target: str | No
     return writer, target
 
 
+def stream_insert_bursts(spark: SparkSession, tables_dir: str, target: str | None = None, checkpoint: str | None = None,
+                         max_files_per_trigger: int | None = None, gap: int = 1800) -> DataFrame:
+    """Bursts of inserted documents per collection, to notice bulk imports and imports that
+    ran twice. Returns the target table.
+
+    Documents belong to one burst as long as each was inserted less than `gap` seconds after
+    the one before. The insert time comes from the object id, so a document that arrives late
+    counts in the burst of its time, and joins two bursts that it connects. The state is one
+    row per burst; after every batch all bursts replace the target table, which corrects those
+    that were reported before.
+    """
+    use_utc(spark)
+    writer, target = insert_burst_writer(spark, tables_dir, target, checkpoint, max_files_per_trigger, gap)
+    _run(writer.trigger(availableNow=True).start())
+    bursts = read_table(spark, target)
+    return spark.createDataFrame([], "collection string, burst_start timestamp, burst_end timestamp, documents long") if bursts is None else bursts
+
+
+def insert_burst_writer(spark: SparkSession, tables_dir: str, target: str | None = None, checkpoint: str | None = None,
+                        max_files_per_trigger: int | None = None, gap: int = 1800):
+    """The bursts as a stream writer and its target (not started)."""
+    base = stream_location(spark, "insert_bursts", tables_dir)
+    target = target or os.path.join(base, "table")
+    checkpoint = checkpoint or os.path.join(base, "checkpoint")
+    inserted = None
+    for name in COLLECTIONS:
+        docs = file_stream(spark, tables_dir, name, "_id STRING", max_files_per_trigger).select(
+            F.lit(name).alias("collection"), F.timestamp_seconds(dates.insert_seconds("_id")).alias("inserted"))
+        inserted = docs if inserted is None else inserted.unionByName(docs)
+    # Insert times are whole seconds, and windows that touch are merged: a millisecond less
+    # keeps documents apart that lie exactly the gap apart.
+    window = F.session_window("inserted", f"{gap * 1000 - 1} milliseconds")
+    bursts = inserted.groupBy("collection", window).agg(
+        F.min("inserted").alias("burst_start"), F.max("inserted").alias("burst_end"), F.count(F.lit(1)).alias("documents"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        replace_table(batch.select("collection", "burst_start", "burst_end", "documents"), target, skip_empty=False)
+
+    writer = bursts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    return writer, target
+
+
 def start_continuous(writer_factory, spark: SparkSession, tables_dir: str, interval: str = "1 minute",
                      **options) -> StreamingQuery:
     """Start one of the writers above as a long-running query that picks up new files
@@ -144,10 +180,17 @@ def start_continuous(writer_factory, spark: SparkSession, tables_dir: str, inter
     alternated. Example: `start_continuous(grade_document_writer, spark, folder)`."""
     writer, target = writer_factory(spark, tables_dir, **options)
     writer = writer.trigger(processingTime=interval)
-    return writer.start() if writer_factory is document_count_writer else writer.start(target)
+    return writer.start() if writer_factory in (document_count_writer, insert_burst_writer) else writer.start(target)
 
 
 # DuckDB cross-check SQL: what the daily counts hold once every document has arrived.
 DAILY_DOCUMENT_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS collection, CAST(epoch_ms(1000 * ('0x' || substr(_id, 1, 8))::BIGINT) AS DATE) "
     f"AS insert_day, count(*) AS documents FROM {c} GROUP BY 2" for c in COLLECTIONS)
+
+# DuckDB cross-check SQL: a burst starts wherever the document before lies half an hour back.
+INSERT_BURSTS_SQL = (
+    "WITH d AS (" + " UNION ALL ".join(f"SELECT '{c}' AS collection, to_timestamp(('0x' || substr(_id, 1, 8))::BIGINT) AS t FROM {c}" for c in COLLECTIONS)
+    + "), s AS (SELECT *, coalesce(t - lag(t) OVER w >= INTERVAL 30 MINUTE, true) AS starts FROM d WINDOW w AS (PARTITION BY collection ORDER BY t)), "
+    "b AS (SELECT *, sum(starts::INT) OVER (PARTITION BY collection ORDER BY t) AS burst FROM s) "
+    "SELECT collection, min(t) AS burst_start, max(t) AS burst_end, count(*) AS documents FROM b GROUP BY collection, burst")

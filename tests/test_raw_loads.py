@@ -51,7 +51,7 @@ def test_new_applications_in_steps(spark, scratch_dir):
     assert run(last_run=None) == {("b:10", "Olinda"), ("b:2", "Belo")}
     assert run(last_run=None) == set()
     assert run(last_run=dt.date(2025, 9, 1)) == {("a:2", "Natal"), ("b:10", "Olinda"), ("b:2", "Belo")}
-    assert read_table(spark, target).count() == 3
+    assert spark.read.parquet(target).count() == 3
 
 
 def _dump(folder, docs):
