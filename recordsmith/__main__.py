@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 from recordsmith.plans import (
     applications,
     bootcamps,
+    careers,
     classifier,
     collections,
     dropout,
@@ -26,13 +27,15 @@ from recordsmith.plans import (
     education,
     grades,
     identity,
+    linkage,
+    reconciliation,
     reports,
     students,
 )
 from recordsmith.streaming import loads
 
-MODULES = [applications, bootcamps, classifier, collections, dropout, dumps, education, grades, identity, reports,
-           students, loads]
+MODULES = [applications, bootcamps, careers, classifier, collections, dropout, dumps, education, grades, identity,
+           linkage, reconciliation, reports, students, loads]
 
 
 def available_jobs() -> dict:
