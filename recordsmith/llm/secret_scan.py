@@ -73,23 +73,25 @@ def top_entropy(value: Column) -> Column:
     Moving it by one character changes two counts."""
     terms = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(WINDOW + 2)])
     start = F.struct(F.array_repeat(F.lit(0), len(ALPHABET) + 1).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
+    # Characters are looked up once each, before the window moves over them.
+    places = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c))
+    steps = F.arrays_zip(places.alias("entering"), F.concat(F.array_repeat(F.lit(-1), WINDOW), places).alias("leaving"),
+                         F.sequence(F.lit(1), F.length(value)).alias("at"))
 
-    def place(at: Column) -> Column:
-        return F.instr(F.lit(ALPHABET), F.substring(value, at, F.lit(1)))
-
-    def count(state: Column, at: Column) -> Column:
-        entering = place(at)
-        leaving = F.when(at > WINDOW, place(at - WINDOW)).otherwise(-1)
+    def count(state: Column, step: Column) -> Column:
+        entering, leaving = step["entering"], step["leaving"]
         moved = F.transform(state["counts"], lambda c, k: c + (k == entering).cast("int") - (k == leaving).cast("int"))
         came, went = F.get(state["counts"], entering), F.get(state["counts"], leaving)
         change = F.when(entering == leaving, 0.0).otherwise(
             F.get(terms, came + 1) - F.get(terms, came)
-            + F.when(at > WINDOW, F.get(terms, went - 1) - F.get(terms, went)).otherwise(0.0))
+            + F.when(leaving >= 0, F.get(terms, went - 1) - F.get(terms, went)).otherwise(0.0))
         total = state["sum"] + change
-        entropy = F.when(at >= WINDOW, F.lit(math.log2(WINDOW)) - total / WINDOW).otherwise(0.0)
+        entropy = F.when(step["at"] >= WINDOW, F.lit(math.log2(WINDOW)) - total / WINDOW).otherwise(0.0)
         return F.struct(moved.alias("counts"), total.alias("sum"), F.greatest(state["best"], entropy).alias("best"))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, count, lambda s: s["best"])
+    # The longer array of leaving characters adds steps without a place at the end.
+    return F.when(F.length(value) < WINDOW, 0.0).otherwise(
+        F.aggregate(F.slice(steps, F.lit(1), F.length(value)), start, count, lambda s: s["best"]))
 
 
 def _random(candidates: str, least: float, allowed: str) -> Column:
@@ -111,6 +113,8 @@ def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", al
     such as password, 1 an access key, 2 a long hexadecimal string, 3 a string of high
     entropy that none of those covers. A missing text counts as empty. `allowed` is a
     pattern for what isn't secret, in kind 3 only: the rest of such a string still counts.
+    Repeated rows are scanned like any other, and no rows give none. The time for a random
+    string grows with its length.
     """
     body = whole_text("body")
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("body")).select(
