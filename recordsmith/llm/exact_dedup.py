@@ -21,6 +21,8 @@ from recordsmith.llm.common import SPACES, whole_text
 
 #: Bits of a fingerprint.
 HASH_BITS = 48
+#: The bitmap has at least this many bits for each document, up to 2^MOST_BITS (256 MB).
+BITS_EACH, MOST_BITS = 8, 31
 #: A bitmap page has 2^15 bits, as 512 words of 64 bits.
 PAGE_BITS = 15
 #: Fingerprints that a partition codes at once.
@@ -109,9 +111,11 @@ def repeated_pages(prints: DataFrame, filter_bits: int) -> DataFrame:
     return codes.groupBy("owner").applyInPandas(_owner(owner_bits, filter_bits), "page long, words array<long>")
 
 
-def _suspects(docs: DataFrame, text: str, filter_bits: int) -> DataFrame:
+def _suspects(docs: DataFrame, text: str, filter_bits: int | None) -> DataFrame:
     """Documents as (`row`, `body`, `suspect`): all columns, the normalized text, and
     whether another document may have it too."""
+    if filter_bits is None:
+        filter_bits = min(MOST_BITS, max(PAGE_BITS, (BITS_EACH * docs.count()).bit_length()))
     body = docs.select(F.struct("*").alias("row"), normalized_text(docs[text]).alias("body"))
     hashed = body.withColumn("print", F.shiftrightunsigned(F.xxhash64("body"), 64 - HASH_BITS))
     pages = repeated_pages(hashed.select("print"), filter_bits)
@@ -129,7 +133,7 @@ def _groups(suspects: DataFrame, doc_id: str) -> DataFrame:
             .where("copies > 1").select(F.sha2("body", 256).alias("digest"), "first", "copies"))
 
 
-def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", filter_bits: int = 26) -> DataFrame:
+def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", filter_bits: int | None = None) -> DataFrame:
     """For each document: which one of the documents with the same text stays.
 
     Texts are the same when they are equal after replacing each run of ASCII white space by
@@ -138,8 +142,8 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     normalized text. Rows that repeat the smallest id are all `kept`. Where all ids of a
     text are null, `keep_id` is null and the rows are kept. Other columns are ignored.
 
-    The bitmap that every executor receives has 2^`filter_bits` bits (8 MB). When
-    duplicates fill it, more texts than needed are compared; the result is the same.
+    The bitmap that every executor receives has 2^`filter_bits` bits, by default 8 to 16 for
+    each document and 256 MB at most. A fuller bitmap only has more texts compared.
     """
     marked = _suspects(docs.select(doc_id, text), text, filter_bits)
     groups = _groups(marked, doc_id)
@@ -151,14 +155,12 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         F.col("id").eqNullSafe(keep).alias("kept"), F.col("digest").alias("text_sha256"))
 
 
-def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", filter_bits: int = 26) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", filter_bits: int | None = None) -> DataFrame:
     """The documents, each text once: the row with the smallest id stays, with all its
     columns. Of rows that repeat both id and text, any one stays. Only texts that may have
     copies are shuffled."""
     marked = _suspects(docs, text, filter_bits)
-    groups = _groups(marked, doc_id)
-    suspects = marked.where("suspect").select("row", F.sha2("body", 256).alias("digest"))
-    first = (suspects.join(groups, "digest", "left")
-             .where(F.col("copies").isNull() | F.col("row")[doc_id].eqNullSafe(F.col("first")))
-             .groupBy("digest").agg(F.first("row").alias("row")))
+    # Each partition keeps one row of a text before anything is shuffled.
+    order = F.struct(F.col("row")[doc_id].isNull(), F.col("row")[doc_id])
+    first = marked.where("suspect").groupBy("body").agg(F.min_by("row", order).alias("row"))
     return marked.where(~F.col("suspect")).select("row.*").unionByName(first.select("row.*"))

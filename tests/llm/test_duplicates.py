@@ -41,6 +41,14 @@ def test_dropping_duplicates_keeps_one_row_of_each_text(documents, rows, no_docu
     assert exact_dedup.drop_exact_duplicates(no_documents).count() == exact_dedup.exact_duplicates(no_documents).count() == 0
 
 
+def test_bitmap_grows_with_the_documents(spark, monkeypatch):
+    """A bitmap that every repeated text fills gives the same result as one that is large enough."""
+    docs = spark.createDataFrame([(i, f"text {i // 2}", "x") for i in range(3000)], "doc_id long, text string, body string")
+    assert exact_dedup.drop_exact_duplicates(docs).count() == 1500
+    monkeypatch.setattr(exact_dedup, "MOST_BITS", exact_dedup.PAGE_BITS)
+    assert {r.doc_id for r in exact_dedup.drop_exact_duplicates(docs).collect()} == set(range(0, 3000, 2))
+
+
 def _fingerprint(text, shingle=3):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     parts = [" ".join(words[i:i + shingle]) for i in range(max(1, len(words) - shingle + 1))] if words else []
