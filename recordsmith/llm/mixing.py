@@ -3,8 +3,9 @@
 A source's target, divided by its size, is the number of copies each of its documents
 should get: a whole part, and a fraction that must become 0 or 1. Pivotal rounding pairs
 documents and moves mass between their fractions at random until one is whole, keeping the
-source's expected words exactly. Blocks of documents are rounded in parallel; each leaves at
-most one fraction, and those meet in a reduction tree until a source has one left.
+source's expected words exactly. Blocks of documents are rounded in parallel, each large
+document against all smaller ones together; a block leaves at most one fraction, usually that
+of a short document, and those meet in a reduction tree until a source has one left.
 """
 
 from __future__ import annotations
@@ -66,11 +67,39 @@ def pivotal(sizes: np.ndarray, parts: np.ndarray, draws: np.ndarray) -> np.ndarr
     return parts
 
 
+def settle(sizes: np.ndarray, part: float, draws: np.ndarray) -> np.ndarray:
+    """Rounds documents that all have the fraction `part`, large ones first.
+
+    Each is paired with all documents after it, taken as one: mass moves between the two until
+    one side is whole. The rest keeps a common fraction, so chances stay what they were, and
+    the document that is left open is the last one unless the rest can't make up for a larger."""
+    out = np.zeros(len(sizes))
+    rest = sizes[::-1].cumsum()[::-1] - sizes
+    for at, (size, others) in enumerate(zip(sizes.tolist(), rest.tolist())):
+        if part <= EPSILON or part >= 1 - EPSILON:
+            out[at:] = round(part)
+            break
+        if not others:
+            out[at] = part
+            break
+        up, down = min((1 - part) * size, part * others), min(part * size, (1 - part) * others)
+        moved = up if draws[at] * (up + down) < down else -down
+        own, part = part + moved / size, part - moved / others
+        out[at] = own if EPSILON < own < 1 - EPSILON else round(own)
+        if EPSILON < own < 1 - EPSILON:
+            out[at + 1:] = round(part)
+            break
+    return out
+
+
 def _round_block(block: pa.Table) -> pa.Table:
     sizes, parts, draws = (block[c].to_numpy().astype(float) for c in ("size", "part", "draw"))
-    # Large documents first, so that the one left open is small.
     order = np.lexsort((draws, -sizes))
-    parts[order] = pivotal(sizes[order], parts[order], draws[order])
+    order = order[(parts[order] > EPSILON) & (parts[order] < 1 - EPSILON)]
+    if len(order) and np.ptp(parts[order]) < EPSILON:
+        parts[order] = settle(sizes[order], parts[order[0]], draws[order])
+    else:
+        parts[order] = pivotal(sizes[order], parts[order], draws[order])
     return block.set_column(block.column_names.index("part"), "part", pa.array(parts))
 
 

@@ -60,6 +60,21 @@ def test_pivotal_rounding_keeps_the_mass_and_the_chances():
     assert np.abs(hits / 3000 - parts).max() < 0.05
 
 
+def test_large_documents_are_settled_by_short_ones():
+    """One document as large as half of all others: what is left open is a short one."""
+    rng = np.random.default_rng(2)
+    sizes = np.sort(np.append(rng.integers(20, 90, 60), 1500))[::-1].astype(float)
+    for part in (0.1, 0.37, 0.8):
+        hits = np.zeros(len(sizes))
+        for _ in range(4000):
+            out = mixing.settle(sizes, part, rng.random(len(sizes)))
+            left = (out > 1e-9) & (out < 1 - 1e-9)
+            assert left.sum() <= 1 and (out * sizes).sum() == pytest.approx(part * sizes.sum(), abs=1e-3)
+            hits += np.where(left, rng.random() < out, out)
+        assert np.abs(hits / 4000 - part).max() < 0.04
+    assert sizes[left].max(initial=0) < 90
+
+
 def test_mix_meets_its_targets(documents, rows, no_documents):
     got = mixing.mixed_copies(documents, block_rows=10).collect()
     size = lambda r: len(re.findall(r"[^\x20\x09-\x0D]+", r.text or ""))
