@@ -219,10 +219,10 @@ def encode_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", te
         return pa.Table.from_batches([_both_ways(pieces["id"][:copies].combine_chunks(), [ids] * copies, encoder)])
 
     whole = docs.where(~is_long).mapInArrow(short, f"{key}, ids array<int>, decoded string")
-    places = F.sequence(F.lit(0), F.floor((F.length("text") - 1) / piece))
-    parts = (docs.where(is_long).select("id", F.xxhash64("text").alias("print"), "text", F.explode(places).alias("place"))
-             .select("id", "print", "place", F.substring("text", F.col("place") * piece + 1, F.lit(piece)).alias("part"))
-             .repartition("id", "print", "place"))
+    # One pass cuts a text; only its pieces are copied to rows.
+    pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{piece}}}"), F.lit(0))
+    parts = (docs.where(is_long).select("id", F.xxhash64("text").alias("print"), F.posexplode(pieces).alias("place", "part"))
+             .select("id", "print", F.col("place").cast("long").alias("place"), "part").repartition("id", "print", "place"))
     encoded = parts.mapInArrow(encode, f"{key}, print long, place long, part string, ids binary")
     joined = encoded.groupBy("id", "print").applyInArrow(join, f"{key}, ids array<int>, decoded string")
     return whole.unionByName(joined).withColumnRenamed("id", doc_id)
