@@ -115,10 +115,15 @@ def near_links(prints: DataFrame, radius: int, tile: int = 2048) -> DataFrame:
     tiles = settled(celled.join(sizes, "cell")
                     .groupBy("cell", F.pmod(F.xxhash64("print"), "parts").alias("part"))
                     .agg(F.collect_list("print").alias("prints")))
-    left = tiles.select(F.col("cell").alias("from"), F.col("part").alias("from_part"), F.col("prints").alias("one"),
-                        F.explode(F.array(*map(F.lit, _steps(radius)))).alias("step"))
-    near = left.join(tiles, F.col("from") + F.col("step") == tiles["cell"]).where(
-        (F.col("step") > 0) | (F.col("from_part") <= F.col("part")))
+    # Which tiles to compare is settled first, so that each pair of tiles travels by itself
+    # and a popular cell is spread over many tasks.
+    places = tiles.select("cell", "part")
+    left = places.select(F.col("cell").alias("from"), F.col("part").alias("from_part"), F.explode(F.array(*map(F.lit, _steps(radius)))).alias("step"))
+    parts = settled(places.groupBy("cell").agg(F.collect_list("part").alias("parts")))
+    pairs = (left.join(parts, F.col("from") + F.col("step") == F.col("cell")).select("from", "from_part", "step", "cell", F.explode("parts").alias("part"))
+             .where((F.col("step") > 0) | (F.col("from_part") <= F.col("part"))))
+    first = tiles.select(F.col("cell").alias("from"), F.col("part").alias("from_part"), F.col("prints").alias("one"))
+    near = pairs.join(first, ["from", "from_part"]).join(tiles, ["cell", "part"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
