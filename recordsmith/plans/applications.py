@@ -345,7 +345,8 @@ def load_new_applications(spark: SparkSession, tables_dir: str, last_run: dt.dat
         known = read_table(spark, progress)
         last_run = known.first()["exported_on"] if known is not None else dt.date.min
     added = clean_applications(new_lines(spark, tables_dir, last_run, until), max_year, keep=["line", "exported_on"])
-    added.write.partitionBy("exported_on").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(location)
+    # Few files a day, however many tasks cleaned its lines, and several for a very large day.
+    added.hint("rebalance", "exported_on").write.partitionBy("exported_on").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(location)
     days = spark.read.parquet(table_path(tables_dir, EXPORT_DAYS))
     loaded = days if until is None else days.where(F.col("exported_on") <= F.lit(until))
     newest = loaded.agg(F.greatest(F.max("exported_on"), F.lit(last_run)).alias("exported_on"))

@@ -74,11 +74,15 @@ _NUMBER_MARK = "\uFDD0"
 # Everything up to the next number outside strings, then the number.
 _NEXT_NUMBER = r'''\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'''
 
+# A value that Spark's JSON readers would write differently: a decimal, an exponent or -0.
+_CHANGED_NUMBER = r"[:\[,]\s*+-?(?:[0-9]++[.eE]|(?<=-)0)"
+
 
 def mark_numbers(doc: Column) -> Column:
-    """JSON text with every number as a marked string, which keeps its digits as they are:
-    Spark's JSON readers would turn `7.10` into `7.1` and `10000000.0` into `1.0E7`."""
-    return F.regexp_replace(doc, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    """JSON text with its numbers as marked strings, which keeps their digits as they are:
+    Spark's JSON readers would turn `7.10` into `7.1` and `10000000.0` into `1.0E7`. Text with
+    whole numbers only is left as it is."""
+    return F.when(doc.rlike(_CHANGED_NUMBER), F.regexp_replace(doc, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')).otherwise(doc)
 
 
 def _unmark_numbers(value: Column) -> Column:
