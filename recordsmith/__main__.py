@@ -28,6 +28,7 @@ from recordsmith.plans import (
     grades,
     identity,
     linkage,
+    publication,
     reconciliation,
     reports,
     students,
@@ -35,7 +36,7 @@ from recordsmith.plans import (
 from recordsmith.streaming import loads
 
 MODULES = [applications, bootcamps, careers, classifier, collections, dropout, dumps, education, grades, identity,
-           linkage, reconciliation, reports, students, loads]
+           linkage, publication, reconciliation, reports, students, loads]
 
 
 def available_jobs() -> dict:
