@@ -31,12 +31,13 @@ from recordsmith.plans import (
     publication,
     reconciliation,
     reports,
+    spellings,
     students,
 )
 from recordsmith.streaming import loads
 
 MODULES = [applications, bootcamps, careers, classifier, collections, dropout, dumps, education, grades, identity,
-           linkage, publication, reconciliation, reports, students, loads]
+           linkage, publication, reconciliation, reports, spellings, students, loads]
 
 
 def available_jobs() -> dict:

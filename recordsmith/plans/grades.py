@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from recordsmith.functions import dates, text, values
 from recordsmith.functions.rules import GRADE_SCHEMA, field_names
+from recordsmith.operators.effects import group_levels
 from recordsmith.plans import sql_fragments as sql
 from recordsmith.plans.education import latest_fields
 from recordsmith.session import default_location, use_utc
@@ -141,6 +142,17 @@ def grade_percentiles_by_period(spark: SparkSession, tables_dir: str, periods: d
     return period_percentiles(spark.read.parquet(stored), periods)
 
 
+def teacher_grading_levels(spark: SparkSession, tables_dir: str, penalty: float = 5.0) -> DataFrame:
+    """How strictly each teacher grades: `level` is the grade to expect from them in an average
+    discipline. Teachers and disciplines with few grades are drawn to the middle, the more the
+    greater the `penalty`. Spellings of a teacher's name that differ in case count as one."""
+    f = latest_fields(read_collection(spark, tables_dir, COLLECTION), "IdNotas", ["disciplina", "nota", "professorNome"], typed=["nota"])
+    sheets = f.select(text.normalize_key("professorNome").alias("professorNome"), text.repair_mojibake(F.col("disciplina")).alias("disciplina"),
+                      grade_value(F.col("nota"), F.col(json_type_column("nota"))).alias("nota"))
+    graded = sheets.where((F.col("professorNome") != "") & F.col("disciplina").isNotNull() & F.col("nota").between(GRADE_MIN, GRADE_MAX))
+    return group_levels(graded, "professorNome", "disciplina", "nota", penalty).toDF("professorNome", "grades", "mean_nota", "level")
+
+
 # DuckDB cross-check SQL for the jobs above, over the collections registered as views.
 
 def _field(name: str) -> str:
