@@ -138,7 +138,8 @@ def shard_documents(docs: DataFrame, metadata: Sequence[str], doc_id: str = "doc
     Give either the `target_bytes` of a shard or the number of `shards`. Returns one row per
     document: the id, `size` (UTF-8 bytes of the text and 1), `text_crc32`, `shard` from 0,
     and `slot`, its place in the shard. A missing text counts as empty, missing metadata as
-    the lowest value. Documents with the same metadata may be dealt to several shards.
+    the lowest value. Documents with the same metadata may be dealt to several shards. A
+    repeated row has as many places as it has copies. No documents give no rows.
     """
     tie = F.shiftrightunsigned(F.xxhash64(doc_id, text), 64 - COORDINATE_BITS)
     keys = F.array(*[F.shiftleft(c, COORDINATE_BITS) + tie for c in _coordinates(docs, metadata)])

@@ -114,3 +114,14 @@ def count_tokens(blocks: DataFrame, separator: int, width: int = 2, labels: str
         F.zip_with("ends", F.slice(starts, F.lit(1), F.size("ends")), lambda e, s: F.struct(s.alias("start"), (e - s).alias("n_tokens")))).alias("place", "document"))
     out = documents.select("file", "document.*", F.get("labels", F.col("place")).alias("label"))
     return out if labels else out.drop("label")
+
+
+def count_listed_documents(places: DataFrame, folder: str, separator: int, width: int = 2) -> DataFrame:
+    """Adds `n_tokens`, counted from the token files in `folder`, to a list of documents.
+
+    `places` has the `name` of each document's file, without folders, and `start`, the place of
+    its first token; other columns stay. A place where no document starts gets no row.
+    """
+    counts = count_tokens(read_token_blocks(places.sparkSession, folder, width), separator, width)
+    named = counts.select(F.element_at(F.split("file", "/"), -1).alias("in_file"), F.col("start").alias("at"), "n_tokens")
+    return places.drop("n_tokens").join(named, (F.col("name") == F.col("in_file")) & (F.col("start") == F.col("at"))).drop("in_file", "at")

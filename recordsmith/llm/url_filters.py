@@ -92,10 +92,11 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]], links: D
     """One row per page: the id, `host`, `path`, the `rule` that decides it, and `verdict`.
 
     `rules` are (verdict, host, path), verdict being allow or block: a rule fits its host
-    and all subdomains where the path starts with the rule's, and the longest one wins. `links` are redirects and
-    canonical links (`from_url`, `to_url`); links with a missing end are ignored. A page
-    without a rule takes the verdict of its aliases, and `default` if they have none. A URL
-    that is missing or has no `://` has an empty host and path, and the default verdict.
+    and all subdomains where the path starts with the rule's, and the longest one wins.
+    `links` are redirects and canonical links (`from_url`, `to_url`); links with a missing end
+    are ignored, repeated ones count once. A page without a rule takes the verdict of its
+    aliases, and `default` if they have none. A URL that is missing or has no `://` has an
+    empty host and path, and the default verdict. Repeated pages are judged each.
     """
     spark = pages.sparkSession
     table = spark.createDataFrame([(v, h, p, h + p) for v, h, p in rules],

@@ -156,7 +156,9 @@ def convert_archives(archives: DataFrame, folder: str, order: Column | None = No
     Of captures with the same payload of at least `least_bytes`, the first is written whole
     and the others as revisits. `order` is an expression over the columns of `captures` that
     says which is first; by default the capture date. Ties go to the smallest record id.
-    Payloads are any bytes. Spark writes the files, to any store it knows.
+    Payloads are any bytes. Spark writes the files, to any store it knows. An archive that is
+    given twice has its records written once more, under the same ids. Without archives,
+    without content or without records, the folder has no records.
     """
     found = captures(archives)
     rank = F.struct((order if order is not None else F.col("captured")).alias("rank"), "record_id", "captured")
@@ -228,3 +230,16 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     schema = pa.schema([(n, {"binary": pa.binary(), "long": pa.int64()}.get(kinds.get(n), pa.string())) for n in names])
     files = spark.read.format("binaryFile").load(folder).select("content")
     return files.mapInArrow(parse, ", ".join(f"{n} {kinds.get(n, 'string')}" for n in names))
+
+
+def with_originals(records: DataFrame, key: Column) -> DataFrame:
+    """Records of `read_archives`, revisits completed from the record that they refer to.
+
+    Revisits get its `payload_bytes`. `key` is an expression over the records' columns; the
+    new column `original` holds its value for the record referred to, and null for records
+    that are no revisits or whose original is in none of the archives.
+    """
+    originals = records.where(F.col("refers_to").isNull()).select(
+        F.col("record_id").alias("first_id"), key.alias("original"), F.col("payload_bytes").alias("first_bytes")).dropDuplicates(["first_id"])
+    return (records.join(originals, F.col("refers_to") == F.col("first_id"), "left")
+            .withColumn("payload_bytes", F.coalesce("payload_bytes", "first_bytes")).drop("first_id", "first_bytes"))

@@ -49,6 +49,26 @@ def test_bad_hosts_are_rejected_and_small_ones_are_not(spark):
     assert kept["good"] == 200 and kept["none"] == 1 and kept["host3"] == 9 and "bad" not in kept
 
 
+def test_shrunken_rates_against_the_formula(spark):
+    """Beta prior by the method of moments, written with plain sums over single documents."""
+    rng = np.random.default_rng(6)
+    chances = {f"h{i}": c for i, c in enumerate(rng.beta(6, 14, 40))}
+    failed = {h: [int(x) for x in rng.random(rng.integers(1, 60)) < c] for h, c in chances.items()}
+    rows = [(h, 10 if x else 80, 0, 0, 0) for h, own in failed.items() for x in own] + [(None, 10, 0, 0, 0)]
+    counts = spark.createDataFrame(rows, "host string, n_words long, n_symbols long, n_dup_lines long, n_repeat_words long")
+    every = [x for own in failed.values() for x in own]
+    total, mean = len(every), np.mean(every)
+    between = sum(len(own) * (np.mean(own) - mean) ** 2 for own in failed.values())
+    noise = (len(failed) - 1) * mean * (1 - mean)
+    spread = (between - noise) / (total - sum(len(own) ** 2 for own in failed.values()) / total)
+    strength = max(mean * (1 - mean) / spread - 1, host_quality.LEAST_PRIOR)
+    assert host_quality.LEAST_PRIOR < strength < total
+    got = {r.host: (r.documents, r.base, r.symbols) for r in host_quality.host_rates(counts).collect()}
+    assert got.keys() == failed.keys()
+    for host, own in failed.items():
+        assert got[host] == pytest.approx((len(own), (sum(own) + strength * mean) / (len(own) + strength), 0.0))
+
+
 def test_pivotal_rounding_keeps_the_mass_and_the_chances():
     rng = np.random.default_rng(1)
     sizes, parts, hits = rng.integers(1, 50, 30).astype(float), rng.random(30), np.zeros(30)
@@ -122,6 +142,37 @@ def test_shards_hold_equal_bytes(spark, shards):
     assert max(total.values()) - min(total.values()) < 3 * 182
 
 
+def _check_tree(points, node, leaves, slack):
+    """Every cut is across the widest dimension, between keys, and near the weighted median."""
+    if leaves == 1 or not points:
+        assert {p[2] for p in points} <= {node}
+        return
+    half = leaves // 2
+    low, high = [p for p in points if p[2] < node + half], [p for p in points if p[2] >= node + half]
+    spans = [max(p[0][d] for p in points) - min(p[0][d] for p in points) for d in range(len(points[0][0]))]
+    widest = spans.index(max(spans))
+    if low and high:
+        assert max(p[0][widest] for p in low) < min(p[0][widest] for p in high)
+    assert abs(sum(p[1] for p in low) - sum(p[1] for p in points) * half / leaves) <= slack
+    _check_tree(low, node, half, slack)
+    _check_tree(high, node + half, leaves - half, slack)
+
+
+@pytest.mark.parametrize("leaves", [2, 5, 8])
+def test_every_cut_is_a_median_across_the_widest_dimension(spark, leaves):
+    rng = np.random.default_rng(leaves)
+    keys = np.stack([rng.permutation(4000) * 3, rng.permutation(4000) * 5 + 7, rng.permutation(4000)], axis=1)
+    rows = [([int(k) for k in key], int(size)) for key, size in zip(keys, rng.integers(1, 60, 4000))]
+    placed = kd_sharding.kd_leaves(spark.createDataFrame(rows, "keys array<long>, size long").repartition(3), 3, leaves).collect()
+    same([(r["keys"], r["size"]) for r in placed], rows)
+    _check_tree([(r["keys"], r["size"], r["node"]) for r in placed], 0, leaves, 60 + 0.001 * sum(s for _, s in rows) / leaves)
+
+
+def test_repeated_documents_have_places_of_their_own(documents, rows):
+    got = kd_sharding.shard_documents(documents.union(documents), ["source", "row"], shards=4).collect()
+    assert len(got) == 2 * len(rows) == len({(r.shard, r.slot) for r in got})
+
+
 def test_shards_of_no_documents(no_documents):
     assert kd_sharding.shard_documents(no_documents, ["source", "n_chars"], target_bytes=1000).count() == 0
 
@@ -140,6 +191,41 @@ def test_url_rules_and_aliases(spark):
     assert (got[9].host, got[9].path, got[10].host) == ("", "", "")
 
 
+def test_aliases_against_walks_over_all_links(spark):
+    """Random links; repeated pages, and columns named like the operator's own."""
+    rng = np.random.default_rng(9)
+    hosts = ["a.org", "b.com", "sub.b.com", "c.net", "d.net", "e.net"]
+    urls = [f"http://{hosts[rng.choice(6, p=[.02, .02, .06, .3, .3, .3])]}/{k}" for k in range(300)]
+    links = [(urls[a] + "#top" * int(a % 2), urls[b]) for a, b in rng.integers(0, 300, (190, 2))]
+    near = defaultdict(set)
+    for one, other in links:
+        near[one.partition("#")[0]].add(other)
+        near[other].add(one.partition("#")[0])
+
+    def ruling(url):
+        host = url.split("/")[2]
+        return "allow" if host == "a.org" else "block" if host.endswith("b.com") else None
+
+    def verdict(url):
+        seen, waiting = {url}, [url]
+        while waiting:
+            new = near[waiting.pop()] - seen
+            seen |= new
+            waiting += new
+        return ruling(url) or min((r for r in map(ruling, seen) if r), default="allow")
+
+    rows = [(i, u, "x", "y", "z") for i, u in enumerate(urls + urls[:20])]
+    pages = spark.createDataFrame(rows, "page_id long, url string, host string, verdict string, alias string")
+    table = spark.createDataFrame(links + links[:30], "from_url string, to_url string")
+    rules = [("allow", "a.org", "/"), ("block", "b.com", "/")]
+    got = {r.page_id: r.verdict for r in url_filters.judge_urls(pages, rules, table).collect()}
+    assert got == {i: verdict(u) for i, u, *_ in rows}
+    assert {"allow", "block"} == {got[i] for i, u, *_ in rows if not ruling(u)}
+    assert url_filters.judge_urls(pages.limit(0), rules, table.limit(0)).count() == 0
+    alone = {r.page_id: r.verdict for r in url_filters.judge_urls(pages, rules, table.limit(0)).collect()}
+    assert alone == {i: ruling(u) or "allow" for i, u, *_ in rows}
+
+
 def test_canonical_links(spark):
     html = ["<link href='https://x.org/1' rel=canonical>", '<LINK rel="canonical" href="https://x.org/2">', "<link rel=icon href=https://x.org/3>", None]
     pages = spark.createDataFrame([(f"u{i}", h) for i, h in enumerate(html)], "url string, html string")
