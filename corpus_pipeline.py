@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame. Between stages the rows
 are written and read again, so a lost executor costs one stage at most.
+
+A missing text counts as empty everywhere, and missing sources are one source. No documents
+give no tokens. Of rows that are the same in every column one stays, like of any copies.
 """
 
 from __future__ import annotations
@@ -14,17 +17,18 @@ from recordsmith.llm.common import written
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that fail the quality rules, and those of rejected hosts."""
+    """Drops documents that fail the quality rules, missing texts among them, and those of
+    rejected hosts."""
     return host_quality.keep_good_documents(docs)
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps each text once."""
+    """Keeps each text once, in the row with the smallest id."""
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
+    """Keeps one document of each group of near duplicates, the one with the smallest id."""
     groups = simhash.near_duplicates(docs, shingle=3, radius=2)
     dropped = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("copy"))
     return docs.join(written(dropped, "near-copies"), F.col("doc_id") == F.col("copy"), "left_anti")
