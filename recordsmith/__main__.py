@@ -25,6 +25,7 @@ from recordsmith.plans import (
     dropout,
     dumps,
     education,
+    export_formats,
     grades,
     identity,
     linkage,
@@ -36,8 +37,8 @@ from recordsmith.plans import (
 )
 from recordsmith.streaming import loads
 
-MODULES = [applications, bootcamps, careers, classifier, collections, dropout, dumps, education, grades, identity,
-           linkage, publication, reconciliation, reports, spellings, students, loads]
+MODULES = [applications, bootcamps, careers, classifier, collections, dropout, dumps, education, export_formats, grades,
+           identity, linkage, publication, reconciliation, reports, spellings, students, loads]
 
 
 def available_jobs() -> dict:

@@ -44,15 +44,10 @@ def grades_with_student_status_then(spark: SparkSession, tables_dir: str) -> Dat
         F.max(F.when(~F.col("enrolment"), status)).alias("status_graded"))
 
 
-def bootcamp_completion_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per bootcamp, how long students take to complete it or drop out.
-
-    A student starts on the enrolment day of their grade sheet and ends with their first
-    document that says so. Those who are still enrolled count as long as they were observed
-    (Aalen-Johansen estimate), so a young bootcamp isn't taken for one that nobody completes.
-    One row per bootcamp and number of days after which students ended, with the shares that
-    are still enrolled, have completed and have dropped out by then.
-    """
+def _stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students with a bootcamp and an enrolment day: `IdBootcamp`, `start`, `until` (the day
+    of the first document that says how they ended, else the last day known), `days` between
+    the two, and `status`, null for those who are still enrolled."""
     use_utc(spark)
     docs = read_collection(spark, tables_dir, "student_docs")
     rows = document_fields(docs, ["IdEstudante", "IdBootcamp", "IdNotas", "statusNoBootcamp"]).withColumn("status", status_key(F.col("statusNoBootcamp")))
@@ -62,9 +57,21 @@ def bootcamp_completion_curves(spark: SparkSession, tables_dir: str) -> DataFram
     sheets = latest_fields(read_collection(spark, tables_dir, "grade_docs"), "IdNotas", ["dataInscricao"]).select(
         "IdNotas", dates.utc_date(dates.parse_lenient_timestamp("dataInscricao")).alias("start"))
     last = docs.agg(F.max(dates.insert_day("_id")).alias("last_day"))
-    stays = (students.select("now.IdBootcamp", "now.IdNotas", "end").join(sheets, "IdNotas").crossJoin(F.broadcast(last))
-             .select("IdBootcamp", F.datediff(F.coalesce(dates.insert_day("end._id"), "last_day"), "start").cast("long").alias("days"),
-                     F.col("end.status").alias("status")).where("IdBootcamp IS NOT NULL AND days >= 0"))
+    return (students.select("now.IdBootcamp", "now.IdNotas", "end").join(sheets, "IdNotas").crossJoin(F.broadcast(last))
+            .select("IdBootcamp", "start", F.coalesce(dates.insert_day("end._id"), "last_day").alias("until"), F.col("end.status").alias("status"), "last_day")
+            .withColumn("days", F.datediff("until", "start").cast("long")).where("IdBootcamp IS NOT NULL AND days >= 0"))
+
+
+def bootcamp_completion_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bootcamp, how long students take to complete it or drop out.
+
+    A student starts on the enrolment day of their grade sheet and ends with their first
+    document that says so. Those who are still enrolled count as long as they were observed
+    (Aalen-Johansen estimate), so a young bootcamp isn't taken for one that nobody completes.
+    One row per bootcamp and number of days after which students ended, with the shares that
+    are still enrolled, have completed and have dropped out by then.
+    """
+    stays = _stays(spark, tables_dir)
     counts = stays.groupBy("IdBootcamp", "days").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("status") == COMPLETED, 1)).alias("completed"),
         F.count(F.when(F.col("status") == DROPPED_OUT, 1)).alias("dropped"))
@@ -81,6 +88,31 @@ def bootcamp_completion_curves(spark: SparkSession, tables_dir: str) -> DataFram
         F.sum(F.col("before") * F.col("dropped")).over(until).alias("dropped_share"))
 
 
+def enrolment_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bootcamp and month, how many students joined, completed and dropped out, and how
+    many were `enrolled` when the month ended, to plan classes and teachers.
+
+    `month` is its first day. Months without a change are listed too, from the first
+    enrolment to the last month known. Students count for the bootcamp that their latest
+    document names; those without an enrolment day can't be placed and are left out.
+    """
+    stays = _stays(spark, tables_dir)
+    joined = F.struct(F.trunc("start", "month").alias("month"), F.lit("joined").alias("change"))
+    ended = F.struct(F.trunc("until", "month").alias("month"), F.col("status").alias("change"))
+    changes = stays.select("IdBootcamp", "last_day", F.inline(F.array_compact(F.array(joined, F.when(F.col("status").isNotNull(), ended)))))
+    counts = changes.groupBy("IdBootcamp", "month").agg(F.max("last_day").alias("last_day"), *[
+        F.count_if(F.col("change") == change).alias(name) for name, change in (("joined", "joined"), ("completed", COMPLETED), ("dropped_out", DROPPED_OUT))])
+
+    # One row per month and bootcamp from here on: each stands for the months up to the next.
+    by_month = Window.partitionBy("IdBootcamp").orderBy("month")
+    enrolled = F.sum(F.col("joined") - F.col("completed") - F.col("dropped_out")).over(by_month)
+    following = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), F.trunc("last_day", "month"))
+    months = F.sequence("month", F.greatest("month", "next"), F.expr("INTERVAL 1 MONTH"))
+    listed = counts.withColumns({"enrolled": enrolled, "next": following}).select("*", F.posexplode(months).alias("quiet", "listed"))
+    return listed.select("IdBootcamp", F.col("listed").alias("month"),
+                         *[F.when(F.col("quiet") == 0, F.col(c)).otherwise(0).alias(c) for c in ("joined", "completed", "dropped_out")], "enrolled")
+
+
 # DuckDB cross-check SQL for the jobs above, over the collections registered as views.
 
 def _field(name: str) -> str:
@@ -104,6 +136,21 @@ STATUS_AT_GRADE_SQL = (
 
 _STATUS = (f"regexp_replace(translate(lower({sql.strip(_field('statusNoBootcamp'))}), '{ACCENTED}', '{PLAIN}'), '\\p{{M}}', '', 'g')")
 
+_ENDED = "coalesce(epoch_ms(1000 * ('0x' || substr(e.i, 1, 8))::BIGINT), (SELECT max(epoch_ms(1000 * ('0x' || substr(_id, 1, 8))::BIGINT)) FROM student_docs))::DATE"
+ENROLMENT_BY_MONTH_SQL = (
+    f"WITH e AS (SELECT {_field('IdEstudante')} AS id, min({{'i': _id, 's': {_STATUS}}}) AS e FROM student_docs "
+    f"WHERE {_STATUS} IN ('{COMPLETED}', '{DROPPED_OUT}') GROUP BY 1), "
+    f"g AS (SELECT {_field('IdNotas')} AS n, CAST({_ENROLLED} AS DATE) AS start FROM {sql.latest('grade_docs', 'IdNotas')}), "
+    f"s AS (SELECT {_field('IdBootcamp')} AS b, date_trunc('month', start) AS joined, date_trunc('month', {_ENDED}) AS ended, e.s AS status "
+    f"FROM {sql.latest('student_docs', 'IdEstudante')} JOIN g ON n = {_field('IdNotas')} LEFT JOIN e ON id = {_field('IdEstudante')} "
+    f"WHERE {_field('IdBootcamp')} IS NOT NULL AND {_ENDED} >= start), "
+    "m AS (SELECT b, unnest(generate_series(min(joined), (SELECT max(date_trunc('month', epoch_ms(1000 * ('0x' || substr(_id, 1, 8))::BIGINT))) "
+    "FROM student_docs), INTERVAL 1 MONTH)) AS month FROM s GROUP BY b) "
+    "SELECT m.b AS IdBootcamp, CAST(month AS DATE) AS month, count(*) FILTER (WHERE joined = month) AS joined, "
+    f"count(*) FILTER (WHERE ended = month AND status = '{COMPLETED}') AS completed, "
+    f"count(*) FILTER (WHERE ended = month AND status = '{DROPPED_OUT}') AS dropped_out, "
+    "count(*) FILTER (WHERE joined <= month AND (status IS NULL OR ended > month)) AS enrolled FROM m JOIN s ON m.b = s.b GROUP BY ALL")
+
 COMPLETION_CURVES_SQL = (
     f"WITH e AS (SELECT {_field('IdEstudante')} AS id, min({{'i': _id, 's': {_STATUS}}}) AS e FROM student_docs "
     f"WHERE {_STATUS} IN ('{COMPLETED}', '{DROPPED_OUT}') GROUP BY 1), "

@@ -29,6 +29,7 @@ def test_newest_event_up_to_a_moment(spark):
 def test_status_then_and_completion(spark, data_root, tables):
     folder = os.path.join(data_root, tables)
     assert_same_rows(careers.grades_with_student_status_then(spark, folder), folder, careers.STATUS_AT_GRADE_SQL)
+    assert_same_rows(careers.enrolment_by_month(spark, folder), folder, careers.ENROLMENT_BY_MONTH_SQL)
     curves = careers.bootcamp_completion_curves(spark, folder)
     assert_same_rows(curves, folder, careers.COMPLETION_CURVES_SQL)
     assert all(r.enrolled_share + r.completed_share + r.dropped_share == pytest.approx(1) for r in curves.collect())
