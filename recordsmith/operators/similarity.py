@@ -7,6 +7,9 @@ at least k n-grams with the other set's. Candidate pairs are therefore found by
 on k prefix n-grams at once, and then verified exactly. With k = 3 even common n-grams
 make few candidates. Identical texts are collapsed first, so a text repeated many times is
 one candidate, not many.
+
+Joins of whole texts are merge joins (`hint("merge")`): Spark would judge the texts by the size
+of their compressed files and gather all of them on the driver, to send them to every task.
 """
 
 from __future__ import annotations
@@ -16,6 +19,9 @@ from pyspark.sql import functions as F
 
 # Guards the ceiling against floating-point error in t * |S|.
 _EPSILON = 1e-9
+# Only n-grams that make up at least this share of all are ordered by frequency, so at most
+# 100,000 are sent to every task. The rarer ones come first, in the order of their text.
+_COMMON = 1e-5
 
 
 def ngram_set(text: Column, n: int = 3) -> Column:
@@ -55,14 +61,16 @@ def similar_text_pairs(texts: DataFrame, text: str = "text", threshold: float =
     distinct = texts.select(F.col(text).alias("t")).where(F.col("t").isNotNull()).dropDuplicates()
     grams = distinct.select("t", F.explode(ngram_set(F.col("t"), n)).alias("gram"))
     frequency = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
+    common = (frequency.crossJoin(F.broadcast(frequency.agg(F.sum("df").alias("total"))))
+              .where(F.col("df") >= F.col("total") * _COMMON).select("gram", "df"))
     # One row per text: its n-grams from rarest to most common.
-    ordered = (grams.join(frequency, "gram")
-               .groupBy("t").agg(F.array_sort(F.collect_list(F.struct("df", "gram"))).alias("o"))
+    ordered = (grams.join(F.broadcast(common), "gram", "left")
+               .groupBy("t").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("df", F.lit(0)).alias("df"), "gram"))).alias("o"))
                .select("t", F.transform("o", lambda x: x["gram"]).alias("g"))
                .withColumn("s", F.size("g")))
     keyed = ordered.select("t", "s", F.explode(_prefix_keys(threshold)).alias("key"))
     left = keyed.select(F.col("t").alias("t1"), F.col("s").alias("s1"), "key")
-    right = keyed.select(F.col("t").alias("t2"), F.col("s").alias("s2"), "key")
+    right = keyed.select(F.col("t").alias("t2"), F.col("s").alias("s2"), "key").hint("merge")
     candidates = (left.join(right, "key")
                   .where((F.col("t1") < F.col("t2"))
                          & (F.col("s2") >= _min_overlap(F.col("s1"), threshold))
@@ -85,8 +93,8 @@ def similar_item_pairs(items: DataFrame, item: str = "item", text: str = "text",
     keyed = items.select(F.col(item).alias("i"), F.col(text).alias("t")).where(F.col("t").isNotNull())
     keyed = keyed.where(F.size(ngram_set(F.col("t"), n)) > 0)
     text_pairs = similar_text_pairs(keyed.select("t"), "t", threshold, n)
-    first = keyed.select(F.col("i").alias("a"), F.col("t").alias("text_1"))
-    second = keyed.select(F.col("i").alias("b"), F.col("t").alias("text_2"))
+    first = keyed.select(F.col("i").alias("a"), F.col("t").alias("text_1")).hint("merge")
+    second = keyed.select(F.col("i").alias("b"), F.col("t").alias("text_2")).hint("merge")
     across = (text_pairs.join(first, "text_1").join(second, "text_2")
               .select("a", "b", "similarity"))
     same = (first.join(second, F.col("text_1") == F.col("text_2"))

@@ -133,6 +133,18 @@ def test_similar_pairs_on_built_rows(spark):
     assert got == pytest.approx(want)
 
 
+def test_similar_pairs_do_not_gather_all_texts_on_the_driver(spark):
+    # Each made-up text stands twice; all texts together are larger than what may be broadcast.
+    n = 200_000
+    items = spark.range(n).selectExpr("id AS item", "lpad(hex((id div 2) * 2654435761 % 4294967296), 8, '0') AS text")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "8m")
+    try:
+        pairs = similar_item_pairs(items).where("item_1 % 2 = 0 AND item_2 = item_1 + 1 AND similarity = 1")
+        assert pairs.count() == n // 2
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_components_follow_a_long_chain(spark):
     # A chain of 300 nodes linked pairwise through distinct keys, labels in reverse order.
     n = 300
