@@ -4,8 +4,10 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from recordsmith.plans import erasure
+from recordsmith.session import ensure_checkpoint_dir
 from recordsmith.sinks.tables import read_table
 
 ANA, BEA, CAIO = "11111111111", "22222222222", "00333333333"
@@ -60,6 +62,21 @@ def test_people_are_erased_once(spark, folder):
         ("applicant_export_a", "2"), ("applicant_export_b", "2"), ("education_docs", "e2"), ("education_docs", "e2"), ("grade_docs", "g3"), ("student_docs", "s3")]
 
 
+def test_rows_without_ids_are_spread_over_tasks(spark):
+    # They all come from the first of four partitions.
+    rows, doc = spark.range(0, 1600, 1, 4).where("id < 400"), "to_json(named_struct('nome', id)) AS doc"
+    tables = {name: rows.selectExpr("CAST(id AS string) AS _id", doc) for name in ("student_docs", "grade_docs", "education_docs")}
+    tables |= {f"applicant_export_{x}": rows.selectExpr("CAST(id AS string) AS linha", "CAST(NULL AS string) AS cpf2") for x in "ab"}
+    ensure_checkpoint_dir(spark)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for name, marked in erasure.marked_rows(tables, spark.createDataFrame([(ANA,)], "cpf string")).items():
+            sizes = [r["count"] for r in marked.where("NOT erased").groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(sizes) == 400 and max(sizes) < 200, name
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.mark.parametrize("written", [0, 3, 4])
 def test_repeat_after_a_failure_completes(spark, folder, monkeypatch, written):
     requests = spark.createDataFrame([(ANA,), (CAIO,)], "cpf string")
